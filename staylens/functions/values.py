@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 # Money is stored as an exact decimal so that sums do not depend on row order.
 MONEY = "decimal(12,2)"
 
-# Text that counts as a decimal number once '$' and ',' are removed.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
-# A date written exactly as yyyy-MM-dd (whether it is a real day is checked by parsing).
+# A date written exactly as yyyy-MM-dd; whether it is a real day is left to the cast.
 _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Season of each month number: December, January and February are winter.
@@ -29,13 +26,12 @@ def _col(c: str | Column) -> Column:
 
 def money_text(c: str | Column) -> Column:
     """Price text with the currency sign and thousands separators removed."""
-    return F.regexp_replace(_col(c), r"[$,]", "")
+    return F.translate(_col(c), "$,", "")
 
 
 def parse_money(c: str | Column) -> Column:
     """Parse price text such as ``$1,250.00`` into ``decimal(12,2)``; null when it is not a number."""
-    text = money_text(c)
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(MONEY))
+    return money_text(c).try_cast(MONEY)
 
 
 def is_money(c: str | Column) -> Column:
@@ -44,9 +40,14 @@ def is_money(c: str | Column) -> Column:
 
 
 def parse_iso_date(c: str | Column) -> Column:
-    """Parse ``yyyy-MM-dd`` text into a date; malformed text and impossible days give null."""
+    """Parse ``yyyy-MM-dd`` text into a date; malformed text and impossible days give null.
+
+    The layout is checked first (one-digit months, blanks and other layouts fail);
+    the cast then rejects days that do not exist. This is several times cheaper per
+    row than parsing with a date pattern.
+    """
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_ISO_DATE_TEXT), c.try_cast("date"))
 
 
 def id_text(c: str | Column) -> Column:

@@ -14,12 +14,12 @@ from __future__ import annotations
 _PARSED = r"""
 lrows AS (
   SELECT *, regexp_extract(source_path, '^/?([^/]+)/', 1) AS city,
-         TRY_CAST(regexp_extract(source_path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS scrape,
+         TRY_CAST(regexp_extract(source_path, '([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1) AS DATE) AS scrape,
          replace(replace(price, '$', ''), ',', '') AS price_text
   FROM listing_rows),
 crows AS (
   SELECT *, regexp_extract(source_path, '^/?([^/]+)/', 1) AS city,
-         TRY_CAST(regexp_extract(source_path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS scrape,
+         TRY_CAST(regexp_extract(source_path, '([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1) AS DATE) AS scrape,
          CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date AS DATE) END AS day,
          replace(replace(price, '$', ''), ',', '') AS price_text,
          replace(replace(adjusted_price, '$', ''), ',', '') AS adjusted_text
@@ -29,11 +29,8 @@ rrows AS (
          CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date AS DATE) END AS day
   FROM review_rows)"""
 
-_NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
-
-
 def _money(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, {_NUMBER}) THEN TRY_CAST({text} AS DECIMAL(12,2)) END"
+    return f"TRY_CAST({text} AS DECIMAL(12,2))"
 
 
 _CLEAN_LISTINGS = f"""
