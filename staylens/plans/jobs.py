@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.paths import city_of
-from staylens.operators import cleaning, pricing, reports, runs
+from staylens.operators import cleaning, history, pricing, quality, reports, runs
+from staylens.plans import ingest
+from staylens.session import new_work_folder
+from staylens.sources import export, schemas
 from staylens.sources.raw import read_raw
 
 # Reporting instant (UTC) and first day used by the date-dependent reports when the
@@ -21,7 +24,6 @@ DEFAULT_AS_OF = "2026-07-01 03:00:00"
 DEFAULT_FROM_DATE = "2026-07-01"
 DEFAULT_AMENITY = "Pets allowed"
 
-
 # ---- cleaned tables -------------------------------------------------------------
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,3 +310,69 @@ def cancellation_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewers per city and year."""
     return reports.approx_distinct_reviewers(reviews_detailed(spark, data_dir))
+
+
+# ---- history across scrapes ----------------------------------------------------------
+
+def listing_versions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Version history of each listing's price, rating and room type, kept by merge.
+
+    Scrapes are applied in rounds (each city's first scrape, then its second, ...);
+    every round is merged into the stored history, which is written as a new table
+    version under ``store`` so the next round reads stored files, not a growing plan.
+    """
+    store = store or new_work_folder(spark, "listing-history")
+    raw = read_raw(spark, data_dir, "listings")
+    batches = history.scrape_batches(raw)
+    last_round = batches.agg(F.max("round")).first()[0] or 0
+    current = spark.createDataFrame([], schemas.LISTING_HISTORY)
+    for k in range(1, last_round + 1):
+        merged = history.merge_listing_history(current, batches.filter(F.col("round") == k))
+        version = f"{store}/listing_history/version={k}"
+        merged.write.mode("overwrite").parquet(version)
+        current = spark.read.schema(schemas.LISTING_HISTORY).parquet(version)
+    return current
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose advertised price changed between consecutive scrapes of their city."""
+    return history.listing_price_changes(read_raw(spark, data_dir, "listings"))
+
+
+def bookings_between_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing-days that turned booked or free between consecutive scrapes."""
+    return history.bookings_between_scrapes(read_raw(spark, data_dir, "calendar"))
+
+
+# ---- raw file checks -------------------------------------------------------------------
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw file with its city, scrape date, kind and row count."""
+    return quality.file_inventory(*(read_raw(spark, data_dir, k)
+                                    for k in ("listings", "calendar", "reviews")))
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar files whose listings miss, add or repeat days."""
+    return quality.calendar_coverage(read_raw(spark, data_dir, "calendar"))
+
+
+# ---- loads and exports -------------------------------------------------------------------
+
+def ingest_cities(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Clean all raw tables into three city-partitioned stored tables; per-city summary."""
+    return ingest.ingest_cities(spark, data_dir, store)
+
+
+def export_city_json(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Cleaned listings written as JSON documents per city, read back with the declared schema."""
+    path = f"{store or new_work_folder(spark, 'export')}/listings_json"
+    export.write_json_by_city(listings(spark, data_dir), path)
+    return export.read_json_by_city(spark, path, schemas.LISTINGS).select(*cleaning.LISTING_COLUMNS)
+
+
+def export_runs_csv(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Minimum-stay runs with market price written as CSV with a header, read back."""
+    path = f"{store or new_work_folder(spark, 'export')}/run_market_price_csv"
+    export.write_csv(run_market_price(spark, data_dir), path)
+    return export.read_csv(spark, path, schemas.RUN_PRICES)

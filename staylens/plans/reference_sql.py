@@ -508,6 +508,99 @@ SELECT city, CAST(year(date) AS INTEGER) AS year, count(*) AS reviews,
 FROM clean_reviews_detailed GROUP BY ALL"""
 
 
+# ---- history across scrapes -----------------------------------------------------------
+
+_LISTING_SNAPSHOTS = """
+lsnap AS (
+  SELECT * EXCLUDE (n) FROM (
+    SELECT *, count(*) OVER (PARTITION BY city, listing_id, scrape) AS n
+    FROM (SELECT DISTINCT * FROM lvalid))
+  WHERE n = 1),
+city_scrapes AS (
+  SELECT city, scrape, lag(scrape) OVER (PARTITION BY city ORDER BY scrape) AS prev_scrape
+  FROM (SELECT DISTINCT city, scrape FROM lrows WHERE scrape IS NOT NULL))"""
+
+LISTING_VERSION_HISTORY_SQL = _with(_CLEAN_LISTINGS, _LISTING_SNAPSHOTS) + """
+, marked AS (
+  SELECT *, CASE WHEN lag(scrape) OVER w IS NULL
+                   OR lag(nightly_price) OVER w IS DISTINCT FROM nightly_price
+                   OR lag(rating) OVER w IS DISTINCT FROM rating
+                   OR lag(room_type) OVER w IS DISTINCT FROM room_type THEN 1 ELSE 0 END AS starts
+  FROM lsnap WINDOW w AS (PARTITION BY city, listing_id ORDER BY scrape)),
+versions AS (
+  SELECT *, sum(starts) OVER (PARTITION BY city, listing_id ORDER BY scrape
+                              ROWS UNBOUNDED PRECEDING) AS v FROM marked)
+SELECT listing_id, city, valid_from,
+       lead(valid_from) OVER (PARTITION BY city, listing_id ORDER BY valid_from) AS valid_to,
+       nightly_price, rating, room_type,
+       lead(valid_from) OVER (PARTITION BY city, listing_id ORDER BY valid_from) IS NULL AS is_current
+FROM (SELECT city, listing_id, v, min(scrape) AS valid_from, any_value(nightly_price) AS nightly_price,
+             any_value(rating) AS rating, any_value(room_type) AS room_type
+      FROM versions GROUP BY city, listing_id, v)"""
+
+LISTING_PRICE_CHANGES_SQL = _with(_CLEAN_LISTINGS, _LISTING_SNAPSHOTS) + """
+SELECT n.listing_id, n.city, o.scrape AS old_scrape, n.scrape AS new_scrape,
+       o.nightly_price AS old_price, n.nightly_price AS new_price,
+       CAST(n.nightly_price - o.nightly_price AS DECIMAL(13,2)) AS change
+FROM lsnap n
+JOIN city_scrapes c ON c.city = n.city AND c.scrape = n.scrape
+JOIN lsnap o ON o.city = n.city AND o.listing_id = n.listing_id AND o.scrape = c.prev_scrape
+WHERE o.nightly_price <> n.nightly_price"""
+
+CALENDAR_FLIPS_BETWEEN_SCRAPES_SQL = _with(_CLEAN_CALENDAR) + """
+, csnap AS (
+  SELECT * EXCLUDE (n) FROM (
+    SELECT *, count(*) OVER (PARTITION BY city, listing_id, date, scrape) AS n
+    FROM (SELECT DISTINCT * FROM cvalid))
+  WHERE n = 1),
+cscrapes AS (
+  SELECT city, scrape, lag(scrape) OVER (PARTITION BY city ORDER BY scrape) AS prev_scrape
+  FROM (SELECT DISTINCT city, scrape FROM crows WHERE scrape IS NOT NULL))
+SELECT n.city, n.scrape AS new_scrape, CAST(date_trunc('month', n.date) AS DATE) AS month_start,
+       count(*) AS compared_days,
+       count(*) FILTER (WHERE o.available = 1 AND n.available = 0) AS newly_booked,
+       count(*) FILTER (WHERE o.available = 0 AND n.available = 1) AS newly_free
+FROM csnap n
+JOIN cscrapes c ON c.city = n.city AND c.scrape = n.scrape
+JOIN csnap o ON o.city = n.city AND o.listing_id = n.listing_id AND o.date = n.date
+            AND o.scrape = c.prev_scrape
+GROUP BY ALL"""
+
+# ---- raw file checks --------------------------------------------------------------------
+
+RAW_FILE_INVENTORY_SQL = """
+SELECT source_path, split_part(source_path, '/', 1) AS city,
+       TRY_CAST(regexp_extract(source_path, '([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$', 1) AS DATE) AS scrape_date,
+       split_part(regexp_extract(source_path, '[^/]*$', 0), '.', 1) AS kind, count(*) AS rows
+FROM (SELECT source_path FROM listing_rows UNION ALL SELECT source_path FROM calendar_rows
+      UNION ALL SELECT source_path FROM review_rows)
+GROUP BY source_path"""
+
+CALENDAR_FILE_COVERAGE_SQL = _with() + """
+SELECT source_path, listing_id, present_days, 365 - present_days AS missing_days, outside_days,
+       repeated_rows
+FROM (
+  SELECT source_path, CAST(listing_id AS VARCHAR) AS listing_id,
+         CAST(count(DISTINCT day) FILTER (WHERE day >= scrape AND day < scrape + 365) AS INTEGER) AS present_days,
+         CAST(count(DISTINCT day) FILTER (WHERE NOT (day >= scrape AND day < scrape + 365)) AS INTEGER) AS outside_days,
+         count(*) - count(DISTINCT day) AS repeated_rows
+  FROM crows WHERE listing_id IS NOT NULL AND day IS NOT NULL
+  GROUP BY source_path, listing_id)
+WHERE present_days <> 365 OR outside_days <> 0 OR repeated_rows <> 0"""
+
+# ---- loads and exports --------------------------------------------------------------------
+
+INGEST_SUMMARY_SQL = _with(_CLEAN_LISTINGS, _CLEAN_CALENDAR, _CLEAN_REVIEWS) + """
+SELECT r.city, r.kind, r.rows_read, coalesce(s.rows_stored, 0) AS rows_stored
+FROM (SELECT city, 'listings' AS kind, count(*) AS rows_read FROM lrows GROUP BY city
+      UNION ALL SELECT city, 'calendar', count(*) FROM crows GROUP BY city
+      UNION ALL SELECT city, 'reviews', count(*) FROM rrows GROUP BY city) r
+LEFT JOIN (SELECT city, 'listings' AS kind, count(*) AS rows_stored FROM clean_listings GROUP BY city
+           UNION ALL SELECT city, 'calendar', count(*) FROM clean_calendar GROUP BY city
+           UNION ALL SELECT city, 'reviews', count(*) FROM clean_reviews GROUP BY city) s
+  ON s.city = r.city AND s.kind = r.kind"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -559,4 +652,12 @@ def all_sql() -> dict[str, str]:
         "reviewer_activity": REVIEWER_ACTIVITY_SQL,
         "repeat_guests": REPEAT_GUESTS_SQL,
         "cancellation_notices": CANCELLATION_NOTICES_SQL,
+        "listing_versions": LISTING_VERSION_HISTORY_SQL,
+        "listing_price_changes": LISTING_PRICE_CHANGES_SQL,
+        "bookings_between_scrapes": CALENDAR_FLIPS_BETWEEN_SCRAPES_SQL,
+        "file_inventory": RAW_FILE_INVENTORY_SQL,
+        "calendar_coverage": CALENDAR_FILE_COVERAGE_SQL,
+        "ingest_cities": INGEST_SUMMARY_SQL,
+        "export_city_json": CLEAN_LISTINGS_SQL,
+        "export_runs_csv": RUN_MARKET_PRICE_SQL,
     }
