@@ -220,3 +220,22 @@ def calendar_key_check(raw: DataFrame) -> DataFrame:
         .select("city", "listing_id", F.col("day").alias("date"), "row_count", "scrape_count",
                 "versions"))
 
+
+
+def calendar_conflicts(raw: DataFrame) -> DataFrame:
+    """Calendar keys with valid rows that :func:`clean_calendar` still leaves out.
+
+    These are days whose latest scrape holds differing rows. A merge of a scrape's
+    cleaned calendar into a stored one removes them, so that merging scrape by scrape
+    ends with the same table as cleaning all files at once.
+    """
+    keys = ["city", "listing_id", "date"]
+    valid_keys = colocate_listings(typed_calendar(raw)).select(*keys).distinct()
+    return valid_keys.join(clean_calendar(raw).select(*keys), keys, "left_anti")
+
+
+def listing_conflicts(raw: DataFrame) -> DataFrame:
+    """Listing keys with valid rows that :func:`clean_listings` still leaves out."""
+    keys = ["city", "listing_id"]
+    valid_keys = typed_listings(raw).select(*keys).distinct()
+    return valid_keys.join(clean_listings(raw).select(*keys), keys, "left_anti")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.session import checkpoint_dir
+
 REPLACE_CITY = "replace_city"
 REPLACE_ALL = "replace_all"
 APPEND = "append"
@@ -76,6 +78,34 @@ def load_table(df: DataFrame, path: str, keys: Sequence[str] | None = None,
     return empty
 
 
+def upsert_cities(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
+                  removed: DataFrame | None = None) -> None:
+    """Merge ``batch`` into the stored table at ``path`` on ``keys``.
+
+    A stored row whose key is in the batch is replaced by the batch's row, new keys
+    are inserted, keys listed in ``removed`` are deleted, and every other stored row
+    stays as it is. Only the city folders the batch touches are read and rewritten;
+    the merged rows are checkpointed first, so the rewrite never reads the folders it
+    is replacing. The batch's keys are checked before anything is written.
+    """
+    assert_unique_keys(batch, keys, what=f"merge into {path}")
+    cities = [r["city"] for r in batch.select("city").distinct().collect()]
+    if removed is not None:
+        cities = sorted(set(cities) | {r["city"] for r in
+                                       removed.select("city").distinct().collect()})
+    if not cities:
+        return
+    merged = batch
+    if Folders(spark).exists(path):
+        stored = read_table(spark, path).filter(F.col("city").isin(cities))
+        kept = stored.join(batch.select(*keys), list(keys), "left_anti")
+        if removed is not None:
+            kept = kept.join(removed.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(batch.select(*stored.columns))
+    checkpoint_dir(spark)
+    write_cities(merged.checkpoint(), path, REPLACE_CITY)
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a stored city-partitioned table (``city`` comes back from the folder names)."""
     reader = spark.read.option("basePath", path)
@@ -85,42 +115,12 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 class Folders:
-    """File-system operations on the cluster's shared storage, through Hadoop's ``FileSystem``.
-
-    Renames are atomic on HDFS and local disks, which is what makes publishing a
-    city folder all-or-nothing.
-    """
+    """Existence checks on the cluster's shared storage, through Hadoop's ``FileSystem``."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _path(self, p: str):
-        path = self._jvm.org.apache.hadoop.fs.Path(p)
-        return path, path.getFileSystem(self._conf)
-
     def exists(self, p: str) -> bool:
-        path, fs = self._path(p)
-        return bool(fs.exists(path))
-
-    def children(self, p: str) -> list[str]:
-        path, fs = self._path(p)
-        if not fs.exists(path):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(path))
-
-    def touch(self, p: str) -> None:
-        path, fs = self._path(p)
-        fs.create(path, True).close()
-
-    def remove_tree(self, p: str) -> None:
-        path, fs = self._path(p)
-        if fs.exists(path):
-            fs.delete(path, True)
-
-    def move(self, src: str, dst: str) -> None:
-        s, fs = self._path(src)
-        d, _ = self._path(dst)
-        fs.mkdirs(d.getParent())
-        if not fs.rename(s, d):
-            raise OSError(f"could not move {src} to {dst}")
+        path = self._jvm.org.apache.hadoop.fs.Path(p)
+        return bool(path.getFileSystem(self._conf).exists(path))
