@@ -175,6 +175,20 @@ def clean_reviews_detailed(raw: DataFrame) -> DataFrame:
     return single_version(typed, ["review_key"], payload).select(*REVIEW_DETAILED_COLUMNS)
 
 
+_REASONS = {"listings": listing_reject_reason, "calendar": calendar_reject_reason,
+            "reviews": review_reject_reason}
+
+
+def rejected(raw: DataFrame, kind: str) -> DataFrame:
+    """Raw rows of one kind that its cleaner refuses, with the first reason that applies."""
+    id_col, raw_date = ("id", F.lit(None).cast("string")) if kind == "listings" \
+        else ("listing_id", F.col("date"))
+    return (raw.withColumn("reason", _REASONS[kind]()).filter(F.col("reason").isNotNull())
+            .select(F.lit(kind).alias("kind"), "source_path", city_of("source_path").alias("city"),
+                    F.col(id_col).cast("bigint").alias("listing_id"),
+                    raw_date.alias("raw_date"), "reason"))
+
+
 def reject_rows(listings: DataFrame, calendar: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every raw row a cleaner refuses, with the first reason that applies.
 
@@ -183,17 +197,8 @@ def reject_rows(listings: DataFrame, calendar: DataFrame, reviews: DataFrame) ->
     price is not a number once '$' and ',' are removed). Repeated bad rows each
     appear. Rows dropped only as older scrapes or repeats are not rejects.
     """
-    def rejected(df: DataFrame, kind: str, reason: Column, id_col: str, date: Column) -> DataFrame:
-        return (df.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-            F.lit(kind).alias("kind"), "source_path", city_of("source_path").alias("city"),
-            F.col(id_col).cast("bigint").alias("listing_id"), date.alias("raw_date"), "reason"))
-
-    return (rejected(listings, "listings", listing_reject_reason(), "id",
-                     F.lit(None).cast("string"))
-            .unionByName(rejected(calendar, "calendar", calendar_reject_reason(), "listing_id",
-                                  F.col("date")))
-            .unionByName(rejected(reviews, "reviews", review_reject_reason(), "listing_id",
-                                  F.col("date"))))
+    return (rejected(listings, "listings").unionByName(rejected(calendar, "calendar"))
+            .unionByName(rejected(reviews, "reviews")))
 
 
 def calendar_key_check(raw: DataFrame) -> DataFrame:

@@ -24,13 +24,14 @@ LISTING = ["city", "listing_id"]
 RUN_COLUMNS = ["listing_id", "city", "start_date", "end_date", "months"]
 
 
-def calendar_days(raw: DataFrame) -> DataFrame:
+def calendar_days(raw: DataFrame, keep_scrape: bool = False) -> DataFrame:
     """One row per city, listing and day, from the latest scrape holding that day.
 
     Only a non-null listing id and a real ``yyyy-MM-dd`` date are required. Among
     the rows of the latest scrape: ``free`` is true when any has the flag ``t``;
     ``flag_known`` when any flag is non-null; ``minimum_nights``, ``maximum_nights``
-    and ``price`` are the largest non-null values. Output is partitioned by listing.
+    and ``price`` are the largest non-null values. With ``keep_scrape`` the day's
+    latest scrape is kept as ``scrape``. Output is partitioned by listing.
     """
     days = (with_origin(raw)
             .filter(F.col("listing_id").isNotNull())
@@ -41,13 +42,17 @@ def calendar_days(raw: DataFrame) -> DataFrame:
                     F.col("minimum_nights"), F.col("maximum_nights"),
                     parse_money("price").alias("price"))
             .filter(F.col("date").isNotNull()))
-    return latest_facts(colocate_listings(days), ["city", "listing_id", "date"], "scrape", {
+    facts = {
         "free": F.bool_or(F.coalesce(F.col("available") == "t", F.lit(False))),
         "flag_known": F.bool_or(F.col("available").isNotNull()),
         "minimum_nights": F.max("minimum_nights"),
         "maximum_nights": F.max("maximum_nights"),
         "price": F.max("price"),
-    })
+    }
+    if keep_scrape:
+        facts["latest_scrape"] = F.max("scrape")
+    out = latest_facts(colocate_listings(days), ["city", "listing_id", "date"], "scrape", facts)
+    return out.withColumnRenamed("latest_scrape", "scrape") if keep_scrape else out
 
 
 def free_days_with_run(days: DataFrame) -> DataFrame:

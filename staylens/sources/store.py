@@ -79,7 +79,8 @@ def load_table(df: DataFrame, path: str, keys: Sequence[str] | None = None,
 
 
 def upsert_cities(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                  removed: DataFrame | None = None) -> None:
+                  removed: DataFrame | None = None,
+                  cities: Sequence[str] | None = None) -> None:
     """Merge ``batch`` into the stored table at ``path`` on ``keys``.
 
     A stored row whose key is in the batch is replaced by the batch's row, new keys
@@ -87,17 +88,20 @@ def upsert_cities(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
     stays as it is. Only the city folders the batch touches are read and rewritten;
     the merged rows are checkpointed first, so the rewrite never reads the folders it
     is replacing. The batch's keys are checked before anything is written.
+    ``cities``, when the caller knows them, lists every city of the batch and of
+    ``removed``; otherwise they are found from the data.
     """
     assert_unique_keys(batch, keys, what=f"merge into {path}")
-    cities = [r["city"] for r in batch.select("city").distinct().collect()]
-    if removed is not None:
-        cities = sorted(set(cities) | {r["city"] for r in
-                                       removed.select("city").distinct().collect()})
+    if cities is None:
+        cities = [r["city"] for r in batch.select("city").distinct().collect()]
+        if removed is not None:
+            cities = sorted(set(cities) | {r["city"] for r in
+                                           removed.select("city").distinct().collect()})
     if not cities:
         return
     merged = batch
     if Folders(spark).exists(path):
-        stored = read_table(spark, path).filter(F.col("city").isin(cities))
+        stored = read_table(spark, path, batch.schema).filter(F.col("city").isin(cities))
         kept = stored.join(batch.select(*keys), list(keys), "left_anti")
         if removed is not None:
             kept = kept.join(removed.select(*keys), list(keys), "left_anti")
