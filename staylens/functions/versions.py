@@ -3,7 +3,8 @@
 Raw files repeat rows and a city scraped twice holds two rows for many keys. These
 helpers reduce such rows to one per key with hash aggregates only: every aggregate
 buffer is a primitive, so Spark keeps them in ``HashAggregate`` with map-side
-combining, and neither helper collects a group's rows into one place.
+combining (copies collapse before the shuffle), and neither helper collects a
+group's rows into one place.
 """
 
 from __future__ import annotations
@@ -17,14 +18,22 @@ _CONSISTENT = "_single_version"
 
 
 def latest_facts(df: DataFrame, keys: Sequence[str], order: str,
-                 facts: Mapping[str, Column]) -> DataFrame:
+                 facts: Mapping[str, Column],
+                 colocate: Sequence[str] | None = None) -> DataFrame:
     """Aggregate ``facts`` over the rows of each key's greatest ``order`` value only.
 
-    First each fact is aggregated per key and ``order`` value; then, per key, the
-    value belonging to the greatest ``order`` is taken with ``max_by``. Rows whose
-    ``order`` is null never win. Output: ``keys`` plus one column per fact.
+    First each fact is aggregated per key and ``order`` value; this step is
+    partially aggregated on the map side, so any number of exact copies of a row
+    collapse before they are shuffled and no hot group of copies reaches one task.
+    Then, per key, the value belonging to the greatest ``order`` is taken with
+    ``max_by``. Rows whose ``order`` is null never win. With ``colocate`` (a prefix
+    of ``keys``) the reduced rows are hash-partitioned by those columns before the
+    second step, so that later steps keyed by the same columns need no shuffle.
+    Output: ``keys`` plus one column per fact.
     """
     per_version = df.groupBy(*keys, order).agg(*[c.alias(n) for n, c in facts.items()])
+    if colocate:
+        per_version = per_version.repartition(*colocate)
     return per_version.groupBy(*keys).agg(
         *[F.max_by(F.col(n), F.col(order)).alias(n) for n in facts])
 
@@ -45,16 +54,18 @@ def _consistency_aggs(payload: Sequence[str]) -> dict[str, Column]:
 
 
 def single_version(df: DataFrame, keys: Sequence[str], payload: Sequence[str],
-                   order: str | None = None) -> DataFrame:
+                   order: str | None = None,
+                   colocate: Sequence[str] | None = None) -> DataFrame:
     """One row per key: exact repeats count once, and a key whose rows differ is left out.
 
     With ``order`` (for instance the scrape date) only the rows of the key's greatest
     ``order`` value count; differing rows there leave the key out even when an older
-    scrape held a single version. Output: ``keys`` plus ``payload``.
+    scrape held a single version. ``colocate`` is passed to :func:`latest_facts`.
+    Output: ``keys`` plus ``payload``.
     """
     facts = _consistency_aggs(payload)
     if order is None:
         picked = df.groupBy(*keys).agg(*[c.alias(n) for n, c in facts.items()])
     else:
-        picked = latest_facts(df, keys, order, facts)
+        picked = latest_facts(df, keys, order, facts, colocate)
     return picked.filter(F.col(_CONSISTENT)).select(*keys, *payload)

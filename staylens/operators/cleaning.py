@@ -116,15 +116,12 @@ def typed_calendar(raw: DataFrame) -> DataFrame:
         "minimum_nights", "maximum_nights"))
 
 
-def colocate_listings(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by city and listing.
-
-    Every later step keyed by a listing (per-day deduplication, windows over a
-    listing's days, grouping of runs) is satisfied by this one shuffle. A listing
-    holds at most a few hundred days per scrape, so no partition can be dominated
-    by one key, whatever the size of its city.
-    """
-    return df.repartition("city", "listing_id")
+# Columns by which calendar work is co-located after copies have been collapsed:
+# every later step keyed by a listing (per-day choice of scrape, windows over a
+# listing's days, grouping of runs) reuses this partitioning. Once copies are
+# gone a listing holds at most a few hundred days per scrape, so no partition is
+# dominated by one key, whatever the size of its city.
+LISTING_KEY = ["city", "listing_id"]
 
 
 def clean_calendar(raw: DataFrame) -> DataFrame:
@@ -135,9 +132,9 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
     repeats count once; a day whose latest scrape holds differing rows is left out.
     ``available`` is 1 for ``t``, 0 for ``f`` and null for other text.
     """
-    typed = colocate_listings(typed_calendar(raw))
     payload = ["available", "price", "adjusted_price", "minimum_nights", "maximum_nights"]
-    picked = single_version(typed, ["city", "listing_id", "date"], payload, order="scrape")
+    picked = single_version(typed_calendar(raw), ["city", "listing_id", "date"], payload,
+                            order="scrape", colocate=LISTING_KEY)
     return picked.withColumn(
         "calendar_id", F.concat_ws("-", "listing_id", F.date_format("date", "yyyy-MM-dd"))
     ).select(*CALENDAR_COLUMNS)
@@ -206,8 +203,8 @@ def calendar_key_check(raw: DataFrame) -> DataFrame:
 
     ``row_count`` counts those rows, exact repeats included; ``scrape_count`` the
     distinct scrapes among them; ``versions`` the distinct rows ignoring the file.
-    Computed with one shuffle: rows are co-located by listing, then counted per
-    day and per distinct version without a second exchange.
+    The distinct counts are partially aggregated before each shuffle, so exact
+    copies collapse on the map side.
     """
     valid = with_origin(raw).filter(calendar_reject_reason().isNull()).select(
         "city", "scrape",
@@ -217,7 +214,7 @@ def calendar_key_check(raw: DataFrame) -> DataFrame:
         "date", "available", "price", "adjusted_price", "minimum_nights", "maximum_nights")
     keys = ["city", "listing_id", "day"]
     raw_values = ["available", "price", "adjusted_price", "minimum_nights", "maximum_nights"]
-    return (colocate_listings(valid).groupBy(*keys).agg(
+    return (valid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("scrape").alias("scrape_count"),
         F.count_distinct(*raw_values).alias("versions"))
@@ -235,7 +232,7 @@ def calendar_conflicts(raw: DataFrame) -> DataFrame:
     ends with the same table as cleaning all files at once.
     """
     keys = ["city", "listing_id", "date"]
-    valid_keys = colocate_listings(typed_calendar(raw)).select(*keys).distinct()
+    valid_keys = typed_calendar(raw).select(*keys).distinct()
     return valid_keys.join(clean_calendar(raw).select(*keys), keys, "left_anti")
 
 

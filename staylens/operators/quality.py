@@ -30,15 +30,14 @@ def calendar_coverage(raw_calendar: DataFrame, days: int = CALENDAR_DAYS) -> Dat
     """Per calendar file and listing, report missing, extra and repeated days.
 
     A file is expected to hold each listing's ``days`` dates starting on its scrape
-    date, once each. Rows are counted per day first and then per file and listing;
-    the data is co-located by file and listing once, so both steps share a shuffle.
-    Listings with exactly the expected days once each are left out.
+    date, once each. Rows are counted per day first (partially aggregated on the
+    map side, so repeated rows collapse before the shuffle), then per file and
+    listing. Listings with exactly the expected days once each are left out.
     """
     rows = (raw_calendar
             .select("source_path", id_text("listing_id").alias("listing_id"),
                     parse_iso_date("date").alias("date"), scrape_of().alias("scrape"))
-            .filter(F.col("listing_id").isNotNull() & F.col("date").isNotNull())
-            .repartition("source_path", "listing_id"))
+            .filter(F.col("listing_id").isNotNull() & F.col("date").isNotNull()))
     per_day = (rows.groupBy("source_path", "listing_id", "date", "scrape")
                .agg(F.count(F.lit(1)).alias("n")))
     offset = F.datediff("date", "scrape")

@@ -1,10 +1,11 @@
 """Runs of consecutive free days ("gaps and islands") and everything cut from them.
 
 All run jobs start from :func:`calendar_days`, one row per city, listing and day
-from the raw calendar (a null price does not split a run). The rows are
-hash-partitioned by city and listing once; the per-day reduction, the window over
-a listing's days and the grouping of runs all reuse that partitioning, so finding
-runs costs a single shuffle of the calendar.
+from the raw calendar (a null price does not split a run). Raw rows are first
+reduced per day and scrape with map-side partial aggregation (so copies never
+pile up in one task), then hash-partitioned by city and listing once; the choice
+of scrape per day, the window over a listing's days and the grouping of runs all
+reuse that partitioning, so finding runs costs two shuffles of the calendar.
 
 A run is found without any loop: over a listing's free days ordered by date,
 ``date - row_number`` is constant exactly while the days are consecutive.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from staylens.functions.values import (id_text, month_start, months_touched, parse_iso_date,
                                        parse_money, season_of_month)
 from staylens.functions.versions import latest_facts
-from staylens.operators.cleaning import colocate_listings, with_origin
+from staylens.operators.cleaning import LISTING_KEY, with_origin
 
 LISTING = ["city", "listing_id"]
 RUN_COLUMNS = ["listing_id", "city", "start_date", "end_date", "months"]
@@ -51,7 +52,8 @@ def calendar_days(raw: DataFrame, keep_scrape: bool = False) -> DataFrame:
     }
     if keep_scrape:
         facts["latest_scrape"] = F.max("scrape")
-    out = latest_facts(colocate_listings(days), ["city", "listing_id", "date"], "scrape", facts)
+    out = latest_facts(days, ["city", "listing_id", "date"], "scrape", facts,
+                       colocate=LISTING_KEY)
     return out.withColumnRenamed("latest_scrape", "scrape") if keep_scrape else out
 
 
