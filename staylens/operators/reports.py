@@ -33,8 +33,10 @@ def available_next_days(calendar: DataFrame, listings: DataFrame, as_of: str,
     ``as_of`` is a UTC instant. Its local date ``L`` in ``tz`` is found first and
     calendar days are added afterwards, so a clock change never merges or skips a
     day. A listing qualifies when its flags on ``L+1 .. L+n`` sum to exactly ``n``;
-    a missing day disqualifies. The date filter is a constant range, so it reaches
-    the calendar scan; the calendar is aggregated before the join with listings.
+    a missing day disqualifies. The date filter is a constant range on a grouping
+    key of the calendar's deduplication, so Catalyst pushes it below those
+    aggregates to the scan: only the chosen days are shuffled. The calendar is
+    aggregated per listing before the join with listings.
     """
     first = F.date_add(local_date(as_of, tz), 1)
     last = F.date_add(local_date(as_of, tz), n)
@@ -131,16 +133,26 @@ def listing_review_summary(reviews: DataFrame) -> DataFrame:
                     "active_years"))
 
 
-def top_reviewed_listings(reviews: DataFrame, k: int = 10) -> DataFrame:
+def top_reviewed_listings(reviews: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
     """The ``k`` most reviewed listings of each city (ties broken by listing id as text).
 
-    Counting per listing comes first, so the ranking window sees one row per
-    listing rather than one per review.
+    Reviews are counted per listing first (partially aggregated on the map side).
+    A city may hold a large share of all listings, so the ranking runs in two
+    steps: listings are spread over ``buckets`` hash buckets per city and only each
+    bucket's top ``k`` survive; the final ranking per city then sees at most
+    ``buckets * k`` rows. The city's true top ``k`` always survive the first step,
+    since each is among the top ``k`` of its own bucket.
     """
     counts = (reviews.groupBy("city", "listing_id")
               .agg(F.count(F.lit(1)).alias("review_count")))
-    w = Window.partitionBy("city").orderBy(F.col("review_count").desc(), "listing_id")
-    return (counts.withColumn("rank", F.row_number().over(w))
+    order = [F.col("review_count").desc(), F.col("listing_id")]
+    bucket = F.pmod(F.xxhash64("listing_id"), F.lit(buckets))
+    in_bucket = Window.partitionBy("city", "bucket").orderBy(*order)
+    in_city = Window.partitionBy("city").orderBy(*order)
+    return (counts.withColumn("bucket", bucket)
+            .withColumn("bucket_rank", F.row_number().over(in_bucket))
+            .filter(F.col("bucket_rank") <= k)
+            .withColumn("rank", F.row_number().over(in_city))
             .filter(F.col("rank") <= k)
             .select("city", F.col("rank").cast("int").alias("rank"), "listing_id",
                     "review_count"))
