@@ -65,19 +65,24 @@ def read_raw(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def read_city_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Read every ``<kind>`` CSV file found at any depth below ``root``.
+    """Read every ``<kind>`` CSV file found at any depth below ``root``, columns bound by name.
 
     The file name picks the kind, so a folder name that happens to contain
-    ``listings`` cannot misroute a calendar. Every column is read as text and cast by
-    name; quoted fields may hold commas, doubled quotes and line breaks. Free text
-    needs ``multiLine``, which makes a file one task, so the calendar (no free text)
-    is read line by line and stays splittable. ``source_path`` is the file's path
-    relative to ``root``.
+    ``listings`` cannot misroute a calendar. Files are read without a header, so
+    each file's header line comes back as a row; those rows (one per file) give
+    every file its own column order, and each value is taken by the position of
+    its column name in that file's header. Files may therefore list columns in any
+    order and hold extra ones; a missing column reads as null. Values are read as
+    text and cast to the declared type. Quoted fields may hold commas, doubled
+    quotes and line breaks; that needs ``multiLine``, which makes a file one task,
+    so the calendar (no free text) is read line by line and stays splittable.
+    ``source_path`` is the file's path relative to ``root``.
     """
     schema = SCHEMAS[kind]
+    names = [f.name for f in schema.fields if f.name != "source_path"]
     root = root.rstrip("/")
     reader = (spark.read.format("csv")
-              .option("header", True)
+              .option("header", False)
               .option("recursiveFileLookup", True)
               .option("pathGlobFilter", f"*{kind}*.csv*")
               .option("escape", '"')
@@ -85,15 +90,22 @@ def read_city_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
     if kind != "calendar":
         reader = reader.option("multiLine", True)
     text = reader.load(root)
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"^(?:file:)?/*(.*)$", 1)
+    values = F.array(*[F.col(c) for c in text.columns])
+    rows = text.select(F.col("_metadata.file_path").alias("file"), values.alias("values"))
+    # A file's header row is the row holding at least three column names of this kind.
+    known = F.array(*[F.lit(n) for n in names])
+    is_header = F.size(F.array_intersect("values", known)) >= 3
+    headers = (rows.filter(is_header).groupBy("file")
+               .agg(F.first("values").alias("header")))
+    body = rows.join(F.broadcast(headers), "file").filter(~is_header)
     base = F.regexp_extract(F.lit(root), r"^(?:file:)?/*(.*)$", 1)
-    source_path = F.expr("substring(rel, length(base) + 2)")
-    cols = []
+    relative = F.regexp_extract(F.col("file"), r"^(?:file:)?/*(.*)$", 1)
+    cols = [F.expr("substring(relative, length(base) + 2)").alias("source_path")]
     for field in schema.fields:
         if field.name == "source_path":
-            cols.append(source_path.alias("source_path"))
-        elif field.name in text.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return (text.withColumn("rel", rel).withColumn("base", base).select(*cols))
+            continue
+        pos = F.array_position("header", field.name).cast("int")
+        cols.append(F.when(pos > 0, F.element_at("values", pos))
+                    .try_cast(field.dataType).alias(field.name))
+    out = body.withColumn("relative", relative).withColumn("base", base).select(*cols)
+    return out.select(*[f.name for f in schema.fields])

@@ -102,3 +102,43 @@ def test_csv_files_read_by_header_name(spark, folder):
         ("900000000000000001", 'Loft, "big"\nview', 1250.0)]
     rejects = cleaning.rejected(raw, "listings").collect()
     assert [r["reason"] for r in rejects] == ["missing_value"]
+
+
+def test_csv_files_with_different_header_orders(spark, folder):
+    # Made-up calendar files for two cities whose headers list columns in different orders.
+    os.makedirs(f"{folder}/raw/a/2026-03-01")
+    os.makedirs(f"{folder}/raw/b/raw/2026-03-02")
+    with open(f"{folder}/raw/a/2026-03-01/calendar.csv", "w") as f:
+        f.write("listing_id,date,available,price,adjusted_price,minimum_nights,maximum_nights\n")
+        f.write("1,2026-03-01,t,$10.00,$10.00,2,30\n")
+    with open(f"{folder}/raw/b/raw/2026-03-02/calendar.csv", "w") as f:
+        f.write("date,price,listing_id,maximum_nights,minimum_nights,available,adjusted_price\n")
+        f.write("2026-03-02,$20.00,2,40,3,f,$21.00\n")
+    raw = read_city_files(spark, f"{folder}/raw", "calendar")
+    got = sorted((r["source_path"], r["listing_id"], r["date"], r["available"], r["price"],
+                  r["adjusted_price"], r["minimum_nights"], r["maximum_nights"])
+                 for r in raw.collect())
+    assert got == [("a/2026-03-01/calendar.csv", 1, "2026-03-01", "t", "$10.00", "$10.00", 2, 30),
+                   ("b/raw/2026-03-02/calendar.csv", 2, "2026-03-02", "f", "$20.00", "$21.00", 3,
+                    40)]
+
+
+def test_ingest_city_files_end_to_end(spark, folder):
+    from staylens.plans.ingest import ingest_city_files
+    # Made-up files of one city: one listing, two calendar days, one review.
+    os.makedirs(f"{folder}/raw/x/2026-03-01")
+    with open(f"{folder}/raw/x/2026-03-01/listings.csv", "w") as f:
+        f.write("id,name,listing_url,property_type,room_type,accommodates,price,amenities,"
+                "review_scores_rating,neighbourhood_cleansed\n")
+        f.write("5,Flat,https://example.test/rooms/5,Flat,Private room,1,$40.00,[],4.1,Old Town\n")
+    with open(f"{folder}/raw/x/2026-03-01/calendar.csv", "w") as f:
+        f.write("listing_id,date,available,price,adjusted_price,minimum_nights,maximum_nights\n")
+        f.write("5,2026-03-01,t,$40.00,$40.00,1,30\n5,2026-02-30,t,$40.00,$40.00,1,30\n")
+    with open(f"{folder}/raw/x/2026-03-01/reviews.csv", "w") as f:
+        f.write("listing_id,id,date,reviewer_id,reviewer_name,comments\n")
+        f.write('5,1,2026-02-01,9,Bo,"Fine, thanks"\n')
+    summary = ingest_city_files(spark, f"{folder}/raw", f"{folder}/store")
+    got = sorted(tuple(r) for r in summary.collect())
+    assert got == [("x", "calendar", 2, 1), ("x", "listings", 1, 1), ("x", "reviews", 1, 1)]
+    rejects = store.read_table(spark, f"{folder}/store/rejects").collect()
+    assert [(r["kind"], r["reason"]) for r in rejects] == [("calendar", "bad_date")]
