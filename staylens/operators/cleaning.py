@@ -63,6 +63,16 @@ def review_reject_reason() -> Column:
             .when(parse_iso_date("date").isNull(), F.lit(BAD_DATE)))
 
 
+def clean_rows(df: DataFrame, required: list[str], columns: dict[str, Column]) -> DataFrame:
+    """Generic cleaner: drop rows missing any ``required`` column, then shape them.
+
+    ``columns`` maps each output name to the expression computing it, so a caller
+    describes a row mapping as data and the work stays in Spark expressions.
+    """
+    return df.na.drop(how="any", subset=required).select(
+        *[expr.alias(name) for name, expr in columns.items()])
+
+
 def with_origin(raw: DataFrame) -> DataFrame:
     """Add ``city`` and ``scrape`` from ``source_path``."""
     return raw.withColumns({"city": city_of("source_path"), "scrape": scrape_of("source_path")})
@@ -147,10 +157,12 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     day each stay, and reviews of unknown listings stay. This is a narrow projection
     and filter, so it needs no shuffle.
     """
-    return (with_origin(raw).filter(review_reject_reason().isNull()).select(
-        id_text("listing_id").alias("listing_id"),
-        parse_iso_date("date").alias("date"),
-        "city"))
+    valid = with_origin(raw).filter(review_reject_reason().isNull())
+    return clean_rows(valid, REVIEW_REQUIRED, {
+        "listing_id": id_text("listing_id"),
+        "date": parse_iso_date("date"),
+        "city": F.col("city"),
+    })
 
 
 def clean_reviews_detailed(raw: DataFrame) -> DataFrame:

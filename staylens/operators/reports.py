@@ -159,12 +159,18 @@ def top_reviewed_listings(reviews: DataFrame, k: int = 10, buckets: int = 64) ->
 
 
 def orphan_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per city, reviews whose listing has no cleaned listing row, and their distinct listings."""
+    """Per city, reviews whose listing has no cleaned listing row, and their distinct listings.
+
+    Reviews are counted per listing before the anti join, so a listing with a huge
+    share of all reviews enters the join as one row.
+    """
     known = listings.select("city", "listing_id")
-    return (reviews.join(known, ["city", "listing_id"], "left_anti")
+    per_listing = (reviews.groupBy("city", "listing_id")
+                   .agg(F.count(F.lit(1)).alias("reviews")))
+    return (per_listing.join(known, ["city", "listing_id"], "left_anti")
             .groupBy("city")
-            .agg(F.count(F.lit(1)).alias("orphan_reviews"),
-                 F.count_distinct("listing_id").alias("orphan_listings")))
+            .agg(F.sum("reviews").alias("orphan_reviews"),
+                 F.count(F.lit(1)).alias("orphan_listings")))
 
 
 def reviewer_activity(detailed: DataFrame) -> DataFrame:
@@ -260,13 +266,18 @@ def lookahead_flags(calendar: DataFrame) -> DataFrame:
 
 
 def neighbourhood_availability(calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per city, neighbourhood and month: listing-days and free listing-days of listed homes."""
+    """Per city, neighbourhood and month: listing-days and free listing-days of listed homes.
+
+    The calendar is first reduced to one row per listing and month, so the join
+    with listings moves about a thirtieth of the calendar's rows.
+    """
     places = listings.select("city", "listing_id", "neighbourhood_cleansed")
-    return (calendar.select("city", "listing_id", "date", "available")
-            .join(places, ["city", "listing_id"], "inner")
-            .groupBy("city", "neighbourhood_cleansed", month_start("date").alias("month_start"))
-            .agg(F.count(F.lit(1)).alias("days"),
-                 F.count_if(F.col("available") == 1).alias("free_days"))
+    monthly = (calendar.groupBy("city", "listing_id", month_start("date").alias("month_start"))
+               .agg(F.count(F.lit(1)).alias("days"),
+                    F.count_if(F.col("available") == 1).alias("free_days")))
+    return (monthly.join(places, ["city", "listing_id"], "inner")
+            .groupBy("city", "neighbourhood_cleansed", "month_start")
+            .agg(F.sum("days").alias("days"), F.sum("free_days").alias("free_days"))
             .withColumn("free_share", F.col("free_days") / F.col("days")))
 
 

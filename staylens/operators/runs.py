@@ -167,11 +167,18 @@ def stay_options(days: DataFrame) -> DataFrame:
                     .otherwise(F.least("room", "maximum_nights")).alias("max_stay")))
 
 
-def free_days_expanded(days: DataFrame) -> DataFrame:
-    """One row per free day, tagged with its run's start and end and its position in the run."""
-    return (_run_days(days)
+def free_days_expanded(runs: DataFrame) -> DataFrame:
+    """One row per free day of every run, tagged with the run's start and end and its position.
+
+    The days are generated from each run's bounds (``posexplode`` of a date
+    sequence), a narrow step after the runs are found, so no second pass over the
+    calendar is needed.
+    """
+    return (runs.select("listing_id", "city", F.col("start_date").alias("run_start"),
+                        F.col("end_date").alias("run_end"),
+                        F.posexplode(F.sequence("start_date", "end_date")).alias("pos", "date"))
             .select("listing_id", "city", "date", "run_start", "run_end",
-                    (F.datediff("date", "run_start") + 1).alias("day_in_run")))
+                    (F.col("pos") + 1).cast("int").alias("day_in_run")))
 
 
 def runs_by_month(runs: DataFrame) -> DataFrame:

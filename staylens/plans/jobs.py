@@ -113,7 +113,7 @@ def runs_by_month_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def free_days_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per free day with its run's bounds."""
-    return runs.free_days_expanded(days(spark, data_dir))
+    return runs.free_days_expanded(availability_runs(spark, data_dir))
 
 
 def longest_free_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def as_json_documents(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Each row as one JSON document (``document`` column), null fields kept as null.
+
+    With ``key`` the key column is kept beside the document, for loading into a
+    key-value or document store.
+    """
+    doc = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("document")
+    return df.select(F.col(key), doc) if key else df.select(doc)
+
+
 def write_json_by_city(df: DataFrame, path: str) -> None:
     """JSON Lines, one document per row, one folder per city; null fields are written as null."""
     (df.write.mode("overwrite").partitionBy("city")

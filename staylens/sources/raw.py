@@ -64,7 +64,8 @@ def read_raw(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[kind]).parquet(path)
 
 
-def read_city_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
+def read_city_files(spark: SparkSession, root: str, kind: str,
+                    null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Read every ``<kind>`` CSV file found at any depth below ``root``, columns bound by name.
 
     The file name picks the kind, so a folder name that happens to contain
@@ -76,7 +77,8 @@ def read_city_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
     text and cast to the declared type. Quoted fields may hold commas, doubled
     quotes and line breaks; that needs ``multiLine``, which makes a file one task,
     so the calendar (no free text) is read line by line and stays splittable.
-    ``source_path`` is the file's path relative to ``root``.
+    ``source_path`` is the file's path relative to ``root``. Text equal to one of
+    ``null_tokens`` (for instance ``N/A``) reads as null.
     """
     schema = SCHEMAS[kind]
     names = [f.name for f in schema.fields if f.name != "source_path"]
@@ -105,7 +107,9 @@ def read_city_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
         if field.name == "source_path":
             continue
         pos = F.array_position("header", field.name).cast("int")
-        cols.append(F.when(pos > 0, F.element_at("values", pos))
-                    .try_cast(field.dataType).alias(field.name))
+        value = F.element_at("values", pos)
+        if null_tokens:
+            value = F.when(~value.isin(*null_tokens), value)
+        cols.append(F.when(pos > 0, value).try_cast(field.dataType).alias(field.name))
     out = body.withColumn("relative", relative).withColumn("base", base).select(*cols)
     return out.select(*[f.name for f in schema.fields])

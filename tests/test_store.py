@@ -142,3 +142,18 @@ def test_ingest_city_files_end_to_end(spark, folder):
     assert got == [("x", "calendar", 2, 1), ("x", "listings", 1, 1), ("x", "reviews", 1, 1)]
     rejects = store.read_table(spark, f"{folder}/store/rejects").collect()
     assert [(r["kind"], r["reason"]) for r in rejects] == [("calendar", "bad_date")]
+
+
+def test_json_documents_keep_nulls(spark):
+    df = spark.createDataFrame([("1", None, 2.5)], "k string, t string, x double")
+    docs = export.as_json_documents(df, key="k").collect()
+    assert [(r["k"], r["document"]) for r in docs] == [("1", '{"k":"1","t":null,"x":2.5}')]
+
+
+def test_null_tokens(spark, folder):
+    os.makedirs(f"{folder}/raw/y/2026-03-01")
+    with open(f"{folder}/raw/y/2026-03-01/reviews.csv", "w") as f:
+        f.write("listing_id,id,date,reviewer_id,reviewer_name,comments\n")
+        f.write("5,1,N/A,9,Bo,ok\n")
+    raw = read_city_files(spark, f"{folder}/raw", "reviews", null_tokens=("N/A",))
+    assert [r["date"] for r in raw.collect()] == [None]
