@@ -19,7 +19,8 @@ _CONSISTENT = "_single_version"
 
 def latest_facts(df: DataFrame, keys: Sequence[str], order: str,
                  facts: Mapping[str, Column],
-                 colocate: Sequence[str] | None = None) -> DataFrame:
+                 colocate: Sequence[str] | None = None,
+                 rekey: Mapping[str, Column] | None = None) -> DataFrame:
     """Aggregate ``facts`` over the rows of each key's greatest ``order`` value only.
 
     First each fact is aggregated per key and ``order`` value; this step is
@@ -29,9 +30,14 @@ def latest_facts(df: DataFrame, keys: Sequence[str], order: str,
     ``max_by``. Rows whose ``order`` is null never win. With ``colocate`` (a prefix
     of ``keys``) the reduced rows are hash-partitioned by those columns before the
     second step, so that later steps keyed by the same columns need no shuffle.
+    ``rekey`` rewrites key columns after the first step (for instance a numeric id
+    into its text form): the heavy first step then hashes compact keys, and the
+    partitioning made by ``colocate`` is already on the final key columns.
     Output: ``keys`` plus one column per fact.
     """
     per_version = df.groupBy(*keys, order).agg(*[c.alias(n) for n, c in facts.items()])
+    if rekey:
+        per_version = per_version.withColumns(dict(rekey))
     if colocate:
         per_version = per_version.repartition(*colocate)
     return per_version.groupBy(*keys).agg(
@@ -55,17 +61,20 @@ def _consistency_aggs(payload: Sequence[str]) -> dict[str, Column]:
 
 def single_version(df: DataFrame, keys: Sequence[str], payload: Sequence[str],
                    order: str | None = None,
-                   colocate: Sequence[str] | None = None) -> DataFrame:
+                   colocate: Sequence[str] | None = None,
+                   rekey: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per key: exact repeats count once, and a key whose rows differ is left out.
 
     With ``order`` (for instance the scrape date) only the rows of the key's greatest
     ``order`` value count; differing rows there leave the key out even when an older
-    scrape held a single version. ``colocate`` is passed to :func:`latest_facts`.
-    Output: ``keys`` plus ``payload``.
+    scrape held a single version. ``colocate`` and ``rekey`` are passed to
+    :func:`latest_facts`. Output: ``keys`` plus ``payload``.
     """
     facts = _consistency_aggs(payload)
     if order is None:
         picked = df.groupBy(*keys).agg(*[c.alias(n) for n, c in facts.items()])
+        if rekey:
+            picked = picked.withColumns(dict(rekey))
     else:
-        picked = latest_facts(df, keys, order, facts, colocate)
+        picked = latest_facts(df, keys, order, facts, colocate, rekey)
     return picked.filter(F.col(_CONSISTENT)).select(*keys, *payload)

@@ -115,10 +115,14 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 
 
 def typed_calendar(raw: DataFrame) -> DataFrame:
-    """Valid raw calendar rows with typed values, ``city`` and ``scrape``, before any deduplication."""
+    """Valid raw calendar rows with typed values, ``city`` and ``scrape``, before any deduplication.
+
+    ``listing_id`` stays numeric here, so the first deduplicating aggregate hashes
+    a long rather than text; it becomes text right after that step.
+    """
     return (with_origin(raw).filter(calendar_reject_reason().isNull()).select(
         "city", "scrape",
-        id_text("listing_id").alias("listing_id"),
+        F.col("listing_id"),
         parse_iso_date("date").alias("date"),
         flag_to_int("available").alias("available"),
         parse_money("price").alias("price"),
@@ -134,6 +138,11 @@ def typed_calendar(raw: DataFrame) -> DataFrame:
 LISTING_KEY = ["city", "listing_id"]
 
 
+def listing_id_text() -> dict[str, Column]:
+    """The numeric listing id of the raw rows as its decimal text (used once copies are gone)."""
+    return {"listing_id": id_text("listing_id")}
+
+
 def clean_calendar(raw: DataFrame) -> DataFrame:
     """One typed row per city, listing and day from the latest scrape holding that day.
 
@@ -144,7 +153,7 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
     """
     payload = ["available", "price", "adjusted_price", "minimum_nights", "maximum_nights"]
     picked = single_version(typed_calendar(raw), ["city", "listing_id", "date"], payload,
-                            order="scrape", colocate=LISTING_KEY)
+                            order="scrape", colocate=LISTING_KEY, rekey=listing_id_text())
     return picked.withColumn(
         "calendar_id", F.concat_ws("-", "listing_id", F.date_format("date", "yyyy-MM-dd"))
     ).select(*CALENDAR_COLUMNS)
@@ -244,7 +253,8 @@ def calendar_conflicts(raw: DataFrame) -> DataFrame:
     ends with the same table as cleaning all files at once.
     """
     keys = ["city", "listing_id", "date"]
-    valid_keys = typed_calendar(raw).select(*keys).distinct()
+    valid_keys = (typed_calendar(raw).select(*keys).distinct()
+                  .withColumn("listing_id", id_text("listing_id")))
     return valid_keys.join(clean_calendar(raw).select(*keys), keys, "left_anti")
 
 

@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.values import (id_text, month_start, months_touched, parse_iso_date,
+from staylens.functions.values import (month_start, months_touched, parse_iso_date,
                                        parse_money, season_of_month)
 from staylens.functions.versions import latest_facts
-from staylens.operators.cleaning import LISTING_KEY, with_origin
+from staylens.operators.cleaning import LISTING_KEY, listing_id_text, with_origin
 
 LISTING = ["city", "listing_id"]
 RUN_COLUMNS = ["listing_id", "city", "start_date", "end_date", "months"]
@@ -36,8 +36,7 @@ def calendar_days(raw: DataFrame, keep_scrape: bool = False) -> DataFrame:
     """
     days = (with_origin(raw)
             .filter(F.col("listing_id").isNotNull())
-            .select("city", "scrape",
-                    id_text("listing_id").alias("listing_id"),
+            .select("city", "scrape", "listing_id",
                     parse_iso_date("date").alias("date"),
                     F.col("available"),
                     F.col("minimum_nights"), F.col("maximum_nights"),
@@ -53,7 +52,7 @@ def calendar_days(raw: DataFrame, keep_scrape: bool = False) -> DataFrame:
     if keep_scrape:
         facts["latest_scrape"] = F.max("scrape")
     out = latest_facts(days, ["city", "listing_id", "date"], "scrape", facts,
-                       colocate=LISTING_KEY)
+                       colocate=LISTING_KEY, rekey=listing_id_text())
     return out.withColumnRenamed("latest_scrape", "scrape") if keep_scrape else out
 
 
