@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 _CONSISTENT = "_single_version"
 
 
+_ROWS = "_qualifying_rows"
+
+
 def latest_facts(df: DataFrame, keys: Sequence[str], order: str,
                  facts: Mapping[str, Column],
                  colocate: Sequence[str] | None = None,
-                 rekey: Mapping[str, Column] | None = None) -> DataFrame:
+                 rekey: Mapping[str, Column] | None = None,
+                 where: Column | None = None) -> DataFrame:
     """Aggregate ``facts`` over the rows of each key's greatest ``order`` value only.
 
     First each fact is aggregated per key and ``order`` value; this step is
@@ -33,9 +37,19 @@ def latest_facts(df: DataFrame, keys: Sequence[str], order: str,
     ``rekey`` rewrites key columns after the first step (for instance a numeric id
     into its text form): the heavy first step then hashes compact keys, and the
     partitioning made by ``colocate`` is already on the final key columns.
-    Output: ``keys`` plus one column per fact.
+
+    ``where`` marks the rows that count (for instance rows passing validation);
+    ``facts`` must then be conditioned on it too. Groups without such rows are
+    dropped after the first step. Marking rows instead of filtering them lets the
+    parsed values be computed once: a filter above a projection would be pushed
+    below it and evaluate every parse twice. Output: ``keys`` plus one column per fact.
     """
-    per_version = df.groupBy(*keys, order).agg(*[c.alias(n) for n, c in facts.items()])
+    aggs = [c.alias(n) for n, c in facts.items()]
+    if where is not None:
+        aggs.append(F.count_if(where).alias(_ROWS))
+    per_version = df.groupBy(*keys, order).agg(*aggs)
+    if where is not None:
+        per_version = per_version.filter(F.col(_ROWS) > 0).drop(_ROWS)
     if rekey:
         per_version = per_version.withColumns(dict(rekey))
     if colocate:
@@ -44,37 +58,46 @@ def latest_facts(df: DataFrame, keys: Sequence[str], order: str,
         *[F.max_by(F.col(n), F.col(order)).alias(n) for n in facts])
 
 
-def _consistency_aggs(payload: Sequence[str]) -> dict[str, Column]:
-    """Aggregates that are true exactly when every row of a group carries the same payload."""
-    rows = F.count(F.lit(1))
+def _consistency_aggs(payload: Sequence[str], where: Column | None = None) -> dict[str, Column]:
+    """Aggregates that are true exactly when every (qualifying) row of a group has the same payload."""
+    def only(c: str) -> Column:
+        return F.col(c) if where is None else F.when(where, F.col(c))
+
+    rows = F.count(F.lit(1)) if where is None else F.count_if(where)
     checks = [
-        F.min(c).eqNullSafe(F.max(c)) & ((F.count(c) == rows) | (F.count(c) == 0))
+        F.min(only(c)).eqNullSafe(F.max(only(c)))
+        & ((F.count(only(c)) == rows) | (F.count(only(c)) == 0))
         for c in payload
     ]
     same = checks[0]
     for check in checks[1:]:
         same = same & check
     facts = {_CONSISTENT: same}
-    facts.update({c: F.max(c) for c in payload})
+    facts.update({c: F.max(only(c)) for c in payload})
     return facts
 
 
 def single_version(df: DataFrame, keys: Sequence[str], payload: Sequence[str],
                    order: str | None = None,
                    colocate: Sequence[str] | None = None,
-                   rekey: Mapping[str, Column] | None = None) -> DataFrame:
+                   rekey: Mapping[str, Column] | None = None,
+                   where: Column | None = None) -> DataFrame:
     """One row per key: exact repeats count once, and a key whose rows differ is left out.
 
     With ``order`` (for instance the scrape date) only the rows of the key's greatest
     ``order`` value count; differing rows there leave the key out even when an older
-    scrape held a single version. ``colocate`` and ``rekey`` are passed to
-    :func:`latest_facts`. Output: ``keys`` plus ``payload``.
+    scrape held a single version. ``colocate``, ``rekey`` and ``where`` (rows that
+    count) are passed to :func:`latest_facts`. Output: ``keys`` plus ``payload``.
     """
-    facts = _consistency_aggs(payload)
+    facts = _consistency_aggs(payload, where)
     if order is None:
+        if where is not None:
+            facts[_ROWS] = F.count_if(where)
         picked = df.groupBy(*keys).agg(*[c.alias(n) for n, c in facts.items()])
+        if where is not None:
+            picked = picked.filter(F.col(_ROWS) > 0)
         if rekey:
             picked = picked.withColumns(dict(rekey))
     else:
-        picked = latest_facts(df, keys, order, facts, colocate, rekey)
+        picked = latest_facts(df, keys, order, facts, colocate, rekey, where)
     return picked.filter(F.col(_CONSISTENT)).select(*keys, *payload)

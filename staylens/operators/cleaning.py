@@ -130,6 +130,26 @@ def typed_calendar(raw: DataFrame) -> DataFrame:
         "minimum_nights", "maximum_nights"))
 
 
+def parsed_calendar(raw: DataFrame) -> DataFrame:
+    """All raw calendar rows with typed values and a ``valid`` mark, each value parsed once.
+
+    Rows are marked rather than filtered so that the date and both prices are parsed
+    a single time per row (see :func:`staylens.functions.versions.latest_facts`).
+    """
+    typed = with_origin(raw).select(
+        "city", "scrape", F.col("listing_id"),
+        parse_iso_date("date").alias("date"),
+        flag_to_int("available").alias("available"),
+        parse_money("price").alias("price"),
+        parse_money("adjusted_price").alias("adjusted_price"),
+        "minimum_nights", "maximum_nights",
+        F.col("available").isNotNull().alias("has_flag"))
+    valid = (F.col("listing_id").isNotNull() & F.col("date").isNotNull() & F.col("has_flag")
+             & F.col("price").isNotNull() & F.col("adjusted_price").isNotNull()
+             & F.col("minimum_nights").isNotNull() & F.col("maximum_nights").isNotNull())
+    return typed.withColumn("valid", valid).drop("has_flag")
+
+
 # Columns by which calendar work is co-located after copies have been collapsed:
 # every later step keyed by a listing (per-day choice of scrape, windows over a
 # listing's days, grouping of runs) reuses this partitioning. Once copies are
@@ -152,8 +172,9 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
     ``available`` is 1 for ``t``, 0 for ``f`` and null for other text.
     """
     payload = ["available", "price", "adjusted_price", "minimum_nights", "maximum_nights"]
-    picked = single_version(typed_calendar(raw), ["city", "listing_id", "date"], payload,
-                            order="scrape", colocate=LISTING_KEY, rekey=listing_id_text())
+    picked = single_version(parsed_calendar(raw), ["city", "listing_id", "date"], payload,
+                            order="scrape", colocate=LISTING_KEY, rekey=listing_id_text(),
+                            where=F.col("valid"))
     return picked.withColumn(
         "calendar_id", F.concat_ws("-", "listing_id", F.date_format("date", "yyyy-MM-dd"))
     ).select(*CALENDAR_COLUMNS)

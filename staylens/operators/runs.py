@@ -40,19 +40,23 @@ def calendar_days(raw: DataFrame, keep_scrape: bool = False) -> DataFrame:
                     parse_iso_date("date").alias("date"),
                     F.col("available"),
                     F.col("minimum_nights"), F.col("maximum_nights"),
-                    parse_money("price").alias("price"))
-            .filter(F.col("date").isNotNull()))
+                    parse_money("price").alias("price")))
+    real = F.col("date").isNotNull()
+
+    def only(c: str):
+        return F.when(real, F.col(c))
+
     facts = {
-        "free": F.bool_or(F.coalesce(F.col("available") == "t", F.lit(False))),
-        "flag_known": F.bool_or(F.col("available").isNotNull()),
-        "minimum_nights": F.max("minimum_nights"),
-        "maximum_nights": F.max("maximum_nights"),
-        "price": F.max("price"),
+        "free": F.bool_or(real & F.coalesce(F.col("available") == "t", F.lit(False))),
+        "flag_known": F.bool_or(real & F.col("available").isNotNull()),
+        "minimum_nights": F.max(only("minimum_nights")),
+        "maximum_nights": F.max(only("maximum_nights")),
+        "price": F.max(only("price")),
     }
     if keep_scrape:
         facts["latest_scrape"] = F.max("scrape")
     out = latest_facts(days, ["city", "listing_id", "date"], "scrape", facts,
-                       colocate=LISTING_KEY, rekey=listing_id_text())
+                       colocate=LISTING_KEY, rekey=listing_id_text(), where=real)
     return out.withColumnRenamed("latest_scrape", "scrape") if keep_scrape else out
 
 
