@@ -245,19 +245,23 @@ def calendar_key_check(raw: DataFrame) -> DataFrame:
 
     ``row_count`` counts those rows, exact repeats included; ``scrape_count`` the
     distinct scrapes among them; ``versions`` the distinct rows ignoring the file.
-    The distinct counts are partially aggregated before each shuffle, so exact
-    copies collapse on the map side.
+    Identical rows of one scrape are first counted together, partially aggregated on
+    the map side (so copies collapse before the shuffle); the reduced rows are then
+    co-located by listing, and the distinct counts per day need no further exchange.
     """
+    raw_values = ["available", "price", "adjusted_price", "minimum_nights", "maximum_nights"]
     valid = with_origin(raw).filter(calendar_reject_reason().isNull()).select(
-        "city", "scrape",
-        id_text("listing_id").alias("listing_id"),
+        "city", "scrape", "listing_id",
         parse_iso_date("date").alias("day"),
         # The raw values: a version is a distinct row once its file is ignored.
-        "date", "available", "price", "adjusted_price", "minimum_nights", "maximum_nights")
+        *raw_values)
     keys = ["city", "listing_id", "day"]
-    raw_values = ["available", "price", "adjusted_price", "minimum_nights", "maximum_nights"]
-    return (valid.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("row_count"),
+    per_version = (valid.groupBy(*keys, "scrape", *raw_values)
+                   .agg(F.count(F.lit(1)).alias("n"))
+                   .withColumns(listing_id_text())
+                   .repartition(*LISTING_KEY))
+    return (per_version.groupBy(*keys).agg(
+        F.sum("n").alias("row_count"),
         F.count_distinct("scrape").alias("scrape_count"),
         F.count_distinct(*raw_values).alias("versions"))
         .filter(F.col("row_count") >= 2)
@@ -265,7 +269,6 @@ def calendar_key_check(raw: DataFrame) -> DataFrame:
                 "versions"))
 
 
-
 def calendar_conflicts(raw: DataFrame) -> DataFrame:
     """Calendar keys with valid rows that :func:`clean_calendar` still leaves out.
 
