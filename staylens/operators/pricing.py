@@ -79,7 +79,7 @@ def weekend_price_premium(calendar: DataFrame) -> DataFrame:
     return (calendar.groupBy("city")
             .agg(F.avg(F.when(weekend, F.col("price"))).cast("double").alias("weekend_price"),
                  F.avg(F.when(~weekend, F.col("price"))).cast("double").alias("weekday_price"))
-            .withColumn("premium", F.col("weekend_price") / F.col("weekday_price") - 1))
+            .withColumn("premium", F.try_divide("weekend_price", "weekday_price") - 1))
 
 
 def listed_vs_calendar_price(listings: DataFrame, calendar: DataFrame) -> DataFrame:
