@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staylens.functions.paths import city_of
 from staylens.operators import cleaning, history, pricing, quality, reports, runs
 from staylens.plans import ingest
-from staylens.session import new_work_folder
+from staylens.session import checkpoint_dir, new_work_folder
 from staylens.sources import export, schemas
 from staylens.sources.raw import read_raw
 
@@ -76,8 +76,15 @@ def min_stay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_market_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minimum-stay runs with their city's mean day price over the run's dates."""
-    return pricing.run_market_price(days(spark, data_dir))
+    """Minimum-stay runs with their city's mean day price over the run's dates.
+
+    Runs and the city's daily price totals both come from the per-day facts, and
+    each branch keeps different columns, so Spark would compute the facts twice
+    (two scans and four shuffles of the calendar). The facts are checkpointed once
+    to the shared checkpoint folder instead and both branches read them back.
+    """
+    checkpoint_dir(spark)
+    return pricing.run_market_price(days(spark, data_dir).checkpoint())
 
 
 def run_own_price(spark: SparkSession, data_dir: str) -> DataFrame:
