@@ -5,6 +5,7 @@
 
 The job name is any function of ``staylens.plans.jobs`` taking ``(spark, data_dir)``.
 City-level results are written partitioned by ``city`` when they have that column.
+The output folder must not exist yet.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}")
     spark = build_session(args.master, app_name=f"staylens-{args.job}")
     result = job(spark, args.data_dir)
-    writer = result.write.mode("overwrite").format(args.format)
+    writer = result.write.format(args.format)
     if "city" in result.columns and args.format != "csv":
         writer = writer.partitionBy("city")
     if args.format == "csv":

@@ -336,7 +336,7 @@ def listing_versions(spark: SparkSession, data_dir: str, store: str | None = Non
     for k in range(1, last_round + 1):
         merged = history.merge_listing_history(current, batches.filter(F.col("round") == k))
         version = f"{store}/listing_history/version={k}"
-        merged.write.mode("overwrite").parquet(version)
+        merged.write.parquet(version)
         current = spark.read.schema(schemas.LISTING_HISTORY).parquet(version)
     return current
 

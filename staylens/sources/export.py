@@ -18,8 +18,11 @@ def as_json_documents(df: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def write_json_by_city(df: DataFrame, path: str) -> None:
-    """JSON Lines, one document per row, one folder per city; null fields are written as null."""
-    (df.write.mode("overwrite").partitionBy("city")
+    """JSON Lines, one document per row, one folder per city; null fields are written as null.
+
+    The target folder must not exist yet; an export never removes earlier files.
+    """
+    (df.write.partitionBy("city")
      .option("ignoreNullFields", False)
      .option("dateFormat", "yyyy-MM-dd")
      .json(path))
@@ -31,8 +34,11 @@ def read_json_by_city(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line; dates as yyyy-MM-dd and nulls as empty fields."""
-    (df.write.mode("overwrite")
+    """CSV with a header line; dates as yyyy-MM-dd and nulls as empty fields.
+
+    The target folder must not exist yet; an export never removes earlier files.
+    """
+    (df.write
      .option("header", True)
      .option("dateFormat", "yyyy-MM-dd")
      .option("escape", '"')
