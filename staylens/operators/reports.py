@@ -364,6 +364,15 @@ def city_summary(listings: DataFrame, calendar: DataFrame, reviews: DataFrame,
                     F.coalesce("reviews", zero).alias("reviews")))
 
 
+def preview(df: DataFrame, n: int = 20, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of ``df`` for a quick look; with ``order`` the same rows every time.
+
+    With an order Spark plans a top-``n`` (each task keeps ``n`` rows, then one merge),
+    so a preview never sorts or moves the whole table.
+    """
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Null count of every column of ``df``, with the number of rows considered.
 

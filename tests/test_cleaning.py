@@ -65,3 +65,11 @@ def test_generic_cleaner(spark):
     df = spark.createDataFrame([("a", 1), (None, 2), ("c", None)], "k string, v int")
     out = cleaning.clean_rows(df, ["k"], {"key": F.upper("k"), "value": F.col("v")})
     assert sorted(tuple(r) for r in out.collect()) == [("A", 1), ("C", None)]
+
+
+def test_preview_is_a_top_n(spark):
+    from staylens.operators.reports import preview
+    df = spark.range(1000).withColumnRenamed("id", "v")
+    got = preview(df, 3, order=["v"])
+    assert [r["v"] for r in got.collect()] == [0, 1, 2]
+    assert "TakeOrderedAndProject" in got._jdf.queryExecution().executedPlan().toString()
