@@ -31,3 +31,16 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     want = duckdb_rows(data_dir, SQL[name])
     problem = diff(got, want)
     assert not problem, problem
+
+
+@pytest.mark.parametrize("name", ["available_next_days", "export_runs_csv", "listing_versions"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = _job(name)(spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    problem = diff(got, duckdb_rows(data_dir, SQL[name]))
+    assert not problem, problem
