@@ -269,21 +269,24 @@ def calendar_key_check(raw: DataFrame) -> DataFrame:
                 "versions"))
 
 
-def calendar_conflicts(raw: DataFrame) -> DataFrame:
+def calendar_conflicts(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Calendar keys with valid rows that :func:`clean_calendar` still leaves out.
 
     These are days whose latest scrape holds differing rows. A merge of a scrape's
     cleaned calendar into a stored one removes them, so that merging scrape by scrape
-    ends with the same table as cleaning all files at once.
+    ends with the same table as cleaning all files at once. ``cleaned`` is
+    ``clean_calendar(raw)`` when the caller has it already.
     """
     keys = ["city", "listing_id", "date"]
+    cleaned = clean_calendar(raw) if cleaned is None else cleaned
     valid_keys = (typed_calendar(raw).select(*keys).distinct()
                   .withColumn("listing_id", id_text("listing_id")))
-    return valid_keys.join(clean_calendar(raw).select(*keys), keys, "left_anti")
+    return valid_keys.join(cleaned.select(*keys), keys, "left_anti")
 
 
-def listing_conflicts(raw: DataFrame) -> DataFrame:
+def listing_conflicts(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Listing keys with valid rows that :func:`clean_listings` still leaves out."""
     keys = ["city", "listing_id"]
+    cleaned = clean_listings(raw) if cleaned is None else cleaned
     valid_keys = typed_listings(raw).select(*keys).distinct()
-    return valid_keys.join(clean_listings(raw).select(*keys), keys, "left_anti")
+    return valid_keys.join(cleaned.select(*keys), keys, "left_anti")
