@@ -87,7 +87,7 @@ def _rows(sequences: list[tuple[int | None, list[Piece]]], keep_ids: bool) -> di
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, open_windows: int = 32,
-                   keep_ids: bool = True, merge_partitions: int = 32) -> DataFrame:
+                   keep_ids: bool = True, merge_partitions: int = 8) -> DataFrame:
     """Pack every whole text, with an end-of-document id, into sequences of ``size`` ids.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before the piece),
