@@ -4,29 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import written
 
-NEIGHBOURS = 8
+NEIGHBOURS = 16
+CLOSEST = 2
 
 
-def bucket_pairs(members: DataFrame, turn: int = 0) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of nodes that share a bucket.
+def sketches(samples: np.ndarray) -> np.ndarray:
+    """Four bits of each of 64 samples per row, as four 64-bit numbers.
 
-    ``members`` holds ``bucket``, ``node`` and ``group``. In a bucket, nodes are put in an order
-    that changes with ``turn``, and each is paired with the ``NEIGHBOURS`` before it, unless both
-    are of one group already. Buckets of up to ``NEIGHBOURS`` + 1 nodes give all their pairs;
-    those of larger ones grow in proportion to their size.
+    Rows agree in each sample with the probability of their similarity, so the number of
+    samples whose bits differ tells unlike rows apart without looking at them.
+    """
+    place = np.arange(64, dtype=np.uint64)
+    bits = [(samples >> np.uint64(i) & np.uint64(1)) << place for i in range(4)]
+    return np.stack([b.sum(1, dtype=np.uint64) for b in bits], 1).view(np.int64)
+
+
+def bucket_pairs(members: DataFrame, most_differing: int, turn: int = 0) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of nodes that share a bucket and may be alike.
+
+    ``members`` holds ``bucket``, ``node``, ``sketch`` and ``group``. In a bucket, nodes are put
+    in an order that changes with ``turn``, and each meets the ``NEIGHBOURS`` before it that are
+    not in its group. At most ``most_differing`` samples of their sketches may differ. In the first
+    turn a node goes on with the ``CLOSEST`` of them, which is enough to join large groups.
     """
     order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-    before = F.collect_list(F.struct("node", "group")).over(order.rowsBetween(-NEIGHBOURS, -1))
+    before = F.collect_list(F.struct("node", "group", "sketch")).over(
+        order.rowsBetween(-NEIGHBOURS, -1))
+    differing = ("bit_count((sketch[0] ^ o.sketch[0]) | (sketch[1] ^ o.sketch[1])"
+                 " | (sketch[2] ^ o.sketch[2]) | (sketch[3] ^ o.sketch[3]))")
+    likely = F.expr(f"""filter(transform(filter(before, o -> o.group != group),
+        o -> struct({differing} as differing, o.node as node)),
+        o -> o.differing <= {most_differing})""")
+    if turn == 0:
+        likely = F.slice(F.sort_array(likely), 1, CLOSEST)
     pairs = (members.withColumn("before", before)
-             .select("node", "group", F.explode("before").alias("other"))
-             .filter(F.col("other.group") != F.col("group")))
-    return pairs.select(F.least("node", "other.node").alias("a"),
-                        F.greatest("node", "other.node").alias("b")).distinct()
+             .select("node", F.explode(likely["node"]).alias("other")))
+    return pairs.select(F.least("node", "other").alias("a"),
+                        F.greatest("node", "other").alias("b")).distinct()
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -52,24 +72,29 @@ def linked_groups(links: DataFrame) -> DataFrame:
             return groups
 
 
-def groups_from_buckets(rows: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def shared_buckets(rows: DataFrame) -> DataFrame:
+    """The rows of ``node``, ``sketch`` and ``bucket`` whose bucket holds other nodes too."""
+    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    return written(rows.join(sizes.select("bucket"), "bucket"), "buckets")
+
+
+def groups_from_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                        most_differing: int) -> DataFrame:
     """``node`` and ``group`` of all nodes that share a bucket with a node like them.
 
-    ``rows`` holds ``node`` and ``bucket``; ``verify`` returns those of the pairs ``a``, ``b``
-    whose nodes are really alike. Nodes of a large bucket that are in different groups are
-    compared again in another order, until that links no more of them.
+    ``verify`` returns those of the pairs ``a``, ``b`` whose nodes are really alike. After the
+    first turn, nodes of a bucket that are still in different groups are compared in changing
+    orders, until that finds no more links.
     """
-    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = written(rows.join(sizes, "bucket").select("bucket", "node", "size"), "buckets")
-    alone = members.withColumn("group", F.col("node"))
-    links = written(verify(bucket_pairs(alone)), "near")
-    large = members.filter(F.col("size") > NEIGHBOURS + 1)
+    links = written(verify(bucket_pairs(members.withColumn("group", F.col("node")),
+                                        most_differing)), "near")
     turn = 0
     while True:
         groups = linked_groups(links)
         turn += 1
-        named = large.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        more = written(verify(bucket_pairs(named, turn)), "near")
+        named = members.join(groups, "node", "left").withColumn(
+            "group", F.coalesce("group", "node"))
+        more = written(verify(bucket_pairs(named, most_differing, turn)), "near")
         if more.limit(1).count() == 0:
             return groups
         links = links.unionByName(more)

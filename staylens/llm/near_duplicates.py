@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import slices, written
-from staylens.llm.links import groups_from_buckets
+from staylens.llm.links import groups_from_buckets, shared_buckets, sketches
 from staylens.llm.shingles import mixed, shingle_hashes
 
 COUNTERS = 1 << 18
 BANDS, ROWS = 16, 4
+# Texts of similarity 0.8 differ in 12 of the 64 samples' bits on average, and in more than this
+# many about once in a million pairs.
+MOST_DIFFERING = 27
 # Random variates for the samples, drawn once and picked by a shingle's hash.
 _random = np.random.default_rng(5)
 VARIATES = 1 << 16
@@ -69,8 +72,8 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(common / (a[1].sum() + b[1].sum() - common))
 
 
-def sample_bands(texts: list[str | None], idf: np.ndarray) -> np.ndarray:
-    """One hash per text and band of consistent weighted samples."""
+def sample_bands(texts: list[str | None], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per text and band of consistent weighted samples, and a sketch of all samples."""
     hashes, counts = shingle_hashes(texts)
     owner = np.repeat(np.arange(len(counts)), counts)
     order = np.lexsort((hashes, owner))
@@ -80,7 +83,7 @@ def sample_bands(texts: list[str | None], idf: np.ndarray) -> np.ndarray:
     times = np.diff(np.r_[at, len(hashes)])
     hashes, first = hashes[at], np.searchsorted(owner[at], np.arange(len(counts)))
     log_weight = np.log(times * idf[(hashes >> np.uint64(46)).astype(np.int64)]).astype(np.float32)
-    bands = np.zeros((len(counts), BANDS), np.uint64)
+    samples = np.empty((len(counts), BANDS * ROWS), np.uint64)
     for k, seed in enumerate(SEEDS):
         own = hashes * seed
         pick = (own >> np.uint64(48)).astype(np.int64)
@@ -92,9 +95,10 @@ def sample_bands(texts: list[str | None], idf: np.ndarray) -> np.ndarray:
         ordered = (bits ^ ((bits >> 31) & 0x7FFFFFFF)).astype(np.int64) + 2**31
         sample = (own ^ (level.astype(np.int64).view(np.uint64) * SEEDS[0])) & np.uint64(0xFFFFFFFF)
         least = np.minimum.reduceat(ordered.view(np.uint64) << np.uint64(32) | sample, first)
-        band = k // ROWS
-        bands[:, band] = mixed((bands[:, band] + (least & np.uint64(0xFFFFFFFF))) * SEEDS[1])
-    return bands ^ (np.arange(BANDS, dtype=np.uint64) * SEEDS[2])
+        samples[:, k] = mixed((least & np.uint64(0xFFFFFFFF)) * SEEDS[1])
+    bands = (samples.reshape(-1, BANDS, ROWS) * SEEDS[2:2 + ROWS]).sum(2, dtype=np.uint64)
+    bands = mixed(bands ^ (np.arange(BANDS, dtype=np.uint64) * SEEDS[1]))
+    return bands.view(np.int64), sketches(samples)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -112,22 +116,29 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text="text", max_bytes=400_000):
-            bands = sample_bands(batch.column("text").to_pylist(), idf.value).view(np.int64)
-            offsets = pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32())
+            lists = [pa.ListArray.from_arrays(
+                pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))
+                for x in sample_bands(batch.column("text").to_pylist(), idf.value)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"),
-                 pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
-                ["doc_id", "text_key", "bands"])
+                [batch.column("doc_id"), batch.column("text_key"), *lists],
+                ["doc_id", "text_key", "bands", "sketch"])
 
     keyed = docs.withColumn("text_key", F.unhex(F.md5("text")))
     signed = written(keyed.select("doc_id", "text_key", "text").mapInArrow(
-        sign, "doc_id long, text_key binary, bands array<long>"), "signatures")
+        sign, "doc_id long, text_key binary, bands array<long>, sketch array<long>"), "signatures")
     nodes = signed.groupBy(F.col("text_key").alias("node")).agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    rows = nodes.select("node", F.explode("bands").alias("bucket"))
-    groups = groups_from_buckets(rows, lambda pairs: verified(pairs, keyed, idf, threshold))
-    classes = (signed.groupBy(F.col("text_key").alias("node")).agg(F.min("doc_id").alias("first"))
-               .join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+        F.min("doc_id").alias("first"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch"))
+    members = shared_buckets(nodes.select("node", "sketch", F.explode("bands").alias("bucket")))
+    # One row for each text that shares a bucket: only these texts are read again.
+    wanted = members.select("node").distinct().join(nodes.select("node", "first"), "node")
+    texts = written(keyed.join(wanted, (F.col("text_key") == F.col("node"))
+                               & F.col("doc_id").eqNullSafe(F.col("first")))
+                    .select("node", "text").dropDuplicates(["node"]), "texts")
+    groups = groups_from_buckets(members, lambda pairs: verified(pairs, texts, idf, threshold),
+                                 MOST_DIFFERING)
+    classes = nodes.select("node", "first").join(groups, "node", "left").withColumn(
+        "group", F.coalesce("group", "node"))
     least = classes.groupBy("group").agg(F.min("first").alias("class_id"),
                                          F.count(F.lit(1)).alias("class_texts"))
     named = written(classes.join(least, "group").select(
@@ -135,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return signed.select("doc_id", "text_key").join(named, "text_key")
 
 
-def verified(pairs: DataFrame, keyed: DataFrame, idf, threshold: float) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
     """The pairs of text keys whose texts are at least ``threshold`` alike."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text="text_a"):
@@ -151,9 +162,8 @@ def verified(pairs: DataFrame, keyed: DataFrame, idf, threshold: float) -> DataF
                     for a, b, x, y in zip(*columns)]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
-    both = (pairs.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b"))
+    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
