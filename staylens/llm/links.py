@@ -30,8 +30,9 @@ def bucket_pairs(members: DataFrame, most_differing: int, turn: int = 0) -> Data
 
     ``members`` holds ``bucket``, ``node``, ``sketch`` and ``group``. In a bucket, nodes are put
     in an order that changes with ``turn``, and each meets the ``NEIGHBOURS`` before it that are
-    not in its group. At most ``most_differing`` samples of their sketches may differ. In the first
-    turn a node goes on with the ``CLOSEST`` of them, which is enough to join large groups.
+    not in its group. At most ``most_differing`` samples of their sketches may differ. A node goes
+    on with the ``CLOSEST`` of them, which is enough to join large groups; others follow in later
+    turns if they are still in different groups.
     """
     order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node")
     before = F.collect_list(F.struct("node", "group", "sketch")).over(
@@ -41,8 +42,7 @@ def bucket_pairs(members: DataFrame, most_differing: int, turn: int = 0) -> Data
     likely = F.expr(f"""filter(transform(filter(before, o -> o.group != group),
         o -> struct({differing} as differing, o.node as node)),
         o -> o.differing <= {most_differing})""")
-    if turn == 0:
-        likely = F.slice(F.sort_array(likely), 1, CLOSEST)
+    likely = F.slice(F.sort_array(likely), 1, CLOSEST)
     pairs = (members.withColumn("before", before)
              .select("node", F.explode(likely["node"]).alias("other")))
     return pairs.select(F.least("node", "other").alias("a"),
