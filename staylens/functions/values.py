@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(12,2)"
 
 # A date written exactly as yyyy-MM-dd; whether it is a real day is left to the cast.
-_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Season of each month number: December, January and February are winter.
 SEASONS = ["Winter", "Winter", "Spring", "Spring", "Spring", "Summer", "Summer", "Summer",

@@ -7,6 +7,9 @@ row per key.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,16 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den)
 
 
+def on_next_days(raw_calendar: DataFrame, as_of: str, n: int, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Raw calendar rows of the ``n`` local days after ``as_of``, by their date as text.
+
+    Comparing the text itself lets the scan skip row groups and rows before anything is parsed.
+    """
+    local = datetime.fromisoformat(as_of).replace(tzinfo=UTC).astimezone(ZoneInfo(tz)).date()
+    first, last = (str(local + timedelta(days=days)) for days in (1, n))
+    return raw_calendar.filter(F.col("date").between(first, last))
+
+
 def available_next_days(calendar: DataFrame, listings: DataFrame, as_of: str,
                         n: int = 2, tz: str = DEFAULT_TZ) -> DataFrame:
     """Listings free on every one of the ``n`` local days after ``as_of``, best rated first.
@@ -194,7 +207,7 @@ def repeat_guests(detailed: DataFrame) -> DataFrame:
 
 # An automated note left when a host cancels; N is the number of days ahead.
 CANCELLATION_NOTICE = (r"^\[system notice\] Stay cancelled by the host [0-9]+ days ahead "
-                       r"of check-in\.$")
+                       r"of check-in\.\z")
 
 
 def cancellation_notices(detailed: DataFrame) -> DataFrame:

@@ -143,7 +143,8 @@ def seasonal_free_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def available_next_days(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                         n: int = 2, tz: str = reports.DEFAULT_TZ) -> DataFrame:
     """Listings free on both of the next two local days, best rated first."""
-    return reports.available_next_days(calendar(spark, data_dir), listings(spark, data_dir),
+    days = reports.on_next_days(read_raw(spark, data_dir, "calendar"), as_of, n, tz)
+    return reports.available_next_days(cleaning.clean_calendar(days), listings(spark, data_dir),
                                        as_of, n=n, tz=tz)
 
 

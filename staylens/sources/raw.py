@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
+from staylens.sources.store import Folders
+
 LISTING_ROWS = StructType([
     StructField("source_path", StringType()),
     StructField("id", LongType()),
@@ -58,6 +60,10 @@ TABLES = {"listings": "listing_rows", "calendar": "calendar_rows", "reviews": "r
 SCHEMAS = {"listings": LISTING_ROWS, "calendar": CALENDAR_ROWS, "reviews": REVIEW_ROWS}
 
 
+# Columns that a raw file can have; the site's own files have 7, 79 and 6.
+MOST_COLUMNS = {"listings": 160, "calendar": 24, "reviews": 24}
+
+
 def read_raw(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Read one raw table (``listings``, ``calendar`` or ``reviews``) stored as Parquet under ``data_dir``."""
     path = f"{data_dir.rstrip('/')}/{TABLES[kind]}.parquet"
@@ -82,8 +88,10 @@ def read_city_files(spark: SparkSession, root: str, kind: str,
     """
     schema = SCHEMAS[kind]
     names = [f.name for f in schema.fields if f.name != "source_path"]
-    root = root.rstrip("/")
-    reader = (spark.read.format("csv")
+    root = Folders(spark).absolute(root).rstrip("/")
+    # Given outright, so that the width of one file never cuts the columns of another.
+    columns = ", ".join(f"_c{i} string" for i in range(MOST_COLUMNS[kind]))
+    reader = (spark.read.format("csv").schema(columns)
               .option("header", False)
               .option("recursiveFileLookup", True)
               .option("pathGlobFilter", f"*{kind}*.csv*")
@@ -99,7 +107,7 @@ def read_city_files(spark: SparkSession, root: str, kind: str,
     is_header = F.size(F.array_intersect("values", known)) >= 3
     headers = (rows.filter(is_header).groupBy("file")
                .agg(F.first("values").alias("header")))
-    body = rows.join(F.broadcast(headers), "file").filter(~is_header)
+    body = rows.join(headers, "file").filter(~is_header)
     base = F.regexp_extract(F.lit(root), r"^(?:file:)?/*(.*)$", 1)
     relative = F.regexp_extract(F.col("file"), r"^(?:file:)?/*(.*)$", 1)
     cols = [F.expr("substring(relative, length(base) + 2)").alias("source_path")]

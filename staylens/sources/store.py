@@ -125,6 +125,11 @@ class Folders:
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
+    def absolute(self, p: str) -> str:
+        """The path as the storage itself names it: absolute, with its scheme."""
+        path = self._jvm.org.apache.hadoop.fs.Path(p)
+        return path.getFileSystem(self._conf).makeQualified(path).toString()
+
     def exists(self, p: str) -> bool:
         path = self._jvm.org.apache.hadoop.fs.Path(p)
         return bool(path.getFileSystem(self._conf).exists(path))

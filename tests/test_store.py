@@ -8,9 +8,13 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from staylens.functions.paths import scrape_of
 from staylens.operators import cleaning
+from staylens.plans import ingest
 from staylens.sources import export, store
-from staylens.sources.raw import read_city_files
+from staylens.sources.raw import read_city_files, read_raw
 
 
 @pytest.fixture()
@@ -157,3 +161,38 @@ def test_null_tokens(spark, folder):
         f.write("5,1,N/A,9,Bo,ok\n")
     raw = read_city_files(spark, f"{folder}/raw", "reviews", null_tokens=("N/A",))
     assert [r["date"] for r in raw.collect()] == [None]
+
+
+def test_wide_csv_file_beside_a_larger_narrow_one(spark, folder, monkeypatch):
+    # Made-up calendar files; the root is given relative to the working folder.
+    for city, text in {
+            "a": "listing_id,date,available\n" + "1,2026-03-01,t\n" * 500,
+            "b": "listing_id,date,available,price,adjusted_price,minimum_nights,maximum_nights\n"
+                 "2,2026-03-02,f,$20.00,$21.00,3,40\n"}.items():
+        os.makedirs(f"{folder}/raw/{city}/2026-03-01")
+        with open(f"{folder}/raw/{city}/2026-03-01/calendar.csv", "w") as f:
+            f.write(text)
+    root = os.path.relpath(f"{folder}/raw")
+    row = read_city_files(spark, root, "calendar").filter("listing_id = 2").first()
+    assert row["source_path"] == "b/2026-03-01/calendar.csv"
+    assert (row["adjusted_price"], row["minimum_nights"], row["maximum_nights"]) == ("$21.00", 3, 40)
+
+
+def test_a_second_ingest_stores_newer_scrapes(spark, folder, data_root):
+    # The odd tables, loaded scrape by scrape and all at once.
+    def raw(condition):
+        return {kind: read_raw(spark, f"{data_root}/odd", kind).filter(condition)
+                for kind in ingest.KINDS}
+
+    whole = raw("true")
+    dates = scrape_of()
+    newest = whole["calendar"].agg(F.max(dates)).first()[0]
+    early = {kind: rows.filter(dates < F.lit(newest)) for kind, rows in whole.items()}
+    ingest.ingest_tables(spark, early, f"{folder}/twice")
+    ingest.ingest_tables(spark, whole, f"{folder}/twice")
+    ingest.ingest_tables(spark, whole, f"{folder}/once")
+    for kind in ingest.KINDS:
+        twice, once = (store.read_table(spark, f"{folder}/{name}/{kind}")
+                       for name in ("twice", "once"))
+        assert twice.count() == once.count() > 0
+        assert twice.exceptAll(once.select(twice.columns)).count() == 0
