@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import slices, written
-from staylens.llm.links import groups_from_buckets, shared_buckets, sketches
+from staylens.llm.links import Alike, linked_groups, links_in_buckets, shared_buckets
 from staylens.llm.shingles import shingle_hashes
 
 HASHES = 128
-# Of 64 entries' bits, texts of similarity 0.8 differ in more than this once in a million pairs.
-MOST_DIFFERING = 27
 _random = np.random.default_rng(10)
 FACTORS = _random.integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _random.integers(0, 2**63, HASHES, np.uint64)
@@ -115,28 +113,17 @@ def matching_groups(signed: DataFrame, threshold: float = 0.8, rows: int = 5) ->
     """
     width = 4 * rows
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, rows=4096):
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, HASHES)
-                    for c in ("a", "b"))
-            yield batch.filter(pa.array(likeness(a, b) >= threshold))
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, rows=4096):
-            prints = np.frombuffer(b"".join(batch.column("node").to_pylist()), "<u4")
-            lists = sketches(prints.reshape(-1, HASHES)[:, :64].astype(np.uint64)).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(lists, pa.list_(pa.int64()))],
-                ["node", "first", "sketch"])
+    def compare(found: list[bytes]) -> Alike:
+        prints = np.frombuffer(b"".join(found), "<u4").reshape(-1, HASHES)
+        return lambda i, start: likeness(prints[i], prints[start:]) >= threshold
 
     nodes = written(signed.groupBy(F.col("fingerprint").alias("node"))
-                    .agg(F.min("doc_id").alias("first")).mapInArrow(
-                        sketch, "node binary, first long, sketch array<long>"), "fingerprints")
+                    .agg(F.min("doc_id").alias("first")), "fingerprints")
     bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // rows - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("node"), i * width + 1, F.lit(width))))
-    members = shared_buckets(nodes.select("node", "sketch", F.explode(bands).alias("bucket")))
-    groups = groups_from_buckets(
-        members, lambda pairs: pairs.mapInArrow(compare, "a binary, b binary"), MOST_DIFFERING)
+    members = shared_buckets(nodes.withColumn("bands", bands))
+    groups = linked_groups(links_in_buckets(
+        members, nodes.select("node", F.col("node").alias("content")), compare))
     named = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = named.groupBy("group").agg(F.min("first").alias("match_id"))
     return named.join(least, "group").select(F.col("node").alias("fingerprint"), "match_id")

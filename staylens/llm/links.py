@@ -1,62 +1,134 @@
-"""Candidate pairs from shared buckets, and groups of linked rows."""
+"""Links between alike rows that share a bucket, and groups of linked rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import written
 
-NEIGHBOURS = 16
-CLOSEST = 2
+BLOCK = 256
+FOREST = 200_000
+# For the contents of a block: which nodes from position ``start`` on are like node ``i``.
+Alike = Callable[[int, int], np.ndarray]
 
 
-def sketches(samples: np.ndarray) -> np.ndarray:
-    """Four bits of each of 64 samples per row, as four 64-bit numbers.
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``bucket``, ``size`` and ``node`` where a bucket holds several nodes.
 
-    Rows agree in each sample with the probability of their similarity, so the number of
-    samples whose bits differ tells unlike rows apart without looking at them.
+    ``nodes`` holds ``node`` and its buckets as an array, ``bands``. Of buckets that hold the same
+    nodes one stays.
     """
-    place = np.arange(64, dtype=np.uint64)
-    bits = [(samples >> np.uint64(i) & np.uint64(1)) << place for i in range(4)]
-    return np.stack([b.sum(1, dtype=np.uint64) for b in bits], 1).view(np.int64)
+    rows = nodes.select("node", F.explode("bands").alias("bucket"))
+    kept = (rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("least"),
+                                       F.bit_xor(F.xxhash64("node")).alias("members"))
+            .filter("size > 1")
+            .groupBy("size", "least", "members").agg(F.min("bucket").alias("bucket")))
+    return written(rows.join(kept.select("bucket", "size"), "bucket"), "buckets")
+
+
+def links_in_buckets(members: DataFrame, contents: DataFrame,
+                     compare: Callable[[list], Alike]) -> DataFrame:
+    """Links ``a``, ``b`` that join all nodes which share a bucket and are alike.
+
+    ``contents`` holds ``node`` and ``content``. A bucket is cut into blocks of about ``BLOCK``
+    nodes, and every two blocks meet in one task, so all its nodes are compared and no task holds
+    more than two blocks. Nodes already joined there need no further link: there are fewer links
+    than nodes.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK)
+    tiles = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    tiles = tiles.select("node", "bucket", "block", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, first in whole_tiles(batches):
+            found = spanning_links(len(nodes), first, compare([content for _, content in nodes]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([nodes[pair[k]][0] for pair in found], pa.binary()) for k in (0, 1)],
+                ["a", "b"])
 
+    tile = ["bucket", "low", "high"]
+    return (tiles.join(contents, "node").repartition(*tile).sortWithinPartitions(*tile, "block")
+            .mapInArrow(link, "a binary, b binary"))
 
-def bucket_pairs(members: DataFrame, most_differing: int, turn: int = 0) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of nodes that share a bucket and may be alike.
 
-    ``members`` holds ``bucket``, ``node``, ``sketch`` and ``group``. In a bucket, nodes are put
-    in an order that changes with ``turn``, and each meets the ``NEIGHBOURS`` before it that are
-    not in its group. At most ``most_differing`` samples of their sketches may differ. A node goes
-    on with the ``CLOSEST`` of them, which is enough to join large groups; others follow in later
-    turns if they are still in different groups.
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], int]]:
+    """Nodes and contents of each tile, and the position from which its first block's nodes compare.
+
+    That is 0 where a block meets itself, else the number of nodes in the first block.
+    """
+    tile, nodes, first = None, [], 0
+    for batch in batches:
+        columns = ("bucket", "low", "high", "block", "node", "content")
+        for bucket, low, high, block, node, content in zip(
+                *(batch.column(c).to_pylist() for c in columns)):
+            if (bucket, low, high) != tile:
+                if len(nodes) > 1:
+                    yield nodes, first
+                tile, nodes, first = (bucket, low, high), [], 0
+            nodes.append((node, content))
+            first += low != high and block == low
+    if len(nodes) > 1:
+        yield nodes, first
+
+
+def spanning_links(n: int, first: int, alike: Alike) -> list[tuple[int, int]]:
+    """Links that join ``n`` nodes as all alike pairs would; with ``first``, pairs across it only."""
+    group, links = np.arange(n), []
+    for i in range(first or n - 1):
+        start = first or i + 1
+        if start == n or (group[start:] == group[i]).all():
+            continue
+        near = start + np.flatnonzero(alike(i, start))
+        for j in near:
+            if group[j] != group[i]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the same nodes as the given ones, each to the smallest node it reaches.
+
+    Covers what one task holds, and starts afresh after ``FOREST`` nodes to bound its memory.
     """
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-    before = F.collect_list(F.struct("node", "group", "sketch")).over(
-        order.rowsBetween(-NEIGHBOURS, -1))
-    differing = ("bit_count((sketch[0] ^ o.sketch[0]) | (sketch[1] ^ o.sketch[1])"
-                 " | (sketch[2] ^ o.sketch[2]) | (sketch[3] ^ o.sketch[3]))")
-    likely = F.expr(f"""filter(transform(filter(before, o -> o.group != group),
-        o -> struct({differing} as differing, o.node as node)),
-        o -> o.differing <= {most_differing})""")
-    likely = F.slice(F.sort_array(likely), 1, CLOSEST)
-    pairs = (members.withColumn("before", before)
-             .select("node", F.explode(likely["node"]).alias("other")))
-    return pairs.select(F.least("node", "other").alias("a"),
-                        F.greatest("node", "other").alias("b")).distinct()
+    above: dict[bytes, bytes] = {}
+
+    def top(node: bytes) -> bytes:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    def stars() -> pa.RecordBatch:
+        found = [(node, top(node)) for node in list(above)]
+        found = [(node, root) for node, root in found if node != root]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([pair[i] for pair in found], pa.binary()) for i in (0, 1)], ["a", "b"])
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            low, high = sorted((top(a), top(b)))
+            above[high] = low
+            if len(above) >= FOREST:
+                yield stars()
+                above.clear()
+    yield stars()
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``group`` of every linked node: the smallest node it reaches over links.
 
-    Each round a node takes the smallest group next to it, then that group's own group, so long
-    chains shorten quickly. Rounds end when nothing changes.
+    Links are first shortened within each task. Then, in each round, a node takes the smallest
+    group next to it and that group's own group. Rounds end when nothing changes.
     """
-    both = written(links.select("a", "b").unionByName(
-        links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    short = written(links.select("a", "b").mapInArrow(forests, "a binary, b binary"), "links")
+    both = short.unionByName(short.select(F.col("b").alias("a"), F.col("a").alias("b")))
     groups = written(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
                      .select("node", F.least("node", "next").alias("group")), "groups")
     while True:
@@ -68,33 +140,5 @@ def linked_groups(links: DataFrame) -> DataFrame:
         moved = written(closer.join(jump, "new", "left").select(
             "node", F.coalesce("top", "new").alias("group"), "old"), "groups")
         groups = moved.select("node", "group")
-        if moved.filter(F.col("group") != F.col("old")).limit(1).count() == 0:
-            return groups
-
-
-def shared_buckets(rows: DataFrame) -> DataFrame:
-    """The rows of ``node``, ``sketch`` and ``bucket`` whose bucket holds other nodes too."""
-    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return written(rows.join(sizes.select("bucket"), "bucket"), "buckets")
-
-
-def groups_from_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                        most_differing: int) -> DataFrame:
-    """``node`` and ``group`` of all nodes that share a bucket with a node like them.
-
-    ``verify`` returns those of the pairs ``a``, ``b`` whose nodes are really alike. After the
-    first turn, nodes of a bucket that are still in different groups are compared in changing
-    orders, until that finds no more links.
-    """
-    links = written(verify(bucket_pairs(members.withColumn("group", F.col("node")),
-                                        most_differing)), "near")
-    turn = 0
-    while True:
-        groups = linked_groups(links)
-        turn += 1
-        named = members.join(groups, "node", "left").withColumn(
-            "group", F.coalesce("group", "node"))
-        more = written(verify(bucket_pairs(named, most_differing, turn)), "near")
-        if more.limit(1).count() == 0:
+        if moved.filter(F.col("group") != F.col("old")).isEmpty():
             return groups
-        links = links.unionByName(more)

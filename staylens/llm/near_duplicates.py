@@ -16,14 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import slices, written
-from staylens.llm.links import groups_from_buckets, shared_buckets, sketches
+from staylens.llm.links import Alike, linked_groups, links_in_buckets, shared_buckets
 from staylens.llm.shingles import mixed, shingle_hashes
 
 COUNTERS = 1 << 18
 BANDS, ROWS = 16, 4
-# Texts of similarity 0.8 differ in 12 of the 64 samples' bits on average, and in more than this
-# many about once in a million pairs.
-MOST_DIFFERING = 27
 # Random variates for the samples, drawn once and picked by a shingle's hash.
 _random = np.random.default_rng(5)
 VARIATES = 1 << 16
@@ -63,17 +60,31 @@ def weighted_shingles(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np
     return hashes, times * idf[(hashes >> np.uint64(46)).astype(np.int64)]
 
 
-def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Sum of the smaller weights over the sum of the larger ones."""
-    at = np.searchsorted(a[0], b[0])
-    at[at == len(a[0])] = 0
-    shared = a[0][at] == b[0]
-    common = np.minimum(a[1][at[shared]], b[1][shared]).sum()
-    return float(common / (a[1].sum() + b[1].sum() - common))
+def compare_texts(texts: list[str], idf: np.ndarray, threshold: float) -> Alike:
+    """Tells which texts have a weighted Jaccard similarity of ``threshold`` or more.
 
-
-def sample_bands(texts: list[str | None], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per text and band of consistent weighted samples, and a sketch of all samples."""
+    The similarity is the sum of the smaller weights over the sum of the larger ones.
+    """
+    sets = [weighted_shingles(text, idf) for text in texts]
+    starts = np.cumsum([0] + [len(hashes) for hashes, _ in sets])
+    shingle = np.unique(np.concatenate([hashes for hashes, _ in sets]), return_inverse=True)[1]
+    weight = np.concatenate([weights for _, weights in sets]).astype(np.float64)
+    total = np.add.reduceat(weight, starts[:-1])
+    own_weight = np.zeros(len(weight))
+
+    def alike(i: int, start: int) -> np.ndarray:
+        own, at = slice(starts[i], starts[i + 1]), starts[start]
+        own_weight[shingle[own]] = weight[own]
+        common = np.add.reduceat(np.minimum(own_weight[shingle[at:]], weight[at:]),
+                                 starts[start:-1] - at)
+        own_weight[shingle[own]] = 0
+        return common >= threshold * (total[i] + total[start:] - common)
+
+    return alike
+
+
+def sample_bands(texts: list[str | None], idf: np.ndarray) -> np.ndarray:
+    """One hash per text and band of consistent weighted samples."""
     hashes, counts = shingle_hashes(texts)
     owner = np.repeat(np.arange(len(counts)), counts)
     order = np.lexsort((hashes, owner))
@@ -98,7 +109,7 @@ def sample_bands(texts: list[str | None], idf: np.ndarray) -> tuple[np.ndarray,
         samples[:, k] = mixed((least & np.uint64(0xFFFFFFFF)) * SEEDS[1])
     bands = (samples.reshape(-1, BANDS, ROWS) * SEEDS[2:2 + ROWS]).sum(2, dtype=np.uint64)
     bands = mixed(bands ^ (np.arange(BANDS, dtype=np.uint64) * SEEDS[1]))
-    return bands.view(np.int64), sketches(samples)
+    return bands.view(np.int64)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -116,55 +127,33 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text="text", max_bytes=400_000):
-            lists = [pa.ListArray.from_arrays(
-                pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))
-                for x in sample_bands(batch.column("text").to_pylist(), idf.value)]
+            bands = sample_bands(batch.column("text").to_pylist(), idf.value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), *lists],
-                ["doc_id", "text_key", "bands", "sketch"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))],
+                ["doc_id", "text_key", "bands"])
 
     keyed = docs.withColumn("text_key", F.unhex(F.md5("text")))
     signed = written(keyed.select("doc_id", "text_key", "text").mapInArrow(
-        sign, "doc_id long, text_key binary, bands array<long>, sketch array<long>"), "signatures")
-    nodes = signed.groupBy(F.col("text_key").alias("node")).agg(
-        F.min("doc_id").alias("first"), F.first("bands").alias("bands"),
-        F.first("sketch").alias("sketch"))
-    members = shared_buckets(nodes.select("node", "sketch", F.explode("bands").alias("bucket")))
+        sign, "doc_id long, text_key binary, bands array<long>"), "signatures")
+    nodes = written(signed.groupBy(F.col("text_key").alias("node")).agg(
+        F.min("doc_id").alias("first"), F.first("bands").alias("bands")),
+        "distinct-texts")
+    members = shared_buckets(nodes)
     # One row for each text that shares a bucket: only these texts are read again.
     wanted = members.select("node").distinct().join(nodes.select("node", "first"), "node")
-    texts = written(keyed.join(wanted, (F.col("text_key") == F.col("node"))
-                               & F.col("doc_id").eqNullSafe(F.col("first")))
-                    .select("node", "text").dropDuplicates(["node"]), "texts")
-    groups = groups_from_buckets(members, lambda pairs: verified(pairs, texts, idf, threshold),
-                                 MOST_DIFFERING)
-    classes = nodes.select("node", "first").join(groups, "node", "left").withColumn(
-        "group", F.coalesce("group", "node"))
-    least = classes.groupBy("group").agg(F.min("first").alias("class_id"),
-                                         F.count(F.lit(1)).alias("class_texts"))
-    named = written(classes.join(least, "group").select(
-        F.col("node").alias("text_key"), "class_id", "class_texts"), "classes")
-    return signed.select("doc_id", "text_key").join(named, "text_key")
-
-
-def verified(pairs: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
-    """The pairs of text keys whose texts are at least ``threshold`` alike."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text="text_a"):
-            known: dict[bytes, tuple] = {}
-
-            def shingles(key: bytes, text: str) -> tuple:
-                if key not in known:
-                    known[key] = weighted_shingles(text, idf.value)
-                return known[key]
-
-            columns = [batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b")]
-            kept = [weighted_jaccard(shingles(a, x), shingles(b, y)) >= threshold
-                    for a, b, x, y in zip(*columns)]
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
+    texts = (keyed.join(wanted, (F.col("text_key") == F.col("node"))
+                        & F.col("doc_id").eqNullSafe(F.col("first")))
+             .select("node", F.col("text").alias("content")).dropDuplicates(["node"]))
+    groups = linked_groups(links_in_buckets(
+        members, texts, lambda found: compare_texts(found, idf.value, threshold)))
+    firsts = nodes.select("node", "first")
+    least = firsts.join(groups, "node").groupBy("group").agg(
+        F.min("first").alias("class_id"), F.count(F.lit(1)).alias("class_texts"))
+    named = firsts.join(groups.join(least, "group"), "node", "left").select(
+        F.col("node").alias("text_key"), F.coalesce("class_id", "first").alias("class_id"),
+        F.coalesce("class_texts", F.lit(1)).cast("bigint").alias("class_texts"))
+    return signed.select("doc_id", "text_key").join(written(named, "classes"), "text_key")
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
