@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.frames import written
+from staylens.llm.frames import slices, written
 
 BLOCK = 256
 FOREST = 200_000
@@ -64,7 +64,7 @@ def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple]
     That is 0 where a block meets itself, else the number of nodes in the first block.
     """
     tile, nodes, first = None, [], 0
-    for batch in batches:
+    for batch in slices(batches, text="content"):
         columns = ("bucket", "low", "high", "block", "node", "content")
         for bucket, low, high, block, node, content in zip(
                 *(batch.column(c).to_pylist() for c in columns)):

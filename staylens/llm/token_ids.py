@@ -45,7 +45,7 @@ class SpacedTextEncoder:
     words go straight to the tokenizer's model, all others through the whole tokenizer.
     """
 
-    def __init__(self, path: str, capacity: int = 500_000):
+    def __init__(self, path: str, capacity: int = 150_000):
         self._tokenizer = load_tokenizer(path)
         self._model = self._tokenizer.model
         self._letters = printable_bytes()
