@@ -35,8 +35,8 @@ def links_in_buckets(members: DataFrame, contents: DataFrame,
                      compare: Callable[[list], Alike]) -> DataFrame:
     """Links ``a``, ``b`` that join all nodes which share a bucket and are alike.
 
-    ``contents`` holds ``node`` and ``content``. A bucket is cut into blocks of about ``BLOCK``
-    nodes, and every two blocks meet in one task, so all its nodes are compared and no task holds
+    ``contents`` holds ``node`` and ``content``, text or binary. A bucket is cut into blocks of
+    about ``BLOCK`` nodes, and every two blocks meet in one task, so all its nodes are compared and no task holds
     more than two blocks. Nodes already joined there need no further link: there are fewer links
     than nodes.
     """
