@@ -323,11 +323,14 @@ def room_type_mix(listings: DataFrame) -> DataFrame:
 
 # The amenities text is a JSON array of strings.
 _AMENITY_LIST = "array<string>"
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRINGS_ONLY = rf"\A\s*\[\s*(?:{_JSON_STRING}\s*(?:,\s*{_JSON_STRING}\s*)*+)?\]\s*\z"
 
 
 def amenity_list(c: str = "amenities") -> Column:
     """Decoded amenity names, or null when the text is not a JSON array of strings."""
-    return F.from_json(F.col(c), _AMENITY_LIST, {"mode": "PERMISSIVE"})
+    return F.when(F.col(c).rlike(_STRINGS_ONLY),
+                  F.from_json(F.col(c), _AMENITY_LIST, {"mode": "PERMISSIVE"}))
 
 
 def amenity_counts(listings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from staylens.functions.paths import city_of, kind_of, scrape_of
 from staylens.functions.values import (local_date, months_touched, parse_iso_date, parse_money,
                                        season_of_month)
+from staylens.operators import reports
 
 D = dt.date.fromisoformat
 
@@ -57,3 +58,11 @@ def test_seasons(spark):
     got = [_one(spark, season_of_month(F.lit(m))) for m in range(1, 13)]
     assert got == ["Winter", "Winter", "Spring", "Spring", "Spring", "Summer", "Summer", "Summer",
                    "Fall", "Fall", "Fall", "Winter"]
+
+
+def test_amenities_are_arrays_of_strings_only(spark):
+    texts = {'["Wifi", "TV 40\\""]': ["Wifi", 'TV 40"'], "[]": [], '["a", 5]': None,
+             "['a']": None, '["a"] junk': None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "amenities string").select(
+        "amenities", reports.amenity_list().alias("names")).collect()
+    assert {r["amenities"]: r["names"] for r in rows} == texts
