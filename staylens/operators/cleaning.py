@@ -211,7 +211,12 @@ def clean_reviews_detailed(raw: DataFrame) -> DataFrame:
                  id_text("reviewer_id").alias("reviewer_id"),
                  "reviewer_name", "comments", "city"))
     payload = [c for c in REVIEW_DETAILED_COLUMNS if c != "review_key"]
-    return single_version(typed, ["review_key"], payload).select(*REVIEW_DETAILED_COLUMNS)
+    # Rows are compared by a digest, so comments are shuffled once, or not at all if unused.
+    return (typed.withColumn("digest", F.sha2(F.to_json(F.struct(*payload)), 256))
+            .groupBy("review_key")
+            .agg(F.min("digest").alias("least"), F.max("digest").alias("greatest"),
+                 *[F.any_value(c).alias(c) for c in payload])
+            .filter(F.col("least") == F.col("greatest")).select(*REVIEW_DETAILED_COLUMNS))
 
 
 _REASONS = {"listings": listing_reject_reason, "calendar": calendar_reject_reason,
