@@ -8,6 +8,8 @@ instant and day named below, and production runs pass their own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from staylens.plans import ingest
 from staylens.session import checkpoint_dir, new_work_folder
 from staylens.sources import export, schemas
 from staylens.sources.raw import read_raw
+from staylens.sources.store import REPLACE_ALL, read_table, write_cities
 
 # Reporting instant (UTC) and first day used by the date-dependent reports when the
 # caller gives none.
@@ -51,11 +54,14 @@ def days(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.calendar_days(read_raw(spark, data_dir, "calendar"))
 
 
-def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows refused by the three cleaners, one reason each."""
-    return cleaning.reject_rows(read_raw(spark, data_dir, "listings"),
-                                read_raw(spark, data_dir, "calendar"),
-                                read_raw(spark, data_dir, "reviews"))
+def reject_rows(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Raw rows refused by the three cleaners, one reason each, stored as ``<store>/rejects``."""
+    path = f"{store or new_work_folder(spark, 'rejects')}/rejects"
+    rejects = cleaning.reject_rows(read_raw(spark, data_dir, "listings"),
+                                   read_raw(spark, data_dir, "calendar"),
+                                   read_raw(spark, data_dir, "reviews"))
+    write_cities(rejects, path, REPLACE_ALL)
+    return read_table(spark, path).select(*rejects.columns)
 
 
 def calendar_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +71,24 @@ def calendar_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- runs of free days ----------------------------------------------------------
 
-def availability_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of consecutive free days with the months they touch."""
     return runs.availability_runs(days(spark, data_dir))
 
 
+def availability_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Free runs, stored by city and written as JSON documents.
+
+    The table is ``<store>/availability_runs``. The documents go to a new folder each time,
+    ``<store>/availability_runs_json/<id>``, with one folder for each city.
+    """
+    store = store or new_work_folder(spark, "runs")
+    write_cities(free_runs(spark, data_dir), f"{store}/availability_runs", REPLACE_ALL)
+    stored = read_table(spark, f"{store}/availability_runs").select(*schemas.RUNS.fieldNames())
+    export.write_json_by_city(stored, f"{store}/availability_runs_json/{uuid.uuid4().hex[:12]}")
+    return stored
+
+
 def min_stay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs long enough for the minimum stay of their last day."""
     return runs.min_stay_runs(days(spark, data_dir))
@@ -110,7 +129,7 @@ def stay_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs split at month ends, labelled with month and season."""
-    return runs.runs_by_month(availability_runs(spark, data_dir))
+    return runs.runs_by_month(free_runs(spark, data_dir))
 
 
 def runs_by_month_merged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,17 +139,17 @@ def runs_by_month_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def free_days_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per free day with its run's bounds."""
-    return runs.free_days_expanded(availability_runs(spark, data_dir))
+    return runs.free_days_expanded(free_runs(spark, data_dir))
 
 
 def longest_free_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing: run count, free days and the longest run."""
-    return runs.longest_free_run(availability_runs(spark, data_dir))
+    return runs.longest_free_run(free_runs(spark, data_dir))
 
 
 def run_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: runs and listings by run length."""
-    return runs.run_length_histogram(availability_runs(spark, data_dir))
+    return runs.run_length_histogram(free_runs(spark, data_dir))
 
 
 def seasonal_free_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +175,7 @@ def available_next_week(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 
 def seasonal_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entire homes' runs in winter and spring months, one array of entries per listing."""
-    return reports.seasonal_availability(availability_runs(spark, data_dir),
+    return reports.seasonal_availability(free_runs(spark, data_dir),
                                          listings(spark, data_dir))
 
 

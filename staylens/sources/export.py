@@ -20,9 +20,10 @@ def as_json_documents(df: DataFrame, key: str | None = None) -> DataFrame:
 def write_json_by_city(df: DataFrame, path: str) -> None:
     """JSON Lines, one document per row, one folder per city; null fields are written as null.
 
-    The target folder must not exist yet; an export never removes earlier files.
+    Folders are named ``in_city=<name>``, so that the documents keep their ``city`` field. The
+    target folder must not exist yet; an export never removes earlier files.
     """
-    (df.write.partitionBy("city")
+    (df.withColumn("in_city", F.col("city")).write.partitionBy("in_city")
      .option("ignoreNullFields", False)
      .option("dateFormat", "yyyy-MM-dd")
      .json(path))
@@ -30,7 +31,8 @@ def write_json_by_city(df: DataFrame, path: str) -> None:
 
 def read_json_by_city(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read documents written by :func:`write_json_by_city` with a declared schema."""
-    return spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd").json(path)
+    return (spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd").json(path)
+            .select(*schema.fieldNames()))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

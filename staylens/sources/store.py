@@ -1,19 +1,25 @@
-"""Stored tables: city-partitioned Parquet with key checks and city-at-a-time replacement.
+"""Stored tables: Parquet by city, with key checks and whole loads published at once.
 
-The store is a folder per table, ``<root>/<table>/city=<name>/``. Loads check
-their keys before anything is written, replace only the cities they carry (other
-cities' folders are never touched), and report a city whose batch is empty
-instead of wiping it.
+Every load writes its cities to a new folder, ``<table>/load=<id>/city=<name>/``. It then
+publishes a manifest: a small file that lists the folders in use. Readers follow the newest
+manifest, so they see a load whole or not at all, and a load stopped midway changes nothing.
+A table has one writer at a time; of two that publish at once, the later one fails.
+
+Loads check their keys before anything is written, leave other cities as they are, and report
+a city whose batch is empty instead of wiping it. Folders that no manifest in use names stay
+until an administrator removes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from staylens.session import checkpoint_dir
+from pyspark.sql.types import StructType
 
 REPLACE_CITY = "replace_city"
 REPLACE_ALL = "replace_all"
@@ -41,23 +47,48 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "batch")
 
 
 def write_cities(df: DataFrame, path: str, mode: str = REPLACE_CITY,
-                 fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``city``.
+                 cities: Sequence[str] = (), batch: tuple[str, int] | None = None) -> None:
+    """Write ``df`` by city and publish it.
 
-    ``replace_city`` overwrites only the city folders present in ``df`` (dynamic
-    partition overwrite), ``replace_all`` replaces the whole table, ``append`` adds
-    files and never rewrites stored rows.
+    ``replace_city`` replaces the cities present in ``df`` and those in ``cities``, which may
+    have no rows left; ``replace_all`` replaces the whole table; ``append`` adds rows to the
+    stored ones. ``batch`` names a stream and its batch number: a batch published before is not
+    written again.
     """
-    writer = df.write.partitionBy("city").format(fmt)
-    if mode == REPLACE_CITY:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    elif mode == REPLACE_ALL:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-    elif mode == APPEND:
-        writer = writer.mode("append")
-    else:
+    if mode not in (REPLACE_CITY, REPLACE_ALL, APPEND):
         raise ValueError(f"unknown load mode {mode!r}")
-    writer.save(path)
+    spark = df.sparkSession
+    number, current = _manifest(spark, path)
+    batches = current["batches"]
+    if batch:
+        if batches.get(batch[0], -1) >= batch[1]:
+            return
+        batches = batches | {batch[0]: batch[1]}
+    load = f"load=v{uuid.uuid4().hex}"
+    df.hint("rebalance", "city").write.partitionBy("city").parquet(f"{path}/{load}")
+    added = [f"{load}/{name}" for name in Folders(spark).names(f"{path}/{load}")
+             if name.startswith("city=")]
+    replaced = {_city(folder) for folder in added} | set(cities)
+    kept = [folder for folder in current["folders"]
+            if mode == APPEND or mode == REPLACE_CITY and _city(folder) not in replaced]
+    content = {"schema": df.schema.jsonValue(), "folders": kept + added, "batches": batches}
+    Folders(spark).publish(f"{path}/_manifests/{number + 1:012d}.json", json.dumps(content))
+
+
+def _city(folder: str) -> str:
+    return unquote(folder.rpartition("city=")[2])
+
+
+def _manifest(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """Number and content of the newest manifest of the table at ``path``; 0 if it has none."""
+    folders = Folders(spark)
+    numbers = [int(name[:12]) for name in folders.names(f"{path}/_manifests")
+               if name[:12].isdigit()]
+    if numbers:
+        return max(numbers), json.loads(folders.text(f"{path}/_manifests/{max(numbers):012d}.json"))
+    if any(name.startswith("city=") for name in folders.names(path)):
+        raise ValueError(f"{path} holds city folders without a manifest; load it into a new table")
+    return 0, {"schema": None, "folders": [], "batches": {}}
 
 
 def load_table(df: DataFrame, path: str, keys: Sequence[str] | None = None,
@@ -85,9 +116,8 @@ def upsert_cities(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
 
     A stored row whose key is in the batch is replaced by the batch's row, new keys
     are inserted, keys listed in ``removed`` are deleted, and every other stored row
-    stays as it is. Only the city folders the batch touches are read and rewritten;
-    the merged rows are checkpointed first, so the rewrite never reads the folders it
-    is replacing. The batch's keys are checked before anything is written.
+    stays as it is. Only the cities the batch touches are read and written anew, also where
+    no row of a city is left. The batch's keys are checked before anything is written.
     ``cities``, when the caller knows them, lists every city of the batch and of
     ``removed``; otherwise they are found from the data.
     """
@@ -100,28 +130,39 @@ def upsert_cities(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
     if not cities:
         return
     merged = batch
-    if Folders(spark).exists(path):
+    if is_stored(spark, path):
         stored = read_table(spark, path, batch.schema).filter(F.col("city").isin(cities))
         kept = stored.join(batch.select(*keys), list(keys), "left_anti")
         if removed is not None:
             kept = kept.join(removed.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(batch.select(*stored.columns))
-    checkpoint_dir(spark)
-    write_cities(merged.checkpoint(), path, REPLACE_CITY)
+    write_cities(merged, path, REPLACE_CITY, cities)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a load was published at ``path``."""
+    return _manifest(spark, path)[0] > 0
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a stored city-partitioned table (``city`` comes back from the folder names)."""
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of a stored table as last published, ``city`` as the last column."""
+    number, current = _manifest(spark, path)
+    if not number:
+        raise FileNotFoundError(f"no stored table at {path}")
+    schema = schema or StructType.fromJson(current["schema"])
+    if current["folders"]:
+        rows = (spark.read.schema(schema).option("basePath", path)
+                .parquet(*[f"{path}/{folder}" for folder in current["folders"]]))
+    else:
+        rows = spark.createDataFrame([], schema)
+    return rows.select(*[name for name in schema.fieldNames() if name != "city"], "city")
 
 
 class Folders:
-    """Existence checks on the cluster's shared storage, through Hadoop's ``FileSystem``."""
+    """Names and small files on the cluster's shared storage, through Hadoop's ``FileSystem``."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -133,3 +174,29 @@ class Folders:
     def exists(self, p: str) -> bool:
         path = self._jvm.org.apache.hadoop.fs.Path(p)
         return bool(path.getFileSystem(self._conf).exists(path))
+
+    def names(self, p: str) -> list[str]:
+        """Names of the files and folders in a folder; none if it doesn't exist."""
+        path = self._jvm.org.apache.hadoop.fs.Path(p)
+        storage = path.getFileSystem(self._conf)
+        return [f.getPath().getName() for f in storage.listStatus(path)] if storage.exists(path) else []
+
+    def text(self, p: str) -> str:
+        """The content of a small file."""
+        path = self._jvm.org.apache.hadoop.fs.Path(p)
+        file = path.getFileSystem(self._conf).open(path)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+        finally:
+            file.close()
+
+    def publish(self, p: str, text: str) -> None:
+        """Make a small ASCII file appear whole; fails if there is one of that name."""
+        fs = self._jvm.org.apache.hadoop.fs
+        target = fs.Path(self.absolute(p))
+        draft = fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+        file = draft.getFileSystem(self._conf).create(draft, False)
+        file.writeBytes(text)
+        file.close()
+        no_options = self._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+        fs.FileContext.getFileContext(target.toUri(), self._conf).rename(draft, target, no_options)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from staylens.operators.cleaning import reject_rows
 from staylens.plans import jobs
+from staylens.sources.raw import read_raw
 
 
 def _plan(df) -> str:
@@ -20,7 +22,7 @@ def plain(spark):
 
 
 def test_runs_take_two_shuffles_after_map_side_collapse(plain, data_root):
-    plan = _plan(jobs.availability_runs(plain, f"{data_root}/sf0.001"))
+    plan = _plan(jobs.free_runs(plain, f"{data_root}/sf0.001"))
     assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "partial_" in plan.split("Exchange hashpartitioning")[-1], plan
 
@@ -40,14 +42,25 @@ def test_market_price_has_no_nested_loop(plain, data_root):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
 
 
-@pytest.mark.parametrize("name", ["availability_runs", "run_market_price", "seasonal_availability",
+@pytest.mark.parametrize("name", ["free_runs", "run_market_price", "seasonal_availability",
                                   "available_next_days", "amenity_counts", "city_summary",
-                                  "reject_rows", "listing_price_changes"])
+                                  "listing_price_changes"])
 def test_no_python_evaluation(plain, data_root, name):
     plan = _plan(getattr(jobs, name)(plain, f"{data_root}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan, plan
 
 
+def test_rejects_need_no_shuffle_and_no_python(plain, data_root):
+    raw = [read_raw(plain, f"{data_root}/sf0.001", kind) for kind in ("listings", "calendar", "reviews")]
+    plan = _plan(reject_rows(*raw))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "Exchange" not in plan, plan
+
+
 def test_scan_reads_only_needed_columns(plain, data_root):
     plan = _plan(jobs.monthly_review_counts(plain, f"{data_root}/sf0.001"))
     assert "comments" not in plan and "reviewer_name" not in plan, plan
+
+
+def test_comments_are_not_shuffled_where_unused(plain, data_root):
+    plan = _plan(jobs.repeat_guests(plain, f"{data_root}/sf0.001"))
+    assert "any_value(comments" not in plan and "max(comments" not in plan

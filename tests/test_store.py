@@ -73,6 +73,7 @@ def test_json_round_trip_keeps_text_and_nulls(spark, folder):
            "Entire home/apt ", 2, None, '["Wifi", "Küche"]', 4.5, "São João", "x")
     df = spark.createDataFrame([row], schemas.LISTINGS)
     export.write_json_by_city(df, f"{folder}/j")
+    assert '"city":"x"' in spark.read.text(f"{folder}/j").first()["value"]
     back = export.read_json_by_city(spark, f"{folder}/j", schemas.LISTINGS)
     assert [tuple(r) for r in back.select(*schemas.LISTINGS.fieldNames()).collect()] == [row]
 
@@ -196,3 +197,84 @@ def test_a_second_ingest_stores_newer_scrapes(spark, folder, data_root):
                        for name in ("twice", "once"))
         assert twice.count() == once.count() > 0
         assert twice.exceptAll(once.select(twice.columns)).count() == 0
+
+
+def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, folder, monkeypatch):
+    path, keys = f"{folder}/t", ["city", "listing_id"]
+    store.load_table(_listings(spark, [("1", 10, "a"), ("9", 90, "b")]), path, keys)
+    batch = _listings(spark, [("1", 11, "a"), ("2", 20, "a")])
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store.Folders, "publish", stop)
+        with pytest.raises(InterruptedError):
+            store.upsert_cities(spark, batch, path, keys)
+    assert _rows(spark, path) == [("a", "1", 10), ("b", "9", 90)]
+    store.upsert_cities(spark, batch, path, keys)
+    assert _rows(spark, path) == [("a", "1", 11), ("a", "2", 20), ("b", "9", 90)]
+
+
+def test_a_merge_can_remove_the_last_rows(spark, folder):
+    path, keys = f"{folder}/t", ["city", "listing_id"]
+    store.load_table(_listings(spark, [("1", 10, "a b/c"), ("9", 90, "b")]), path, keys)
+    nothing = _listings(spark, [])
+    store.upsert_cities(spark, nothing, path, keys, removed=_listings(spark, [("1", 0, "a b/c")]))
+    assert _rows(spark, path) == [("b", "9", 90)]
+    store.upsert_cities(spark, nothing, path, keys, removed=_listings(spark, [("9", 0, "b")]))
+    assert _rows(spark, path) == []
+
+
+def test_only_one_of_two_writers_publishes(spark, folder):
+    files = store.Folders(spark)
+    files.publish(f"{folder}/one", "first")
+    with pytest.raises(Exception, match="exist"):
+        files.publish(f"{folder}/one", "second")
+    assert files.text(f"{folder}/one") == "first"
+
+
+def test_streamed_reviews_join_those_loaded_before(spark, folder):
+    from staylens.sources.raw import REVIEW_ROWS
+    from staylens.streaming.jobs import stream_review_ingest
+
+    def raw(city, number):
+        # Made-up reviews of one city.
+        return spark.createDataFrame([(f"{city}/2026-03-01/reviews.csv", 5, number, "2026-02-01", 9,
+                                       "Bo", "Fine")], REVIEW_ROWS)
+
+    path = f"{folder}/reviews"
+    store.load_table(cleaning.clean_reviews(raw("a", 1)), path)
+    raw("b", 2).write.parquet(f"{folder}/arrivals")
+    stream_review_ingest(spark, f"{folder}/arrivals", folder)
+    raw("a", 3).write.mode("append").parquet(f"{folder}/arrivals")
+    stream_review_ingest(spark, f"{folder}/arrivals", folder)
+    stored = store.read_table(spark, path)
+    assert sorted(r["city"] for r in stored.collect()) == ["a", "a", "b"]
+    # A replay of the last batch adds nothing.
+    store.write_cities(stored, path, store.APPEND, batch=("review_ingest", 1))
+    assert store.read_table(spark, path).count() == 3
+
+
+def test_runs_and_rejects_are_written(spark, folder, data_root):
+    from staylens.plans import jobs
+    from staylens.sources import schemas
+    found = jobs.availability_runs(spark, f"{data_root}/odd", folder)
+    documents = export.read_json_by_city(spark, f"{folder}/availability_runs_json/*", schemas.RUNS)
+    stored = store.read_table(spark, f"{folder}/availability_runs")
+    assert found.count() == stored.count() > 0
+    assert found.exceptAll(documents).count() == documents.exceptAll(found).count() == 0
+    rejects = jobs.reject_rows(spark, f"{data_root}/odd", folder)
+    assert store.read_table(spark, f"{folder}/rejects").count() == rejects.count() > 0
+
+
+def test_command_line_options():
+    from staylens.__main__ import job_options
+    from staylens.plans import jobs
+    options = job_options(jobs.available_next_days, ["n=3"])
+    today = dt.datetime.now(dt.timezone.utc)
+    asked = dt.datetime.fromisoformat(options["as_of"] + "+00:00")
+    assert options["n"] == 3 and abs(today - asked) < dt.timedelta(minutes=5)
+    assert job_options(jobs.calendar, []) == {}
+    with pytest.raises(ValueError, match="no parameter"):
+        job_options(jobs.calendar, ["as_of=2026-01-01"])
