@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.paths import city_of, scrape_of
@@ -252,7 +252,7 @@ def calendar_key_check(raw: DataFrame) -> DataFrame:
     distinct scrapes among them; ``versions`` the distinct rows ignoring the file.
     Identical rows of one scrape are first counted together, partially aggregated on
     the map side (so copies collapse before the shuffle); the reduced rows are then
-    co-located by listing, and the distinct counts per day need no further exchange.
+    co-located by listing. Days with a single row leave before the distinct counts.
     """
     raw_values = ["available", "price", "adjusted_price", "minimum_nights", "maximum_nights"]
     valid = with_origin(raw).filter(calendar_reject_reason().isNull()).select(
@@ -265,11 +265,11 @@ def calendar_key_check(raw: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("n"))
                    .withColumns(listing_id_text())
                    .repartition(*LISTING_KEY))
-    return (per_version.groupBy(*keys).agg(
-        F.sum("n").alias("row_count"),
+    repeated = (per_version.withColumn("row_count", F.sum("n").over(Window.partitionBy(*keys)))
+                .filter(F.col("row_count") >= 2))
+    return (repeated.groupBy(*keys, "row_count").agg(
         F.count_distinct("scrape").alias("scrape_count"),
         F.count_distinct(*raw_values).alias("versions"))
-        .filter(F.col("row_count") >= 2)
         .select("city", "listing_id", F.col("day").alias("date"), "row_count", "scrape_count",
                 "versions"))
 
