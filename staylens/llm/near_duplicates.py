@@ -20,6 +20,7 @@ from staylens.llm.links import Alike, linked_groups, links_in_buckets, shared_bu
 from staylens.llm.shingles import mixed, shingle_hashes
 
 COUNTERS = 1 << 18
+WEIGHT_RATIO = 1.25
 BANDS, ROWS = 16, 4
 # Random variates for the samples, drawn once and picked by a shingle's hash.
 _random = np.random.default_rng(5)
@@ -30,28 +31,41 @@ BETA = _random.random(VARIATES, np.float32)
 SEEDS = _random.integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_weights(docs: DataFrame) -> np.ndarray:
+def shingle_weights(texts: DataFrame) -> np.ndarray:
     """Inverse document frequencies by shingle hash, from all texts, in a table of fixed size.
 
-    Shingles that share a counter add up, which lowers the weight of rare ones a little and
-    alike; those found in a notable share of all documents stand out at any corpus size.
+    ``texts`` holds ``text_key`` and ``text``. Equal texts count as one, and a shingle once per
+    text. Shingles that share a counter add up, which lowers the weight of rare ones alike. The
+    largest weight is that of a mean counter, and at most ``WEIGHT_RATIO`` times the smallest, so
+    that a large family of near copies isn't split by the few words in which they differ.
     """
+    copies = written(texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"))
+                     .filter("copies > 1"), "copies")
+    # Each copy counts as its share of the text, so texts need not be brought together.
+    shared = texts.join(copies, "text_key", "left").select(
+        "text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, rows = np.zeros(COUNTERS, np.int64), 0
+        counts, total = np.zeros(COUNTERS), 0.0
         for batch in slices(batches, text="text", max_bytes=2_000_000):
-            hashes, _ = shingle_hashes(batch.column("text").to_pylist())
-            counts += np.bincount((hashes >> np.uint64(46)).astype(np.int64), minlength=COUNTERS)
-            rows += batch.num_rows
+            hashes, sizes = shingle_hashes(batch.column("text").to_pylist())
+            share = batch.column("share").to_numpy()
+            owner = np.repeat(np.arange(len(sizes)) * COUNTERS, sizes)
+            found = np.unique(owner + (hashes >> np.uint64(46)).astype(np.int64))
+            counts += np.bincount(found % COUNTERS, share[found // COUNTERS], COUNTERS)
+            total += share.sum()
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[used, -1], pa.int64()), pa.array(np.r_[counts[used], rows])],
+            [pa.array(np.r_[used, -1], pa.int64()), pa.array(np.r_[counts[used], total])],
             ["counter", "n"])
 
-    found = (docs.select("text").mapInArrow(count, "counter long, n long")
+    found = (shared.mapInArrow(count, "counter long, n double")
              .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())  # COUNTERS rows at most
     totals = np.zeros(COUNTERS + 1)
-    totals[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return np.log1p((totals[-1] + 1) / (totals[:-1] + 1)).astype(np.float32)
+    totals[found["counter"].to_numpy()] = np.rint(found["n"].to_numpy())
+    counts, total = totals[:-1], totals[-1]
+    most = np.log1p((total + 1) / (counts.mean() + 1))
+    return np.clip(np.log1p((total + 1) / (counts + 1)), most / WEIGHT_RATIO, most).astype(np.float32)
 
 
 def weighted_shingles(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +137,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    idf = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs))  # 1 MB
+    keyed = docs.withColumn("text_key", F.unhex(F.md5("text")))
+    idf = docs.sparkSession.sparkContext.broadcast(shingle_weights(keyed))  # 1 MB
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text="text", max_bytes=400_000):
@@ -133,7 +148,6 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                     pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))],
                 ["doc_id", "text_key", "bands"])
 
-    keyed = docs.withColumn("text_key", F.unhex(F.md5("text")))
     signed = written(keyed.select("doc_id", "text_key", "text").mapInArrow(
         sign, "doc_id long, text_key binary, bands array<long>"), "signatures")
     nodes = written(signed.groupBy(F.col("text_key").alias("node")).agg(
