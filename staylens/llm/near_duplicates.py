@@ -129,8 +129,9 @@ def sample_bands(texts: list[str | None], idf: np.ndarray) -> np.ndarray:
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to.
 
-    Returns ``doc_id``, ``text_key`` (a hash of the text), ``class_id`` (the smallest id of the
-    group) and ``class_texts`` (its number of different texts). Two texts are linked if their
+    Returns ``doc_id``, ``text_key`` (a hash of the text), ``class_key`` (the group's own key),
+    ``class_id`` (the smallest id of the group; groups can share it where ids are null or repeated)
+    and ``class_texts`` (its number of different texts). Two texts are linked if their
     weighted Jaccard similarity is ``threshold`` or more; groups follow links. Equal texts are one
     text throughout. Null and empty texts are copies of each other. Repeated ids keep their rows;
     an empty table gives no rows; columns other than ``doc_id`` and ``text`` are left out.
@@ -165,7 +166,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     least = firsts.join(groups, "node").groupBy("group").agg(
         F.min("first").alias("class_id"), F.count(F.lit(1)).alias("class_texts"))
     named = firsts.join(groups.join(least, "group"), "node", "left").select(
-        F.col("node").alias("text_key"), F.coalesce("class_id", "first").alias("class_id"),
+        F.col("node").alias("text_key"), F.coalesce("group", "node").alias("class_key"),
+        F.coalesce("class_id", "first").alias("class_id"),
         F.coalesce("class_texts", F.lit(1)).cast("bigint").alias("class_texts"))
     return signed.select("doc_id", "text_key").join(written(named, "classes"), "text_key")
 
@@ -173,10 +175,12 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of every group of near-duplicates, with all its columns.
 
-    The document with the smallest id stays; of rows that repeat it, one.
+    The document with the smallest id stays, one without an id only where the group has no ids; of
+    different texts or rows that repeat the id, one.
     """
     kept = (near_duplicate_groups(docs, threshold).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct())
+            .groupBy("class_key").agg(F.min("text_key").alias("kept_key"),
+                                      F.min("class_id").alias("kept_id")).drop("class_key"))
     key = F.unhex(F.md5(F.coalesce(docs["text"], F.lit(""))))
     return (docs.join(kept, (key == kept["kept_key"]) & docs["doc_id"].eqNullSafe(kept["kept_id"]))
-            .dropDuplicates(["kept_id"]).drop("kept_id", "kept_key"))
+            .dropDuplicates(["kept_key"]).drop("kept_id", "kept_key"))
