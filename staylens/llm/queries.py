@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (byte_pairs, fingerprints, metric_search, near_duplicates, packing,
-                          personal_data, quality, sharding, token_counts, token_files)
+                          periodic_runs, personal_data, quality, sharding, suffix_tree_lm,
+                          token_counts, token_files)
 from staylens.llm.frames import read_table
 from staylens.llm.token_ids import tokenizer_file
 from staylens.session import new_work_folder
@@ -102,3 +103,32 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
                          .alias("edited_sha256"), F.hex("fingerprint").alias("fingerprint"),
                          F.hex("edited_fingerprint").alias("edited_fingerprint"),
                          "near_edited", "near_next")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the longest one, and digests.
+
+    The digests are of all runs, one ``start,length,period`` a line, and of the text without the
+    runs' repeats. Of equally long runs the first counts, then the one with the smaller period.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    lines = F.concat_ws("", F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", *(r[name].cast("string") for name in ("start", "length", "period"))),
+        F.lit("\n"))))
+    # The greatest of (length, -start, -period); null without runs.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return (found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned from four fifths of the documents."""
+    fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    scored = suffix_tree_lm.score_texts(read_table(spark, data_dir, "documents"), fifth != 1)
+    return scored.select("doc_id", (fifth == 1).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
