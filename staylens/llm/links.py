@@ -36,51 +36,70 @@ def links_in_buckets(members: DataFrame, contents: DataFrame,
     """Links ``a``, ``b`` that join all nodes which share a bucket and are alike.
 
     ``contents`` holds ``node`` and ``content``, text or binary. A bucket is cut into blocks of
-    about ``BLOCK`` nodes, and every two blocks meet in one task, so all its nodes are compared and no task holds
-    more than two blocks. Nodes already joined there need no further link: there are fewer links
-    than nodes.
+    about ``BLOCK`` nodes. Nodes are first joined within their blocks. Then every two blocks of a
+    bucket meet in one task, which links only what is still apart. So all nodes of a bucket are
+    compared, no task holds more than two blocks, and a family of alike nodes gives about one link
+    for each node and one for every two blocks.
     """
-    blocks = F.ceil(F.col("size") / BLOCK)
-    tiles = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-    tiles = tiles.select("node", "bucket", "block", F.least("block", "other").alias("low"),
-                         F.greatest("block", "other").alias("high"))
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in same_keys(batches, ["bucket", "block"]):
+            nodes = [row["node"] for row in rows]
+            group = np.arange(len(rows))
+            if len(rows) > 1:
+                spanning_links(group, 0, compare([row["content"] for row in rows]))
+            yield pa.RecordBatch.from_pydict(
+                {name: [row[name] for row in rows] for name in ("bucket", "size", "block")}
+                | {"node": nodes, "root": [nodes[g] for g in group]})
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, first in whole_tiles(batches):
-            found = spanning_links(len(nodes), first, compare([content for _, content in nodes]))
+        for rows in same_keys(batches, ["bucket", "low", "high"]):
+            first = sum(row["block"] == row["low"] for row in rows)
+            if not 0 < first < len(rows):
+                continue
+            group = np.unique([row["root"] for row in rows], return_inverse=True)[1]
+            found = spanning_links(group, first, compare([row["content"] for row in rows]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([nodes[pair[k]][0] for pair in found], pa.binary()) for k in (0, 1)],
+                [pa.array([rows[pair[k]]["node"] for pair in found], pa.binary()) for k in (0, 1)],
                 ["a", "b"])
 
+    blocks = F.ceil(F.col("size") / BLOCK)
+    placed = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).join(contents, "node")
+    joined = written(placed.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+                     .mapInArrow(join, "bucket long, size long, block long, node binary, root binary"),
+                     "joined-blocks")
     tile = ["bucket", "low", "high"]
-    return (tiles.join(contents, "node").repartition(*tile).sortWithinPartitions(*tile, "block")
-            .mapInArrow(link, "a binary, b binary"))
+    tiles = (joined.filter(F.col("size") > BLOCK)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+             .filter(F.col("other") != F.col("block"))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+             .join(contents, "node"))
+    across = (tiles.repartition(*tile).sortWithinPartitions(*tile, "block")
+              .mapInArrow(link, "a binary, b binary"))
+    return joined.filter(F.col("node") != F.col("root")).select(
+        F.col("root").alias("a"), F.col("node").alias("b")).unionByName(across)
+
+
+def same_keys(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[list[dict]]:
+    """Successive rows that agree in ``keys``."""
+    here, rows = None, []
+    for batch in slices(batches, text="content"):
+        for row in batch.to_pylist():
+            key = [row[name] for name in keys]
+            if key != here:
+                if rows:
+                    yield rows
+                here, rows = key, []
+            rows.append(row)
+    if rows:
+        yield rows
 
 
-def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], int]]:
-    """Nodes and contents of each tile, and the position from which its first block's nodes compare.
+def spanning_links(group: np.ndarray, first: int, alike: Alike) -> list[tuple[int, int]]:
+    """Links that join nodes as all alike pairs would; with ``first``, pairs across it only.
 
-    That is 0 where a block meets itself, else the number of nodes in the first block.
+    ``group`` numbers the groups the nodes are in already. It is changed to the groups after.
     """
-    tile, nodes, first = None, [], 0
-    for batch in slices(batches, text="content"):
-        columns = ("bucket", "low", "high", "block", "node", "content")
-        for bucket, low, high, block, node, content in zip(
-                *(batch.column(c).to_pylist() for c in columns)):
-            if (bucket, low, high) != tile:
-                if len(nodes) > 1:
-                    yield nodes, first
-                tile, nodes, first = (bucket, low, high), [], 0
-            nodes.append((node, content))
-            first += low != high and block == low
-    if len(nodes) > 1:
-        yield nodes, first
-
-
-def spanning_links(n: int, first: int, alike: Alike) -> list[tuple[int, int]]:
-    """Links that join ``n`` nodes as all alike pairs would; with ``first``, pairs across it only."""
-    group, links = np.arange(n), []
+    n, links = len(group), []
     for i in range(first or n - 1):
         start = first or i + 1
         if start == n or (group[start:] == group[i]).all():
@@ -124,10 +143,11 @@ def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``group`` of every linked node: the smallest node it reaches over links.
 
-    Links are first shortened within each task. Then, in each round, a node takes the smallest
+    Links are first shortened within each task; those of several tasks that agree count once. Then, in each round, a node takes the smallest
     group next to it and that group's own group. Rounds end when nothing changes.
     """
-    short = written(links.select("a", "b").mapInArrow(forests, "a binary, b binary"), "links")
+    short = written(links.select("a", "b").mapInArrow(forests, "a binary, b binary").distinct(),
+                    "links")
     both = short.unionByName(short.select(F.col("b").alias("a"), F.col("a").alias("b")))
     groups = written(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
                      .select("node", F.least("node", "next").alias("group")), "groups")

@@ -27,7 +27,24 @@ def test_blocks_join_what_all_pairs_join(spark, monkeypatch):
 
 
 def test_links_span_alike_nodes_once():
-    assert links.spanning_links(5, 0, lambda i, start: np.ones(5 - start, bool)) == [
-        (0, 1), (0, 2), (0, 3), (0, 4)]
-    assert links.spanning_links(4, 2, lambda i, start: np.arange(start, 4) == i + 2) == [
+    def all_alike(i, start):
+        return np.ones(5 - start, bool)
+
+    group = np.arange(5)
+    assert links.spanning_links(group, 0, all_alike) == [(0, 1), (0, 2), (0, 3), (0, 4)]
+    assert (group == 0).all() and links.spanning_links(group, 2, all_alike) == []
+    assert links.spanning_links(np.array([0, 0, 1, 1, 1]), 2, all_alike) == [(0, 2)]
+    assert links.spanning_links(np.arange(4), 2, lambda i, start: np.arange(start, 4) == i + 2) == [
         (0, 2), (1, 3)]
+
+
+def test_a_family_over_many_blocks_gives_few_links(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK", 20)
+    nodes = [n.to_bytes(2) for n in range(400)]
+    members = spark.createDataFrame([(n, b, 400) for n in nodes for b in (1, 2)],
+                                    "node binary, bucket long, size long")
+    contents = spark.createDataFrame([(n, "x") for n in nodes], "node binary, content string")
+    found = links.links_in_buckets(members, contents,
+                                   lambda texts: lambda i, start: np.ones(len(texts) - start, bool))
+    assert found.count() < 2 * 2 * 400
+    assert links.linked_groups(found).select("group").distinct().count() == 1
