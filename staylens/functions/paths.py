@@ -31,5 +31,6 @@ def scrape_of(path: str | Column = "source_path") -> Column:
 
 
 def kind_of(path: str | Column = "source_path") -> Column:
-    """The kind is the file name up to its first dot (``listings``, ``calendar``, ``reviews``)."""
-    return F.substring_index(F.substring_index(_col(path), "/", -1), ".", 1)
+    """The kind is the file name up to its first dot or hyphen (``listings``, ``calendar``, ...)."""
+    name = F.substring_index(_col(path), "/", -1)
+    return F.substring_index(F.substring_index(name, ".", 1), "-", 1)

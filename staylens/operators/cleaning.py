@@ -8,6 +8,7 @@ bad row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,7 +90,7 @@ def valid_listing_versions(raw: DataFrame) -> DataFrame:
     return single_version(typed_listings(raw), ["city", "listing_id", "scrape"], payload)
 
 
-def typed_listings(raw: DataFrame) -> DataFrame:
+def typed_listings(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Valid raw listing rows with typed values, ``city`` and ``scrape``, before any deduplication."""
     return (with_origin(raw).filter(listing_reject_reason().isNull()).select(
         id_text("id").alias("listing_id"),
@@ -98,20 +99,20 @@ def typed_listings(raw: DataFrame) -> DataFrame:
         parse_money("price").alias("nightly_price"),
         "amenities",
         F.col("review_scores_rating").alias("rating"),
-        "neighbourhood_cleansed", "city", "scrape"))
+        "neighbourhood_cleansed", "city", "scrape", *also))
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
+def clean_listings(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One typed row per city and listing from its latest scrape.
 
     Rows with a missing required value or an unparsable price are refused, so
     unrated listings vanish. Among valid rows only the listing's latest scrape
     counts; exact repeats count once, and a listing whose latest scrape holds
-    differing rows is left out.
+    differing rows is left out. ``also`` names raw columns that come along from the chosen row.
     """
     payload = [c for c in LISTING_COLUMNS if c not in ("listing_id", "city")]
-    return single_version(typed_listings(raw), ["city", "listing_id"], payload,
-                          order="scrape").select(*LISTING_COLUMNS)
+    return single_version(typed_listings(raw, also), ["city", "listing_id"], payload,
+                          order="scrape", also=also).select(*LISTING_COLUMNS, *also)
 
 
 def typed_calendar(raw: DataFrame) -> DataFrame:
@@ -223,6 +224,11 @@ _REASONS = {"listings": listing_reject_reason, "calendar": calendar_reject_reaso
             "reviews": review_reject_reason}
 
 
+def reject_reason(kind: str) -> Column:
+    """Why a raw row of ``kind`` is refused, or null when it is valid."""
+    return _REASONS[kind]()
+
+
 def rejected(raw: DataFrame, kind: str) -> DataFrame:
     """Raw rows of one kind that its cleaner refuses, with the first reason that applies."""
     id_col, raw_date = ("id", F.lit(None).cast("string")) if kind == "listings" \

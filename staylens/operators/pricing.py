@@ -73,6 +73,27 @@ def city_daily_price(calendar: DataFrame) -> DataFrame:
                         F.col("total_price").cast("double") / F.col("listing_days")))
 
 
+def host_market_share(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per city and host: listings, booked nights, their revenue and its share of the city's.
+
+    ``listings`` holds cleaned listings with ``host_id``; those without a host are left out, also
+    from city totals. Nights blocked by the host look booked and count.
+    """
+    booked = (calendar.filter(F.col("available") == 0).groupBy("city", "listing_id")
+              .agg(F.count(F.lit(1)).alias("nights"), F.sum("price").alias("earned")))
+    hosts = (listings.filter(F.col("host_id").isNotNull()).join(booked, ["city", "listing_id"], "left")
+             .groupBy("city", F.col("host_id").cast("string").alias("host_id"))
+             .agg(F.count(F.lit(1)).alias("listings"),
+                  F.coalesce(F.sum("nights"), F.lit(0)).alias("booked_nights"),
+                  F.coalesce(F.sum("earned"), F.lit(0)).cast(MONEY_TOTAL).alias("revenue")))
+    # One row for each city, so no city's hosts need to meet.
+    cities = hosts.groupBy("city").agg(F.sum("revenue").cast("double").alias("city_revenue"))
+    return hosts.join(cities, "city").select(
+        "city", "host_id", "listings", "booked_nights", "revenue",
+        F.when(F.col("city_revenue") > 0, F.col("revenue").cast("double") / F.col("city_revenue"))
+        .alias("revenue_share"))
+
+
 def weekend_price_premium(calendar: DataFrame) -> DataFrame:
     """Per city: mean price on Friday and Saturday nights, on other nights, and the premium."""
     weekend = F.dayofweek("date").isin(6, 7)

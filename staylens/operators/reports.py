@@ -210,6 +210,11 @@ CANCELLATION_NOTICE = (r"^\[system notice\] Stay cancelled by the host [0-9]+ da
                        r"of check-in\.\z")
 
 
+def without_cancellation_notices(detailed: DataFrame) -> DataFrame:
+    """Reviews that guests wrote, not the automated host-cancellation notices among them."""
+    return detailed.filter(~F.trim(F.col("comments")).rlike(CANCELLATION_NOTICE))
+
+
 def cancellation_notices(detailed: DataFrame) -> DataFrame:
     """Per city and year: reviews, automated host-cancellation notices, and their share."""
     notice = F.trim(F.col("comments")).rlike(CANCELLATION_NOTICE)

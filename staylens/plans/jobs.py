@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.paths import city_of
-from staylens.operators import cleaning, history, pricing, quality, reports, runs
+from staylens.operators import (cleaning, guests, history, neighbours, pricing, quality, reports,
+                                runs, stays)
 from staylens.plans import ingest
 from staylens.session import checkpoint_dir, new_work_folder
 from staylens.sources import export, schemas
@@ -339,6 +340,40 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_reviewers(reviews_detailed(spark, data_dir))
 
 
+def distinctive_review_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The words that set each city's reviews apart from all others."""
+    return guests.distinctive_review_words(reviews_detailed(spark, data_dir), k)
+
+
+def guest_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of guests from city to city."""
+    return guests.guest_travel_flows(reviews_detailed(spark, data_dir))
+
+
+# ---- advice for guests and hosts -------------------------------------------------------
+
+def cheapest_stays(spark: SparkSession, data_dir: str, nights: int = 7, guests: int = 2) -> DataFrame:
+    """Each listing's cheapest bookable stay per month of arrival."""
+    return stays.cheapest_stays(calendar(spark, data_dir), listings(spark, data_dir), nights, guests)
+
+
+def split_stays(spark: SparkSession, data_dir: str, nights: int = 14, guests: int = 2) -> DataFrame:
+    """Each city's cheapest long stay per arrival day, in one home or two."""
+    return stays.split_stays(calendar(spark, data_dir), listings(spark, data_dir), nights, guests)
+
+
+def nearby_price_comparison(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each listing's price beside the mean of its nearest similar listings."""
+    places = cleaning.clean_listings(read_raw(spark, data_dir, "listings"), ("latitude", "longitude"))
+    return neighbours.nearby_price_comparison(places, k)
+
+
+def host_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, booked nights, revenue and share of revenue per city and host."""
+    owned = cleaning.clean_listings(read_raw(spark, data_dir, "listings"), ("host_id",))
+    return pricing.host_market_share(owned, calendar(spark, data_dir))
+
+
 # ---- history across scrapes ----------------------------------------------------------
 
 def listing_versions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -588,6 +588,102 @@ FROM (
   GROUP BY source_path, listing_id)
 WHERE present_days <> 365 OR outside_days <> 0 OR repeated_rows <> 0"""
 
+# ---- advice for guests and hosts ------------------------------------------------------------
+
+# Bookable stays of {k} nights by matching each arrival day with its nights.
+_STAYS = """
+fitting AS (
+  SELECT c.* FROM clean_calendar c JOIN clean_listings l USING (city, listing_id)
+  WHERE l.accommodates >= 2 AND c.available = 1),
+stays AS (
+  SELECT d.city, d.listing_id, d.date AS start, k, sum(n.price) AS price
+  FROM fitting d CROSS JOIN (SELECT CAST(unnest({k}) AS INTEGER) AS k)
+  JOIN fitting n ON n.city = d.city AND n.listing_id = d.listing_id
+                AND n.date >= d.date AND n.date < d.date + k
+  WHERE k BETWEEN d.minimum_nights AND d.maximum_nights
+  GROUP BY d.city, d.listing_id, d.date, k HAVING count(*) = k)"""
+
+CHEAPEST_WEEKS_SQL = _with(_CLEAN_CALENDAR, _CLEAN_LISTINGS, _STAYS.replace("{k}", "[7]")) + """
+SELECT city, listing_id, CAST(date_trunc('month', start) AS DATE) AS month_start, start AS check_in,
+       start + 7 AS check_out, price AS total_price
+FROM stays
+QUALIFY row_number() OVER (PARTITION BY city, listing_id, month_start ORDER BY price, start) = 1"""
+
+CHEAPEST_FORTNIGHT_PLANS_SQL = _with(_CLEAN_CALENDAR, _CLEAN_LISTINGS,
+                                     _STAYS.replace("{k}", "range(1, 15)")) + """
+SELECT city, arrival, homes, first_listing, move_date, second_listing, total_price FROM (
+  SELECT city, start AS arrival, 1 AS homes, listing_id AS first_listing,
+         CAST(NULL AS DATE) AS move_date, CAST(NULL AS VARCHAR) AS second_listing, price AS total_price
+  FROM stays WHERE k = 14
+  UNION ALL
+  SELECT a.city, a.start, 2, a.listing_id, b.start, b.listing_id, a.price + b.price
+  FROM stays a JOIN stays b ON b.city = a.city AND b.start = a.start + a.k AND a.k + b.k = 14
+                           AND b.listing_id <> a.listing_id)
+QUALIFY row_number() OVER (PARTITION BY city, arrival
+                           ORDER BY total_price, homes, move_date DESC, first_listing, second_listing) = 1"""
+
+# Columns of the raw rows behind the cleaned listings.
+_LISTING_ORIGINS = """
+origins AS (
+  SELECT l.*, o.latitude, o.longitude, o.host_id
+  FROM clean_listings l JOIN (
+    SELECT r.city, CAST(r.id AS VARCHAR) AS listing_id, max(r.latitude) AS latitude,
+           max(r.longitude) AS longitude, max(r.host_id) AS host_id
+    FROM lrows r JOIN (SELECT city, listing_id, max(scrape) AS scrape FROM lvalid GROUP BY ALL) v
+      ON v.city = r.city AND v.listing_id = CAST(r.id AS VARCHAR) AND v.scrape = r.scrape
+    GROUP BY ALL) o USING (city, listing_id))"""
+
+TEN_NEAREST_PRICES_SQL = _with(_CLEAN_LISTINGS, _LISTING_ORIGINS) + """
+SELECT city, listing_id, nightly_price, CAST(count(*) AS INTEGER) AS neighbours, max(km) AS reach_km,
+       avg(other_price) AS neighbour_price,
+       CASE WHEN avg(other_price) <> 0 THEN CAST(nightly_price AS DOUBLE) / avg(other_price) END AS price_ratio
+FROM (
+  SELECT a.city, a.listing_id, a.nightly_price, CAST(b.nightly_price AS DOUBLE) AS other_price,
+         b.listing_id AS other_id, 2 * 6371 * asin(sqrt(
+           pow(sin(radians(b.latitude - a.latitude) / 2), 2) + cos(radians(a.latitude))
+           * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))) AS km
+  FROM origins a JOIN origins b ON b.city = a.city AND b.room_type = a.room_type
+    AND b.accommodates = a.accommodates AND b.listing_id <> a.listing_id
+  WHERE a.latitude + a.longitude + b.latitude + b.longitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.city, a.listing_id ORDER BY km, other_id) <= 10)
+GROUP BY city, listing_id, nightly_price"""
+
+HOST_MARKET_SHARES_SQL = _with(_CLEAN_CALENDAR, _CLEAN_LISTINGS, _LISTING_ORIGINS) + """
+SELECT city, CAST(host_id AS VARCHAR) AS host_id, count(DISTINCT listing_id) AS listings,
+       count(c.date) AS booked_nights, coalesce(sum(c.price), 0) AS revenue,
+       CASE WHEN sum(sum(c.price)) OVER (PARTITION BY city) > 0 THEN coalesce(sum(c.price), 0)
+            / CAST(sum(sum(c.price)) OVER (PARTITION BY city) AS DOUBLE) END AS revenue_share
+FROM origins LEFT JOIN (SELECT * FROM clean_calendar WHERE available = 0) c USING (city, listing_id)
+WHERE host_id IS NOT NULL GROUP BY city, host_id"""
+
+DISTINCTIVE_REVIEW_WORDS_SQL = _with(_CLEAN_REVIEWS_DETAILED) + r"""
+, words AS (
+  SELECT DISTINCT city, review_key, unnest(regexp_extract_all(
+    lower(regexp_replace(comments, '<[^>]*>', ' ', 'g')), '\p{L}+')) AS word
+  FROM clean_reviews_detailed),
+sizes AS (SELECT city, count(*) AS n FROM clean_reviews_detailed GROUP BY city),
+pairs AS (SELECT city, word, count(*) AS held FROM words GROUP BY city, word),
+shares AS (
+  SELECT p.city, p.word, p.held, p.held / any_value(s.n) AS city_share, coalesce(
+    (SELECT sum(held) FROM pairs o WHERE o.word = p.word AND o.city <> p.city)
+    / (SELECT sum(n) FROM sizes o WHERE o.city <> p.city), 0) AS other_share
+  FROM pairs p JOIN sizes s USING (city) GROUP BY p.city, p.word, p.held)
+SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY city_share - other_share DESC, word)
+                  AS INTEGER) AS rank, word, held AS reviews_with_word, city_share, other_share
+FROM shares QUALIFY rank <= 20"""
+
+GUEST_TRIPS_BETWEEN_CITIES_SQL = _with(_CLEAN_REVIEWS_DETAILED) + r"""
+, visits AS (
+  SELECT DISTINCT reviewer_id, city, date FROM clean_reviews_detailed
+  WHERE NOT regexp_full_match(trim(comments),
+    '\[system notice\] Stay cancelled by the host [0-9]+ days ahead of check-in\.'))
+SELECT a.city AS from_city, b.city AS to_city, count(*) AS trips,
+       count(DISTINCT a.reviewer_id) AS guests, avg(b.date - a.date) AS average_days,
+       count(*) / sum(count(*)) OVER (PARTITION BY a.city) AS share
+FROM visits a JOIN visits b ON b.reviewer_id = a.reviewer_id AND b.date = (
+  SELECT min(date) FROM visits n WHERE n.reviewer_id = a.reviewer_id AND n.date > a.date)
+GROUP BY a.city, b.city"""
+
 # ---- loads and exports --------------------------------------------------------------------
 
 INGEST_SUMMARY_SQL = _with(_CLEAN_LISTINGS, _CLEAN_CALENDAR, _CLEAN_REVIEWS) + """
@@ -657,6 +753,12 @@ def all_sql() -> dict[str, str]:
         "bookings_between_scrapes": CALENDAR_FLIPS_BETWEEN_SCRAPES_SQL,
         "file_inventory": RAW_FILE_INVENTORY_SQL,
         "calendar_coverage": CALENDAR_FILE_COVERAGE_SQL,
+        "cheapest_stays": CHEAPEST_WEEKS_SQL,
+        "split_stays": CHEAPEST_FORTNIGHT_PLANS_SQL,
+        "nearby_price_comparison": TEN_NEAREST_PRICES_SQL,
+        "host_market_share": HOST_MARKET_SHARES_SQL,
+        "distinctive_review_words": DISTINCTIVE_REVIEW_WORDS_SQL,
+        "guest_travel_flows": GUEST_TRIPS_BETWEEN_CITIES_SQL,
         "ingest_cities": INGEST_SUMMARY_SQL,
         "export_city_json": CLEAN_LISTINGS_SQL,
         "export_runs_csv": RUN_MARKET_PRICE_SQL,

@@ -9,7 +9,13 @@ a different order, or hold extra columns, still line up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -60,64 +66,83 @@ TABLES = {"listings": "listing_rows", "calendar": "calendar_rows", "reviews": "r
 SCHEMAS = {"listings": LISTING_ROWS, "calendar": CALENDAR_ROWS, "reviews": REVIEW_ROWS}
 
 
-# Columns that a raw file can have; the site's own files have 7, 79 and 6.
-MOST_COLUMNS = {"listings": 160, "calendar": 24, "reviews": 24}
-
-
 def read_raw(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Read one raw table (``listings``, ``calendar`` or ``reviews``) stored as Parquet under ``data_dir``."""
     path = f"{data_dir.rstrip('/')}/{TABLES[kind]}.parquet"
     return spark.read.schema(SCHEMAS[kind]).parquet(path)
 
 
+def city_files(spark: SparkSession, root: str, kind: str) -> dict[str, list[str]]:
+    """Every ``<kind>`` CSV file at any depth below ``root``, with the names of its columns.
+
+    The file name picks the kind, so a folder name that happens to contain ``listings`` cannot
+    misroute a calendar. Names come from each file's first record; an empty file has none.
+    """
+    folders = Folders(spark)
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", f"*{kind}*.csv*").load(folders.absolute(root)))
+    paths = sorted(unquote(path) for path in found.inputFiles())
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(paths, pool.map(folders.column_names, paths)))
+
+
+def relative_path(path: str, root: str) -> str:
+    """A file's path below ``root``; both are absolute, with or without the ``file`` scheme."""
+    plain, base = (re.sub("^file:/*", "/", p) for p in (path, root))
+    return plain[len(base.rstrip("/")) + 1:]
+
+
+def read_records(spark: SparkSession, root: str, kind: str, files: Mapping[str, list[str]],
+                 null_tokens: Sequence[str] = ()) -> DataFrame:
+    """The records of CSV ``files`` (paths and column names) as raw rows.
+
+    Files with the same header are read together, with exactly its columns, so a file may be of
+    any width. Unknown columns are left out; missing ones are null, and so are empty fields.
+    """
+    schema = SCHEMAS[kind]
+    known = set(schema.fieldNames())
+    base = re.sub("^file:/*", "/", Folders(spark).absolute(root)).rstrip("/")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path, names in files.items():
+        if names:
+            layouts.setdefault(tuple(names), []).append(path)
+    # The storage gives paths with escapes, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    source = F.substring(F.regexp_replace(path, "^file:/*", "/"), len(base) + 2, 2**31 - 1)
+    parts = []
+    for names, paths in layouts.items():
+        # Only free text has line breaks within fields. Files without any can be split.
+        free_text = kind != "calendar" or not known.issuperset(names)
+        rows = (spark.read.schema(", ".join(f"_c{i} string" for i in range(len(names))))
+                .option("header", True).option("escape", '"').option("multiLine", free_text)
+                .option("maxColumns", max(len(names), 512)).csv(paths))
+
+        def value(field: StructField) -> Column:
+            if field.name == "source_path":
+                return source
+            if field.name not in names:
+                return F.lit(None).cast(field.dataType)
+            text = F.col(f"_c{names.index(field.name)}")
+            text = F.when(~text.isin(*null_tokens), text) if null_tokens else text
+            return text.try_cast(field.dataType)
+
+        parts.append(rows.select(*[value(f).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
 def read_city_files(spark: SparkSession, root: str, kind: str,
-                    null_tokens: tuple[str, ...] = ()) -> DataFrame:
+                    null_tokens: Sequence[str] = ()) -> DataFrame:
     """Read every ``<kind>`` CSV file found at any depth below ``root``, columns bound by name.
 
-    The file name picks the kind, so a folder name that happens to contain
-    ``listings`` cannot misroute a calendar. Files are read without a header, so
-    each file's header line comes back as a row; those rows (one per file) give
-    every file its own column order, and each value is taken by the position of
-    its column name in that file's header. Files may therefore list columns in any
-    order and hold extra ones; a missing column reads as null. Values are read as
-    text and cast to the declared type. Quoted fields may hold commas, doubled
-    quotes and line breaks; that needs ``multiLine``, which makes a file one task,
-    so the calendar (no free text) is read line by line and stays splittable.
-    ``source_path`` is the file's path relative to ``root``. Text equal to one of
-    ``null_tokens`` (for instance ``N/A``) reads as null.
+    Files may list columns in any order, lack some and hold others. Quoted fields may hold commas,
+    doubled quotes and line breaks. Values are read as text and cast to the declared type.
+    ``source_path`` is the file's path below ``root``. Text equal to one of ``null_tokens`` (for
+    instance ``N/A``) reads as null. A file whose first record names no known column has no header:
+    nothing is read then, and a ``ValueError`` names such files.
     """
-    schema = SCHEMAS[kind]
-    names = [f.name for f in schema.fields if f.name != "source_path"]
-    root = Folders(spark).absolute(root).rstrip("/")
-    # Given outright, so that the width of one file never cuts the columns of another.
-    columns = ", ".join(f"_c{i} string" for i in range(MOST_COLUMNS[kind]))
-    reader = (spark.read.format("csv").schema(columns)
-              .option("header", False)
-              .option("recursiveFileLookup", True)
-              .option("pathGlobFilter", f"*{kind}*.csv*")
-              .option("escape", '"')
-              .option("mode", "PERMISSIVE"))
-    if kind != "calendar":
-        reader = reader.option("multiLine", True)
-    text = reader.load(root)
-    values = F.array(*[F.col(c) for c in text.columns])
-    rows = text.select(F.col("_metadata.file_path").alias("file"), values.alias("values"))
-    # A file's header row is the row holding at least three column names of this kind.
-    known = F.array(*[F.lit(n) for n in names])
-    is_header = F.size(F.array_intersect("values", known)) >= 3
-    headers = (rows.filter(is_header).groupBy("file")
-               .agg(F.first("values").alias("header")))
-    body = rows.join(headers, "file").filter(~is_header)
-    base = F.regexp_extract(F.lit(root), r"^(?:file:)?/*(.*)$", 1)
-    relative = F.regexp_extract(F.col("file"), r"^(?:file:)?/*(.*)$", 1)
-    cols = [F.expr("substring(relative, length(base) + 2)").alias("source_path")]
-    for field in schema.fields:
-        if field.name == "source_path":
-            continue
-        pos = F.array_position("header", field.name).cast("int")
-        value = F.element_at("values", pos)
-        if null_tokens:
-            value = F.when(~value.isin(*null_tokens), value)
-        cols.append(F.when(pos > 0, value).try_cast(field.dataType).alias(field.name))
-    out = body.withColumn("relative", relative).withColumn("base", base).select(*cols)
-    return out.select(*[f.name for f in schema.fields])
+    files = city_files(spark, root, kind)
+    known = set(SCHEMAS[kind].fieldNames())
+    headless = [path for path, names in files.items() if names and known.isdisjoint(names)]
+    if headless:
+        raise ValueError(f"{len(headless)} {kind} files without a header, e.g. {headless[:3]}")
+    return read_records(spark, root, kind, files, null_tokens)

@@ -12,7 +12,10 @@ until an administrator removes them.
 
 from __future__ import annotations
 
+import csv
+import io
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -79,13 +82,14 @@ def _city(folder: str) -> str:
     return unquote(folder.rpartition("city=")[2])
 
 
-def _manifest(spark: SparkSession, path: str) -> tuple[int, dict]:
-    """Number and content of the newest manifest of the table at ``path``; 0 if it has none."""
+def _manifest(spark: SparkSession, path: str, version: int | None = None) -> tuple[int, dict]:
+    """Number and content of the table's newest manifest, or of ``version``; 0 if it has none."""
     folders = Folders(spark)
     numbers = [int(name[:12]) for name in folders.names(f"{path}/_manifests")
                if name[:12].isdigit()]
     if numbers:
-        return max(numbers), json.loads(folders.text(f"{path}/_manifests/{max(numbers):012d}.json"))
+        number = version or max(numbers)
+        return number, json.loads(folders.text(f"{path}/_manifests/{number:012d}.json"))
     if any(name.startswith("city=") for name in folders.names(path)):
         raise ValueError(f"{path} holds city folders without a manifest; load it into a new table")
     return 0, {"schema": None, "folders": [], "batches": {}}
@@ -96,7 +100,7 @@ def load_table(df: DataFrame, path: str, keys: Sequence[str] | None = None,
     """Check keys, then write the batch; return the expected cities that had no rows.
 
     ``cities`` names the cities the batch is meant to carry. Those without rows are
-    returned rather than wiped: with ``replace_city`` their stored rows stay as they
+    returned, and logged, rather than wiped: with ``replace_city`` their stored rows stay as they
     are. Finding them reads only the batch's distinct cities.
     """
     if keys:
@@ -105,6 +109,8 @@ def load_table(df: DataFrame, path: str, keys: Sequence[str] | None = None,
     if cities:
         present = {r["city"] for r in df.select("city").distinct().collect()}
         empty = sorted(set(cities) - present)
+        if empty:
+            logging.getLogger(__name__).warning("%s: no rows for %s", path, ", ".join(empty))
     write_cities(df, path, mode)
     return empty
 
@@ -144,9 +150,48 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return _manifest(spark, path)[0] > 0
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The rows of a stored table as last published, ``city`` as the last column."""
-    number, current = _manifest(spark, path)
+def table_version(spark: SparkSession, path: str) -> int:
+    """Number of the last load published at ``path``; 0 before the first one."""
+    return _manifest(spark, path)[0]
+
+
+def table_changes(spark: SparkSession, path: str, since: int) -> DataFrame:
+    """What every city of a stored table gained and lost since version ``since`` (0: all is new).
+
+    Returns ``city``, ``rows_before``, ``rows_added``, ``rows_removed`` and ``rows_stored``. Rows
+    are compared in all columns and equal ones paired one to one, so a changed row counts as
+    removed and added.
+    """
+    now = read_table(spark, path)
+    rows = now.withColumn("_change", F.lit(1))
+    if since:
+        before = read_table(spark, path, version=since)
+        rows = rows.unionByName(before.withColumn("_change", F.lit(-1)))
+    kinds = rows.groupBy(*now.columns).agg(F.sum("_change").alias("change"),
+                                           F.count_if(F.col("_change") > 0).alias("stored"))
+    change, stored = F.col("change"), F.col("stored")
+    return kinds.groupBy("city").agg(
+        F.sum(stored - change).alias("rows_before"),
+        F.sum(F.greatest(change, F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(-change, F.lit(0))).alias("rows_removed"),
+        F.sum(stored).alias("rows_stored"))
+
+
+def unused_folders(spark: SparkSession, path: str, since: int) -> list[str]:
+    """Folders of a stored table that no version from ``since`` on lists, for removal by hand."""
+    last = table_version(spark, path)
+    used = {folder for number in range(since, last + 1)
+            for folder in _manifest(spark, path, number)[1]["folders"]}
+    folders = Folders(spark)
+    return sorted(f"{path}/{load}/{city}" for load in folders.names(path) if load.startswith("load=")
+                  for city in folders.names(f"{path}/{load}")
+                  if city.startswith("city=") and f"{load}/{city}" not in used)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
+               version: int | None = None) -> DataFrame:
+    """The rows of a stored table as last published, or of a ``version``; ``city`` comes last."""
+    number, current = _manifest(spark, path, version)
     if not number:
         raise FileNotFoundError(f"no stored table at {path}")
     schema = schema or StructType.fromJson(current["schema"])
@@ -190,6 +235,25 @@ class Folders:
         finally:
             file.close()
 
+    def column_names(self, p: str) -> list[str]:
+        """The first record of a CSV file, plain or compressed; empty if there is none."""
+        path = self._jvm.org.apache.hadoop.fs.Path(p)
+        stream = path.getFileSystem(self._conf).open(path)
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
+            self._conf).getCodec(path)
+        if codec is not None:
+            stream = codec.createInputStream(stream)
+        lines = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        record = ""
+        try:
+            while (line := lines.readLine()) is not None:
+                record += line + "\n" if record or line else ""
+                if record and record.count('"') % 2 == 0:
+                    break
+        finally:
+            lines.close()
+        return next(csv.reader(io.StringIO(record.removeprefix("\ufeff"))), [])
+
     def publish(self, p: str, text: str) -> None:
         """Make a small ASCII file appear whole; fails if there is one of that name."""
         fs = self._jvm.org.apache.hadoop.fs

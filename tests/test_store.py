@@ -278,3 +278,54 @@ def test_command_line_options():
     assert job_options(jobs.calendar, []) == {}
     with pytest.raises(ValueError, match="no parameter"):
         job_options(jobs.calendar, ["as_of=2026-01-01"])
+
+
+def _write(folder, path, text):
+    os.makedirs(os.path.dirname(f"{folder}/raw/{path}"), exist_ok=True)
+    with open(f"{folder}/raw/{path}", "w", newline="") as f:
+        f.write(text)
+
+
+def test_csv_files_of_any_width(spark, folder):
+    # Made-up files: reviews with two columns, a calendar with 40, one of them with line breaks.
+    _write(folder, "são paulo/2026-03-01/reviews.csv", "listing_id,date\n5,2026-02-01\n6,2026-02-02\n")
+    _write(folder, "a+b/2026-03-01/reviews-01-000.csv", '"date","listing_id"\n2026-02-03,"7"\n')
+    extra = [f"x{i}" for i in range(33)]
+    names = extra + ["maximum_nights", "minimum_nights", "adjusted_price", "price", "available",
+                     "date", "listing_id"]
+    values = ['"a\nb, ""c"""'] + [""] * 32 + ["30", "2", '"$1,021.00"', '""', "t", "2026-03-01", "5"]
+    _write(folder, "a/2026-03-01/calendar.csv", ",".join(names) + "\n" + ",".join(values) + "\n")
+    reviews = read_city_files(spark, f"{folder}/raw", "reviews").collect()
+    assert sorted((r["source_path"], r["listing_id"], r["date"], r["comments"]) for r in reviews) == [
+        ("a+b/2026-03-01/reviews-01-000.csv", 7, "2026-02-03", None),
+        ("são paulo/2026-03-01/reviews.csv", 5, "2026-02-01", None),
+        ("são paulo/2026-03-01/reviews.csv", 6, "2026-02-02", None)]
+    row, = read_city_files(spark, f"{folder}/raw", "calendar").collect()
+    assert tuple(row)[1:] == (5, "2026-03-01", "t", None, "$1,021.00", 2, 30)
+
+
+def test_csv_files_without_a_header_stop_the_load(spark, folder):
+    _write(folder, "a/2026-03-01/reviews.csv", "5,2026-02-01\n")
+    with pytest.raises(ValueError, match="without a header"):
+        read_city_files(spark, f"{folder}/raw", "reviews")
+
+
+def test_a_reloaded_city_loses_rows_that_fail_now(spark, folder):
+    # Made-up reviews of one city: valid at first, then with a date that doesn't exist.
+    for date, left in (("2026-02-01", 1), ("2026-02-30", 0)):
+        _write(folder, "a/2026-03-01/reviews.csv", f"listing_id,date\n5,{date}\n")
+        summary = ingest.ingest_city_files(spark, f"{folder}/raw", f"{folder}/store").collect()
+        assert [tuple(r) for r in summary] == [("a", "reviews", 1, left)]
+
+
+def test_changes_between_versions(spark, folder):
+    path = f"{folder}/t"
+    store.load_table(_listings(spark, [("1", 10, "a"), ("1", 10, "a"), ("2", 20, "b")]), path)
+    store.load_table(_listings(spark, [("1", 10, "a"), ("3", 30, "a")]), path)
+    changes = store.table_changes(spark, path, 1).collect()
+    assert sorted(tuple(r) for r in changes) == [("a", 2, 1, 1, 2), ("b", 1, 0, 0, 1)]
+    assert sorted(tuple(r) for r in store.table_changes(spark, path, 0).collect()) == [
+        ("a", 0, 2, 0, 2), ("b", 0, 1, 0, 1)]
+    unused = store.unused_folders(spark, path, 2)
+    assert [name.rpartition("/")[2] for name in unused] == ["city=a"]
+    assert store.unused_folders(spark, path, 1) == []
