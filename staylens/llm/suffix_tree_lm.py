@@ -15,10 +15,12 @@ enough, and last how much each context gains.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import slices, written
@@ -27,6 +29,7 @@ from staylens.llm.words import word_hashes
 CHUNK = 6_000_000
 LONGEST = 2
 SUPPORT = 16
+PRIOR = 4.0  # weight of the shorter context; new words stay likely after frequent contexts
 END = np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WORDS, GROUPS, GAINS = 0, 100, 200  # kinds of keys; the context's length is added
@@ -38,6 +41,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """The array compressed: the first bytes of all numbers, then the second ones, and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def expanded(data: bytes, dtype: type) -> np.ndarray:
+    """The array that ``squeezed`` compressed."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
 def pack_chunks(docs: DataFrame, learn: Column) -> DataFrame:
     """Texts as word numbers: chunks of about ``CHUNK`` bytes, longer texts by themselves."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +71,8 @@ def pack_chunks(docs: DataFrame, learn: Column) -> DataFrame:
             return pa.RecordBatch.from_pydict({
                 "doc_ids": [rows["doc_id"].to_pylist()], "sizes": [sizes.tolist()],
                 "learned": [learned.tolist()], "n_learned": [int(sizes[learned].sum())],
-                "words": [words.tobytes()], "tokens": [tokens.tobytes()]})
+                "words": [packed_keys(words)],
+                "tokens": [squeezed(tokens)]})
 
         for batch in batches:
             for part in slices([batch], text="text", rows=2000, max_bytes=CHUNK // 8):
@@ -74,13 +90,24 @@ def pack_chunks(docs: DataFrame, learn: Column) -> DataFrame:
               "words binary, tokens binary").withColumn("chunk", F.monotonically_increasing_id())
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys, compressed by their differences."""
+    return squeezed(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def plain_keys(data: bytes, kind: int) -> np.ndarray:
+    """The keys that ``packed_keys`` compressed."""
+    dtype = np.uint64 if kind == WORDS else np.uint32
+    return np.cumsum(expanded(data, dtype), dtype=dtype)
+
+
 class Chunk:
     """A chunk's texts as arrays with one place for each word and text end."""
 
     def __init__(self, row: dict, buckets: int, totals: list[dict]):
         self.id, self.buckets, self.doc_ids = row["chunk"], buckets, row["doc_ids"]
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.int32)
+        self.words = plain_keys(row["words"], WORDS)
+        self.tokens = expanded(row["tokens"], np.int32)
         self.word = self.words[self.tokens]
         sizes = np.array(row["sizes"])
         self.starts = np.cumsum(sizes) - sizes
@@ -117,23 +144,14 @@ class Chunk:
         new = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][:len(bucket)])
         for begin, end in zip(new, [*new[1:], len(codes)]):
             yield {"chunk": self.id, "kind": kind, "bucket": int(bucket[begin]),
-                   "keys": codes[begin:end].tobytes(), "sums": sums[begin:end].tobytes(),
+                   "keys": packed_keys(codes[begin:end]), "sums": squeezed(sums[begin:end]),
                    "different": 0}
 
     def total(self, kind: int, keys: np.ndarray) -> np.ndarray:
-        """The corpus's sum for every key, 0 where none came back."""
-        codes, sums = [np.zeros(0, np.uint64)], [np.zeros(0)]
-        for answer in sorted(self.totals.get(kind, []), key=lambda a: a["bucket"]):
-            found = np.frombuffer(answer["keys"], np.uint64 if kind == WORDS else np.uint32)
-            codes.append(found if kind == WORDS
-                         else found.astype(np.uint64) | np.uint64(answer["bucket"] << 32))
-            sums.append(np.frombuffer(answer["sums"], np.float64))
-        codes, sums = np.concatenate(codes), np.concatenate(sums)
-        if not len(codes):
-            return np.zeros(len(keys))
-        wanted = self._codes(kind, keys)
-        at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-        return np.where(codes[at] == wanted, sums[at], 0)
+        """The corpus's sum for every key; ``keys`` must be those asked for."""
+        number = np.unique(self._codes(kind, keys), return_inverse=True)[1]
+        answers = sorted(self.totals.get(kind, []), key=lambda a: a["bucket"])
+        return np.concatenate([expanded(a["sums"], np.float64) for a in answers] or [[]])[number]
 
 
 def walk(chunk: Chunk, turn: int, corpus: tuple[int, int]) -> Iterator[dict]:
@@ -162,14 +180,12 @@ def walk(chunk: Chunk, turn: int, corpus: tuple[int, int]) -> Iterator[dict]:
             return
         times = np.zeros(len(group))
         times[at] = chunk.total(GROUPS + length, group[at])
-        prior = seen[at] ** 0.75
+        prior = PRIOR * seen[at] ** 0.75
         if turn == length + 1:
             # What the context would have gained for each learned word, had it not seen this one.
-            own = at[chunk.learned[at]]
-            prior_own = seen[own] ** 0.75
-            without = ((np.maximum(times[own] - 1, 0) + prior_own * shorter[own])
-                       / (seen[own] - 1 + prior_own))
-            yield from chunk.ask(GAINS + length, context[own], np.log(without / shorter[own]))
+            without = (np.maximum(times[at] - 1, 0) + prior * shorter[at]) / (seen[at] - 1 + prior)
+            gained = np.where(chunk.learned[at], np.log(without / shorter[at]), 0)
+            yield from chunk.ask(GAINS + length, context[at], gained)
             if length == LONGEST:
                 return
             gains = np.zeros(len(at))
@@ -191,25 +207,22 @@ def walk(chunk: Chunk, turn: int, corpus: tuple[int, int]) -> Iterator[dict]:
 def add_up(sums: pa.Table) -> Iterator[dict]:
     """For every chunk the totals of its keys over all chunks of one bucket.
 
-    Groups seen once, contexts without a gain and words not learned are left out, as 0 stands for
-    them. One row more tells how many words are different.
+    Totals come in the order of the chunk's own keys, so they travel without them. Groups seen
+    once count as not seen. One row more tells how many words are different.
     """
     rows = sums.to_pylist()
     for kind in sorted({row["kind"] for row in rows}):
         own = [row for row in rows if row["kind"] == kind]
-        width = np.uint64 if kind == WORDS else np.uint32
-        keys = [np.frombuffer(row["keys"], width) for row in own]
+        keys = [plain_keys(row["keys"], kind) for row in own]
         different, number = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(number, np.concatenate(
-            [np.frombuffer(row["sums"], np.float64) for row in own]), len(different))
-        kept = totals >= 2 if GROUPS <= kind < GAINS else totals > 0
-        at = 0
-        for row, found in zip(own, keys):
-            places = number[at:at + len(found)]
-            at += len(found)
-            places = places[kept[places]]
-            yield row | {"keys": different[places].tobytes(), "sums": totals[places].tobytes()}
-        yield own[0] | {"chunk": -1, "keys": b"", "sums": b"", "different": int(kept.sum())}
+            [expanded(row["sums"], np.float64) for row in own]), len(different))
+        if GROUPS <= kind < GAINS:
+            totals[totals < 2] = 0
+        ends = np.cumsum([len(k) for k in keys])
+        for row, places in zip(own, np.split(number, ends[:-1])):
+            yield row | {"keys": b"", "sums": squeezed(totals[places])}
+        yield own[0] | {"chunk": -1, "keys": b"", "sums": b"", "different": int((totals > 0).sum())}
 
 
 def _as_table(rows: Iterator[dict], schema: pa.Schema) -> pa.Table:
@@ -223,6 +236,18 @@ SCORE_FIELDS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_
                           ("score", pa.float64())])
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each query as soon as it ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Every text's log10 probability under a suffix tree learned from the rows where ``learn``.
 
@@ -254,8 +279,10 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         else:
             asked = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
                 turn_on(turn, corpus, SUM_FIELDS), SUMS)
-        found = written(asked.groupBy("bucket").applyInArrow(
-            lambda sums: _as_table(add_up(sums), SUM_FIELDS), SUMS), "totals")
+        answered = asked.groupBy("bucket").applyInArrow(
+            lambda sums: _as_table(add_up(sums), SUM_FIELDS), SUMS)
+        with brief_shuffles(docs.sparkSession):
+            found = written(answered, "totals")
         if turn == 0:
             corpus = corpus[0], found.agg(F.sum("different")).first()[0] or 0
         answers = found.filter("chunk >= 0")
