@@ -25,7 +25,7 @@ Span = tuple[int, int, int]  # kind's place in KINDS, start, end (exclusive), in
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")  # never tries a number twice
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -52,15 +52,15 @@ def is_valid(kind: int, found: str) -> bool:
 
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns: leftmost matches of each kind, then those that are valid."""
-    spans, end, at = [], 0, text.find("@")
-    while at >= 0:  # the characters before an at sign, then the domain: linear in the text
-        before = text[end:at]
-        start = end + len(before.rstrip(LOCAL))
+    spans, end, since, at = [], 0, 0, text.find("@")
+    while at >= 0:  # the characters since the last at sign, then the domain: linear in the text
+        start = since + len(text[since:at].rstrip(LOCAL))
         domain = DOMAIN.match(text, at) if start < at else None
         if domain:
             end = domain.end()
             spans.append((0, start, end))
-        at = text.find("@", max(at + 1, end))
+        since = max(at + 1, end)
+        at = text.find("@", since)
     if DIGIT.search(text):
         for kind, pattern in ((1, IP), (2, CARD), (3, PHONE)):
             spans += [(kind, *m.span()) for m in pattern.finditer(text) if is_valid(kind, m[0])]

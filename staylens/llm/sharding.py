@@ -39,7 +39,8 @@ def share_out(counts: DataFrame, shards: int, points: int = 64) -> DataFrame:
     """Split each place's documents among shards that still have room.
 
     ``counts`` holds ``place`` and ``n``. Returns ``place`` and ``cuts``: documents ``first`` to
-    ``last`` (exclusive) of the place go to ``shard``, from its position ``slot`` on.
+    ``last`` (exclusive) of the place go to ``shard``, from its position ``slot`` on. ``ring_shard``
+    is the first shard on the ring, full or not.
     """
     order = " ".join("".join(f"{s:03d}" for s in row) for row in ring_order(shards, points))
     following = F.element_at(F.split(F.lit(order), " "), F.col("place") + 1)
@@ -48,7 +49,7 @@ def share_out(counts: DataFrame, shards: int, points: int = 64) -> DataFrame:
         lambda i: F.substr(following, 3 * i + 1, F.lit(3)).cast("int")).alias("shards"))
     ring = ordered.agg(F.sort_array(F.collect_list(F.struct("place", "n", "shards"))).alias("ring"),
                        F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
-    cut = "struct<place:int,first:bigint,last:bigint,shard:int,slot:bigint>"
+    cut = "struct<place:int,ring_shard:int,first:bigint,last:bigint,shard:int,slot:bigint>"
     room = f"(total div {shards} + if(s < total % {shards}, 1, 0) - a.used[s])"
     taken = f"least(p.n - a.done, {room})"
     return ring.selectExpr(f"""explode(aggregate(ring,
@@ -58,7 +59,7 @@ def share_out(counts: DataFrame, shards: int, points: int = 64) -> DataFrame:
             (a, s) -> if({taken} <= 0, a, named_struct(
                 'used', transform(a.used, (u, i) -> if(i = s, u + {taken}, u)),
                 'cuts', concat(a.cuts, cast(array(named_struct(
-                    'place', p.place, 'first', a.done, 'last', a.done + {taken},
+                    'place', p.place, 'ring_shard', p.shards[0], 'first', a.done, 'last', a.done + {taken},
                     'shard', s, 'slot', a.used[s])) as array<{cut}>)),
                 'done', a.done + {taken})),
             a -> named_struct('used', a.used, 'cuts', a.cuts)),
@@ -91,4 +92,4 @@ def shard_documents(docs: DataFrame, shards: int = 8, points: int = 64) -> DataF
             .withColumn("cut", cut)
             .select("doc_id", "size", "text_crc32", F.col("cut.shard").alias("shard"),
                     (F.col("cut.slot") + F.col("position") - F.col("cut.first")).alias("slot"),
-                    F.col("cuts")[0]["shard"].alias("ring_shard")))
+                    F.col("cuts")[0]["ring_shard"].alias("ring_shard")))
