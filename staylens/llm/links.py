@@ -143,8 +143,9 @@ def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``group`` of every linked node: the smallest node it reaches over links.
 
-    Links are first shortened within each task; those of several tasks that agree count once. Then, in each round, a node takes the smallest
-    group next to it and that group's own group. Rounds end when nothing changes.
+    Links are first shortened within each task; those of several tasks that agree count once.
+    Then, in each round, a node takes the smallest group next to it and that group's own group.
+    Rounds end when nothing changes.
     """
     short = written(links.select("a", "b").mapInArrow(forests, "a binary, b binary").distinct(),
                     "links")
