@@ -64,23 +64,31 @@ def available_next_days(calendar: DataFrame, listings: DataFrame, as_of: str,
             .orderBy(F.col("listing_details.rating").desc_nulls_last(), "listing_id", "city"))
 
 
+def seasonal_entries(runs: DataFrame, listings: DataFrame, room_type: str = ENTIRE_HOME,
+                     months: list[int] | None = None) -> DataFrame:
+    """For one room type, one row for every chosen month that a run touches, with its dates.
+
+    Each element of a run's month list that is among ``months`` gives one entry; repeated months
+    give repeated entries; there is no year filter. The room filter is a semi join, since no
+    listing column reaches the output.
+    """
+    months = months or WINTER_SPRING_MONTHS
+    homes = listings.filter(F.col("room_type") == room_type).select("city", "listing_id")
+    return (runs.join(homes, ["city", "listing_id"], "left_semi")
+            .select("listing_id", "city", "start_date", "end_date",
+                    F.posexplode("months").alias("pos", "month"))
+            .filter(F.col("month").isin(months)))
+
+
 def seasonal_availability(runs: DataFrame, listings: DataFrame,
                           room_type: str = ENTIRE_HOME,
                           months: list[int] | None = None) -> DataFrame:
-    """For one room type, every run touching the chosen months, as one array per listing.
+    """The :func:`seasonal_entries` of every listing as one array.
 
-    Each element of a run's month list that is among ``months`` gives one entry
-    holding that month and the whole run's dates; repeated months give repeated
-    entries; there is no year filter. The room filter is a semi join, since no
-    listing column reaches the output. Entries are ordered by run start, then
-    position in the run's month list; rows by listing id as text, then city.
+    Entries are ordered by run start, then position in the run's month list; rows by listing id
+    as text, then city.
     """
-    months = months or WINTER_SPRING_MONTHS
-    homes = listings.filter(F.col("room_type") == room_type).select("city", "listing_id")
-    entries = (runs.join(homes, ["city", "listing_id"], "left_semi")
-               .select("listing_id", "city", "start_date", "end_date",
-                       F.posexplode("months").alias("pos", "month"))
-               .filter(F.col("month").isin(months)))
+    entries = seasonal_entries(runs, listings, room_type, months)
     entry = F.struct(F.col("start_date").alias("s"), F.col("pos").alias("p"),
                      F.struct(F.col("month").cast("int").alias("month"),
                               F.col("start_date").alias("start_date"),
@@ -92,10 +100,9 @@ def seasonal_availability(runs: DataFrame, listings: DataFrame,
             .orderBy("listing_id", "city"))
 
 
-def seasonal_availability_counts(seasonal: DataFrame) -> DataFrame:
+def seasonal_availability_counts(entries: DataFrame) -> DataFrame:
     """Per city and month: listings with an entry for that month, and the number of entries."""
-    return (seasonal.select("city", "listing_id", F.explode("availability").alias("a"))
-            .groupBy("city", F.col("a.month").alias("month"))
+    return (entries.groupBy("city", F.col("month").cast("int").alias("month"))
             .agg(F.count_distinct("listing_id").alias("listings"),
                  F.count(F.lit(1)).alias("entries")))
 

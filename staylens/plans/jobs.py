@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,7 +183,8 @@ def seasonal_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_availability_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and winter or spring month: entire homes with entries, and entries."""
-    return reports.seasonal_availability_counts(seasonal_availability(spark, data_dir))
+    return reports.seasonal_availability_counts(reports.seasonal_entries(
+        free_runs(spark, data_dir), listings(spark, data_dir)))
 
 
 def availability_horizon_counts(spark: SparkSession, data_dir: str,
@@ -385,7 +387,7 @@ def listing_versions(spark: SparkSession, data_dir: str, store: str | None = Non
     """
     store = store or new_work_folder(spark, "listing-history")
     raw = read_raw(spark, data_dir, "listings")
-    batches = history.scrape_batches(raw)
+    batches = history.scrape_batches(raw).persist(StorageLevel.DISK_ONLY)  # cleaned once
     last_round = batches.agg(F.max("round")).first()[0] or 0
     current = spark.createDataFrame([], schemas.LISTING_HISTORY)
     for k in range(1, last_round + 1):
@@ -393,6 +395,7 @@ def listing_versions(spark: SparkSession, data_dir: str, store: str | None = Non
         version = f"{store}/listing_history/version={k}"
         merged.write.parquet(version)
         current = spark.read.schema(schemas.LISTING_HISTORY).parquet(version)
+    batches.unpersist()
     return current
 
 

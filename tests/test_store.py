@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -251,9 +252,13 @@ def test_streamed_reviews_join_those_loaded_before(spark, folder):
     stream_review_ingest(spark, f"{folder}/arrivals", folder)
     stored = store.read_table(spark, path)
     assert sorted(r["city"] for r in stored.collect()) == ["a", "a", "b"]
-    # A replay of the last batch adds nothing.
-    store.write_cities(stored, path, store.APPEND, batch=("review_ingest", 1))
+    # A replay of the last batch adds nothing; a stream of its own starts with its first batch.
+    with open(f"{folder}/_checkpoints/review_ingest/metadata") as f:
+        store.write_cities(stored, path, store.APPEND, batch=(json.load(f)["id"], 1))
     assert store.read_table(spark, path).count() == 3
+    raw("c", 4).write.parquet(f"{folder}/more")
+    stream_review_ingest(spark, f"{folder}/more", folder, checkpoint=f"{folder}/second")
+    assert store.read_table(spark, path).count() == 4
 
 
 def test_runs_and_rejects_are_written(spark, folder, data_root):
