@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.paths import city_of
-from staylens.operators import (cleaning, guests, history, neighbours, pricing, quality, reports,
-                                runs, stays)
+from staylens.operators import (cleaning, estimates, forecasts, guests, history, neighbours, pricing,
+                                quality, reports, runs, stays)
 from staylens.plans import ingest
 from staylens.session import checkpoint_dir, new_work_folder
 from staylens.sources import export, schemas
@@ -376,6 +376,24 @@ def host_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.host_market_share(owned, calendar(spark, data_dir))
 
 
+def review_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """Expected reviews per city in the coming months, with the method's error in the last year."""
+    return forecasts.review_volume_forecast(reviews(spark, data_dir), horizon)
+
+
+def price_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A nightly price per listing and calendar month, learned from the city's other listings."""
+    return estimates.price_suggestion(listings(spark, data_dir), calendar(spark, data_dir))
+
+
+def price_band_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each listing's cluster by price and size among up to ``k`` of its city."""
+    homes = listings(spark, data_dir)
+    path = new_work_folder(spark, "price-points")
+    estimates.cluster_points(homes).write.parquet(path)  # read again in every round
+    return estimates.price_band_clusters(homes, spark.read.parquet(path), k)
+
+
 # ---- history across scrapes ----------------------------------------------------------
 
 def listing_versions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
