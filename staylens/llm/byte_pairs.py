@@ -2,7 +2,8 @@
 
 Texts are split by the vocabulary's pattern. Words that a worker has not met become rows of
 padded matrices, grouped by length. In each round every row merges its leftmost pair of lowest
-rank; finished rows leave the matrix.
+rank; finished rows leave the matrix. Very long words are rows of their own, which merge all places
+of that pair at once wherever this gives the same ids.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # The pattern always starts a new match before a space that a word follows.
 WORD_START = re.compile(r" (?=\S)")
 NO_PAIR = np.int32(2**31 - 1)
+LONG_WORD = 1024
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -98,7 +100,9 @@ class ByteLevelEncoder:
         buckets = defaultdict(list)
         for i, word in enumerate(words):
             whole = self._ranks.get(word)
-            if whole is None and word:
+            if whole is None and len(word) > LONG_WORD:
+                out[i] = self._merge_long(word)
+            elif whole is None and word:
                 buckets[(len(word) - 1).bit_length()].append(i)
             elif word:
                 out[i] = np.array([whole], np.int32)
@@ -142,6 +146,33 @@ class ByteLevelEncoder:
             ranks[every, before] = np.where(best > 0, self._pairs.ranks(left, lowest),
                                             ranks[every, before])
 
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Ids of one word, merging every place of the lowest-ranked pair in a round.
+
+        One at a time, from the left, the merges would give the same as long as none of them makes
+        a pair that must be merged before the next place. Places after such a one wait.
+        """
+        ids = self._bytes[np.frombuffer(word, np.uint8)]
+        ranks = self._pairs.ranks(ids[:-1], ids[1:])
+        while len(ranks) and (lowest := ranks.min()) != NO_PAIR:
+            at = np.flatnonzero(ranks == lowest)
+            # Of places that overlap in a chain, every other one is left to merge.
+            starts = np.r_[True, np.diff(at) > 1]
+            at = at[(at - np.maximum.accumulate(np.where(starts, at, 0))) % 2 == 0]
+            around = np.r_[-1, ids, -1]  # -1 is no id
+            left = np.where(np.r_[False, np.diff(at) == 2], lowest, around[at])
+            merged = np.full(len(at), lowest)
+            urgent = np.minimum(self._pairs.ranks(left, merged),
+                                self._pairs.ranks(merged, around[at + 3])) <= lowest
+            if urgent.any():
+                at = at[:urgent.argmax() + 1]
+            ids[at] = lowest
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at)
+            at -= np.arange(len(at))
+            changed = np.r_[at[at > 0] - 1, at[at < len(ranks)]]
+            ranks[changed] = self._pairs.ranks(ids[changed], ids[changed + 1])
+        return ids
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; null counts as empty."""
         known, extra = self._known, {}
