@@ -1,23 +1,26 @@
 """MinHash fingerprints of documents.
 
 A fingerprint holds, for many universal hash functions, the smallest hash of the text's
-five-word shingles. The share of equal entries estimates how alike two texts are.
+five-word shingles. The share of equal entries estimates how alike two texts are. Texts whose
+fingerprints share a band of entries are compared exactly.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import slices, written
 from staylens.llm.links import Alike, linked_groups, links_in_buckets, shared_buckets
-from staylens.llm.shingles import shingle_hashes
+from staylens.llm.shingles import mixed, shingle_hashes
 
 HASHES = 128
+BAND_ROWS = 6
 _random = np.random.default_rng(10)
 FACTORS = _random.integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _random.integers(0, 2**63, HASHES, np.uint64)
@@ -74,8 +77,8 @@ def edited(text: str, following: str) -> str:
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of every whole text and of its edited form, and how alike they are.
 
-    Returns ``doc_id``, ``n_chars``, ``edited_text``, ``fingerprint``, ``edited_fingerprint``
-    (binary), ``near_edited`` and ``near_next``. Null texts count as empty; equal texts have equal
+    Returns ``doc_id``, ``text_key`` (the text's MD5 hash), ``n_chars``, ``edited_text``,
+    ``fingerprint``, ``edited_fingerprint`` (binary), ``near_edited`` and ``near_next``. Null texts count as empty; equal texts have equal
     fingerprints; of rows with one id, the smaller text comes first; a single document follows
     itself; an empty table gives no rows; other columns are left out.
     """
@@ -92,38 +95,81 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
             after = np.roll(own, -1, 0)
             after[other] = prints[2 * n:]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
+                [batch.column("doc_id"),
+                 pa.array([hashlib.md5(t.encode()).digest() for t in texts], pa.binary()),
+                 pa.array([len(t) for t in texts], pa.int64()),
                  pa.array(edits), pa.array([p.tobytes() for p in own], pa.binary()),
                  pa.array([p.tobytes() for p in changed], pa.binary()),
                  pa.array(likeness(own, changed)), pa.array(likeness(own, after))],
-                ["doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint",
+                ["doc_id", "text_key", "n_chars", "edited_text", "fingerprint", "edited_fingerprint",
                  "near_edited", "near_next"])
 
     return with_next_text(docs).mapInArrow(
-        sign, "doc_id long, n_chars long, edited_text string, fingerprint binary, "
-              "edited_fingerprint binary, near_edited double, near_next double")
+        sign, "doc_id long, text_key binary, n_chars long, edited_text string, "
+              "fingerprint binary, edited_fingerprint binary, near_edited double, near_next double")
 
 
-def matching_groups(signed: DataFrame, threshold: float = 0.8, rows: int = 5) -> DataFrame:
-    """``fingerprint`` and ``match_id``: the smallest id among documents alike, over any links.
+def text_key() -> Column:
+    """The MD5 hash of ``text``; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
-    ``signed`` holds ``doc_id`` and ``fingerprint``. Fingerprints that agree on a whole band of
-    ``rows`` entries are compared by their share of equal entries, which estimates the Jaccard
-    similarity; equal fingerprints count as one.
+
+def compare_shingles(texts: list[str], threshold: float) -> Alike:
+    """Tells which texts share ``threshold`` or more of their shingles (Jaccard similarity)."""
+    sets = [np.unique(shingle_hashes([text])[0]) for text in texts]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.r_[0, np.cumsum(sizes)]
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    own = np.zeros(len(shingle), np.int64)
+
+    def alike(i: int, start: int) -> np.ndarray:
+        mine = shingle[starts[i]:starts[i + 1]]
+        own[mine] = 1
+        common = np.add.reduceat(own[shingle[starts[start]:]], starts[start:-1] - starts[start])
+        own[mine] = 0
+        return common >= threshold * (sizes[i] + sizes[start:] - common)
+
+    return alike
+
+
+def matching_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``text_key`` and ``match_id`` of every text of which there are copies or others like it.
+
+    Texts whose fingerprints agree on a whole band of ``BAND_ROWS`` entries are compared by their
+    shingles: those with a Jaccard similarity of ``threshold`` or more match, and so do texts that
+    links between matching ones join. ``match_id`` is the smallest id among their documents, and
+    ``text_key`` the MD5 hash of the text. Null texts count as empty, equal texts as one; repeated
+    rows are copies; an empty table gives no rows; columns other than ``doc_id`` and ``text`` are
+    left out.
     """
-    width = 4 * rows
-
-    def compare(found: list[bytes]) -> Alike:
-        prints = np.frombuffer(b"".join(found), "<u4").reshape(-1, HASHES)
-        return lambda i, start: likeness(prints[i], prints[start:]) >= threshold
-
-    nodes = written(signed.groupBy(F.col("fingerprint").alias("node"))
-                    .agg(F.min("doc_id").alias("first")), "fingerprints")
-    bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // rows - 1)), lambda i: F.xxhash64(
-        i, F.substring(F.col("node"), i * width + 1, F.lit(width))))
-    members = shared_buckets(nodes.withColumn("bands", bands))
-    groups = linked_groups(links_in_buckets(
-        members, nodes.select("node", F.col("node").alias("content")), compare))
-    named = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    bands = HASHES // BAND_ROWS
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text="text", max_bytes=400_000):
+            prints = fingerprints(batch.column("text").to_pylist())[:, :bands * BAND_ROWS]
+            rows = prints.reshape(len(prints), bands, BAND_ROWS).astype(np.uint64)
+            keys = mixed((rows * FACTORS[:BAND_ROWS]).sum(2, dtype=np.uint64) ^ TERMS[:bands])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(keys) + 1) * bands, pa.int32()),
+                    pa.array(keys.view(np.int64).ravel()))], ["doc_id", "text_key", "bands"])
+
+    keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_key().alias("text_key"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    signed = keyed.mapInArrow(sign, "doc_id long, text_key binary, bands array<long>")
+    nodes = written(signed.groupBy(F.col("text_key").alias("node")).agg(
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.first("bands").alias("bands")), "fingerprint-bands")
+    members = shared_buckets(nodes)
+    # Only texts that share a band are read again, each from the row with its smallest id.
+    wanted = members.select("node").distinct().join(nodes.select("node", "first"), "node")
+    texts = (keyed.join(wanted, (F.col("text_key") == F.col("node"))
+                        & F.col("doc_id").eqNullSafe(F.col("first")))
+             .select("node", F.col("text").alias("content")).dropDuplicates(["node"]))
+    groups = linked_groups(links_in_buckets(members, texts,
+                                            lambda found: compare_shingles(found, threshold)))
+    named = (nodes.select("node", "first", "copies").join(groups, "node", "left")
+             .filter("group is not null or copies > 1")
+             .withColumn("group", F.coalesce("group", "node")))
     least = named.groupBy("group").agg(F.min("first").alias("match_id"))
-    return named.join(least, "group").select(F.col("node").alias("fingerprint"), "match_id")
+    return named.join(least, "group").select(F.col("node").alias("text_key"), "match_id")

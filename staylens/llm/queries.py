@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.llm import (byte_pairs, fingerprints, metric_search, near_duplicates, packing,
                           periodic_runs, personal_data, quality, sharding, suffix_tree_lm,
                           token_counts, token_files)
-from staylens.llm.frames import read_table
+from staylens.llm.frames import read_table, written
 from staylens.llm.token_ids import tokenizer_file
 from staylens.session import new_work_folder
 
@@ -97,12 +97,19 @@ def byte_level_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, that of its edited text, and their likeness."""
-    signed = fingerprints.fingerprint_edits(read_table(spark, data_dir, "documents"))
+    """Every document's fingerprint, that of its edited text, and their likeness.
+
+    ``match_id`` is the smallest id among the documents like this one, itself included.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    # One small row for each text that has copies or others like it.
+    matches = written(fingerprints.matching_groups(docs), "matches")
+    signed = fingerprints.fingerprint_edits(docs).join(matches, "text_key", "left")
     return signed.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256)
                          .alias("edited_sha256"), F.hex("fingerprint").alias("fingerprint"),
                          F.hex("edited_fingerprint").alias("edited_fingerprint"),
-                         "near_edited", "near_next")
+                         "near_edited", "near_next",
+                         F.coalesce("match_id", "doc_id").alias("match_id"))
 
 
 def run_digests(docs: DataFrame) -> DataFrame:
