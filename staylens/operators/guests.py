@@ -1,4 +1,4 @@
-"""What guests write about, and where they go next."""
+"""What guests write about, where they go next, and which homes they have in common."""
 
 from __future__ import annotations
 
@@ -55,3 +55,52 @@ def guest_travel_flows(reviews: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("trips"), F.count_distinct("reviewer_id").alias("guests"),
                   F.avg(F.date_diff("next_date", "date")).alias("average_days")))
     return flows.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy("from_city")))
+
+
+def guests_also_stayed(reviews: DataFrame, k: int = 10, busy_stays: int = 500) -> DataFrame:
+    """The ``k`` listings that share most guests with each listing.
+
+    A guest is a reviewer, whatever the number of their reviews. ``similarity`` is the number of
+    shared guests divided by that of the guests of either listing; it decides between equal numbers
+    of shared guests, then the other listing's city and id do.
+
+    Listings of one guest are paired unless there are more than ``busy_stays``. Such busy guests are
+    handled by the set of them that a listing has. Whatever the listing, those of one set rank by
+    their number of guests unless other guests link them too, and then they are paired already. So
+    the first ``k`` of each set, and one more in place of the listing itself, are all that can count.
+    """
+    key, other_key = ["city", "listing_id"], ["other_city", "other_listing_id"]
+    stays = without_cancellation_notices(reviews).select("reviewer_id", *key).distinct()
+    busy = (stays.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("stays"))
+            .filter(F.col("stays") > busy_stays).select("reviewer_id", F.lit(True).alias("is_busy")))
+    stays = stays.join(busy, "reviewer_id", "left")
+    sizes = stays.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("guests"),
+        F.sort_array(F.collect_set(F.when(F.col("is_busy"), F.col("reviewer_id")))).alias("busy"))
+    others = sizes.toDF(*other_key, "other_guests", "other_busy")
+    different = (F.col("city") != F.col("other_city")) | (F.col("listing_id") != F.col("other_listing_id"))
+
+    few = stays.filter(F.col("is_busy").isNull()).drop("is_busy")
+    paired = (few.join(few.toDF("reviewer_id", *other_key), "reviewer_id").filter(different)
+              .groupBy(*key, *other_key).agg(F.count(F.lit(1)).alias("shared")))
+
+    in_set = Window.partitionBy("other_busy").orderBy("other_guests", *other_key)
+    first = (others.filter(F.size("other_busy") > 0)
+             .withColumn("place", F.row_number().over(in_set)).filter(F.col("place") <= k + 1))
+    sets = first.filter(F.col("place") == 1).select(F.col("other_busy").alias("busy"))
+    near_set = Window.partitionBy("busy").orderBy(F.desc("common"), "other_guests", *other_key)
+    near = (sets.select("busy", F.explode("busy").alias("guest"))
+            .join(first.select(*other_key, "other_guests", F.explode("other_busy").alias("guest")), "guest")
+            .groupBy("busy", *other_key, "other_guests").agg(F.count(F.lit(1)).alias("common"))
+            .withColumn("place", F.row_number().over(near_set)).filter(F.col("place") <= k + 1))
+    by_set = (sizes.join(near.select("busy", *other_key), "busy").filter(different)
+              .select(*key, *other_key, F.lit(0).cast("bigint").alias("shared")))
+
+    shared = F.col("shared") + F.size(F.array_intersect("busy", "other_busy"))
+    links = (paired.unionByName(by_set).groupBy(*key, *other_key).agg(F.sum("shared").alias("shared"))
+             .join(sizes, key).join(others, other_key).withColumn("shared_guests", shared)
+             .withColumn("similarity", F.col("shared_guests") / (
+                 F.col("guests") + F.col("other_guests") - F.col("shared_guests"))))
+    order = Window.partitionBy(*key).orderBy(F.desc("shared_guests"), F.desc("similarity"), *other_key)
+    return (links.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select(*key, "rank", *other_key, "shared_guests", "similarity"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.operators.reports import amenity_list, without_cancellation_notices
 from staylens.operators.runs import min_stay_spans
 
 MONEY_TOTAL = "decimal(22,2)"
@@ -148,3 +149,56 @@ def approx_monthly_price_median(calendar: DataFrame, accuracy: int = 10000) -> D
             .agg(F.count(F.lit(1)).alias("days"),
                  F.percentile_approx("price", 0.5, accuracy).cast("decimal(12,2)")
                  .alias("median_price")))
+
+
+def amenity_price_effect(listings: DataFrame) -> DataFrame:
+    """What listings with an amenity cost beside similar ones without it, per city and amenity.
+
+    Similar listings share city, room type and number of guests. Only listings with a similar one
+    that lacks the amenity are compared; ``price_without`` is the mean of what those cost. Listings
+    whose amenities can't be read are left out.
+
+    Prices without an amenity are a group's total less the prices with it, so listings are never
+    paired.
+    """
+    alike = ["city", "room_type", "accommodates"]
+    read = (listings.select(*alike, "nightly_price", amenity_list().alias("names"))
+            .filter(F.col("names").isNotNull()))
+    groups = read.groupBy(*alike).agg(F.count(F.lit(1)).alias("group_listings"),
+                                      F.sum("nightly_price").alias("group_prices"))
+    holding = (read.select(*alike, "nightly_price", F.explode(F.array_distinct("names")).alias("amenity"))
+               .filter(F.col("amenity").isNotNull())
+               .groupBy(*alike, "amenity").agg(F.count(F.lit(1)).alias("n"),
+                                               F.sum("nightly_price").alias("prices")))
+    lacking = F.col("group_listings") - F.col("n")
+    mean_without = (F.col("group_prices") - F.col("prices")).cast("double") / lacking
+    return (holding.join(groups, alike).filter(lacking > 0)
+            .groupBy("city", "amenity")
+            .agg(F.sum("n").alias("listings"),
+                 (F.sum("prices").cast("double") / F.sum("n")).alias("price_with"),
+                 (F.sum(F.col("n") * mean_without) / F.sum("n")).alias("price_without"))
+            .withColumn("price_ratio", F.when(F.col("price_without") != 0,
+                                              F.col("price_with") / F.col("price_without"))))
+
+
+def review_based_income(listings: DataFrame, calendar: DataFrame, reviews: DataFrame,
+                        scrapes: DataFrame, stays_per_review: int = 2,
+                        usual_stay: int = 3) -> DataFrame:
+    """Rented nights and income of each listing in the year before its city's latest scrape.
+
+    Calendars show nights that hosts block as booked, so stays are estimated from reviews: each
+    stands for ``stays_per_review`` stays of ``usual_stay`` nights, or of the listing's smallest
+    minimum stay if that is longer. ``scrapes`` holds each ``city`` with its latest ``scrape``.
+    """
+    key = ["city", "listing_id"]
+    last_year = (F.col("date") >= F.date_sub("scrape", 365)) & (F.col("date") < F.col("scrape"))
+    counts = (without_cancellation_notices(reviews).join(scrapes, "city").filter(last_year)
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("reviews")))
+    shortest = calendar.groupBy(*key).agg(F.min("minimum_nights").alias("shortest_stay"))
+    rented = F.col("reviews") * stays_per_review * F.col("stay_nights")
+    return (listings.select(*key, "nightly_price").join(counts, key, "left").join(shortest, key, "left")
+            .select(*key, "nightly_price", F.coalesce("reviews", F.lit(0)).alias("reviews"),
+                    F.greatest(F.lit(usual_stay), "shortest_stay").alias("stay_nights"))
+            .withColumn("rented_nights", F.least(rented, F.lit(365).cast("bigint")))
+            .select(*key, "reviews", "stay_nights", "rented_nights",
+                    (F.col("rented_nights") * F.col("nightly_price")).cast(MONEY_TOTAL).alias("income")))

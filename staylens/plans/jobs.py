@@ -352,6 +352,11 @@ def guest_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return guests.guest_travel_flows(reviews_detailed(spark, data_dir))
 
 
+def guests_also_stayed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The listings that share most guests with each listing."""
+    return guests.guests_also_stayed(reviews_detailed(spark, data_dir), k)
+
+
 # ---- advice for guests and hosts -------------------------------------------------------
 
 def cheapest_stays(spark: SparkSession, data_dir: str, nights: int = 7, guests: int = 2) -> DataFrame:
@@ -376,6 +381,21 @@ def host_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.host_market_share(owned, calendar(spark, data_dir))
 
 
+def amenity_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of otherwise similar listings with and without each amenity."""
+    return pricing.amenity_price_effect(listings(spark, data_dir))
+
+
+def review_based_income(spark: SparkSession, data_dir: str, stays_per_review: int = 2,
+                        usual_stay: int = 3) -> DataFrame:
+    """Each listing's rented nights and income in the last year, estimated from its reviews."""
+    scrapes = (cleaning.with_origin(read_raw(spark, data_dir, "listings"))
+               .groupBy("city").agg(F.max("scrape").alias("scrape")))
+    return pricing.review_based_income(listings(spark, data_dir), calendar(spark, data_dir),
+                                       reviews_detailed(spark, data_dir), scrapes,
+                                       stays_per_review, usual_stay)
+
+
 def review_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Expected reviews per city in the coming months, with the method's error in the last year."""
     return forecasts.review_volume_forecast(reviews(spark, data_dir), horizon)

@@ -684,6 +684,58 @@ FROM visits a JOIN visits b ON b.reviewer_id = a.reviewer_id AND b.date = (
   SELECT min(date) FROM visits n WHERE n.reviewer_id = a.reviewer_id AND n.date > a.date)
 GROUP BY a.city, b.city"""
 
+_GUEST_REVIEWS = r"""
+guest_reviews AS (
+  SELECT * FROM clean_reviews_detailed WHERE NOT regexp_full_match(trim(comments),
+    '\[system notice\] Stay cancelled by the host [0-9]+ days ahead of check-in\.'))"""
+
+LISTINGS_WITH_SHARED_GUESTS_SQL = _with(_CLEAN_REVIEWS_DETAILED, _GUEST_REVIEWS) + """
+, stays AS (SELECT DISTINCT city, listing_id, reviewer_id FROM guest_reviews),
+sizes AS (SELECT city, listing_id, count(*) AS n FROM stays GROUP BY ALL),
+pairs AS (
+  SELECT a.city, a.listing_id, b.city AS other_city, b.listing_id AS other_listing_id,
+         count(*) AS shared_guests
+  FROM stays a JOIN stays b ON b.reviewer_id = a.reviewer_id
+    AND (b.city, b.listing_id) <> (a.city, a.listing_id)
+  GROUP BY ALL)
+SELECT p.city, p.listing_id, CAST(row_number() OVER (
+         PARTITION BY p.city, p.listing_id
+         ORDER BY shared_guests DESC, a.n + b.n - shared_guests, other_city, other_listing_id) AS INTEGER) AS rank,
+       other_city, other_listing_id, shared_guests, shared_guests / (a.n + b.n - shared_guests) AS similarity
+FROM pairs p JOIN sizes a ON a.city = p.city AND a.listing_id = p.listing_id
+JOIN sizes b ON b.city = p.other_city AND b.listing_id = p.other_listing_id
+QUALIFY rank <= 10"""
+
+AMENITY_PRICE_EFFECTS_SQL = _with(_CLEAN_LISTINGS) + """
+, named AS (
+  SELECT city, room_type, accommodates, listing_id, CAST(nightly_price AS DOUBLE) AS price,
+         TRY_CAST(json(amenities) AS VARCHAR[]) AS names
+  FROM clean_listings WHERE json_valid(amenities) AND json_type(amenities) = 'ARRAY'),
+compared AS (
+  SELECT h.city, h.amenity, h.listing_id, h.price, avg(o.price) AS counterpart
+  FROM (SELECT *, unnest(list_distinct(names)) AS amenity FROM named) h
+  JOIN named o ON o.city = h.city AND o.room_type = h.room_type AND o.accommodates = h.accommodates
+    AND NOT list_contains(o.names, h.amenity)
+  GROUP BY ALL)
+SELECT city, amenity, count(*) AS listings, avg(price) AS price_with, avg(counterpart) AS price_without,
+       CASE WHEN avg(counterpart) <> 0 THEN avg(price) / avg(counterpart) END AS price_ratio
+FROM compared GROUP BY city, amenity"""
+
+INCOME_FROM_REVIEWS_SQL = _with(_CLEAN_LISTINGS, _CLEAN_CALENDAR, _CLEAN_REVIEWS_DETAILED,
+                                _GUEST_REVIEWS) + """
+, counted AS (
+  SELECT l.city, l.listing_id, l.nightly_price,
+         (SELECT count(*) FROM guest_reviews r
+          WHERE r.city = l.city AND r.listing_id = l.listing_id AND r.date < s.latest
+            AND s.latest - r.date <= 365) AS reviews,
+         greatest(3, coalesce((SELECT min(minimum_nights) FROM clean_calendar c
+                               WHERE c.city = l.city AND c.listing_id = l.listing_id), 3)) AS stay_nights
+  FROM clean_listings l LEFT JOIN (SELECT city, max(scrape) AS latest FROM lrows GROUP BY city) s
+    ON s.city = l.city)
+SELECT city, listing_id, reviews, stay_nights, least(365, reviews * 2 * stay_nights) AS rented_nights,
+       least(365, reviews * 2 * stay_nights) * nightly_price AS income
+FROM counted"""
+
 # ---- loads and exports --------------------------------------------------------------------
 
 INGEST_SUMMARY_SQL = _with(_CLEAN_LISTINGS, _CLEAN_CALENDAR, _CLEAN_REVIEWS) + """
@@ -759,6 +811,9 @@ def all_sql() -> dict[str, str]:
         "host_market_share": HOST_MARKET_SHARES_SQL,
         "distinctive_review_words": DISTINCTIVE_REVIEW_WORDS_SQL,
         "guest_travel_flows": GUEST_TRIPS_BETWEEN_CITIES_SQL,
+        "guests_also_stayed": LISTINGS_WITH_SHARED_GUESTS_SQL,
+        "amenity_price_effect": AMENITY_PRICE_EFFECTS_SQL,
+        "review_based_income": INCOME_FROM_REVIEWS_SQL,
         "ingest_cities": INGEST_SUMMARY_SQL,
         "export_city_json": CLEAN_LISTINGS_SQL,
         "export_runs_csv": RUN_MARKET_PRICE_SQL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -83,3 +84,25 @@ def test_words_count_once_per_review_whatever_their_case_and_markup(spark):
                      ("x", "lovely"): (2, "lovely", 1, 0.5, 0.5),
                      ("y", "café"): (1, "café", 1, 0.5, 0.0),
                      ("y", "lovely"): (2, "lovely", 1, 0.5, 0.5)}
+
+
+@pytest.mark.parametrize("busy_stays", [1, 6, 1000])
+def test_busy_guests_count_like_all_others(spark, busy_stays):
+    # Made-up stays: one guest was nearly everywhere, some were in many places, most in a few.
+    rng = random.Random(3)
+    homes = [(rng.choice("xy"), str(i)) for i in range(60)]
+    stays = {("everywhere", home) for home in homes[5:]}
+    for guest in range(40):
+        stays |= {(str(guest), home) for home in rng.sample(homes, 12 if guest < 4 else rng.randint(1, 4))}
+    rows = [(guest, *home, "Nice") for guest, home in sorted(stays)] * 2
+    found = guests.guests_also_stayed(spark.createDataFrame(
+        rows, "reviewer_id string, city string, listing_id string, comments string"), 3, busy_stays)
+    seen = defaultdict(set)
+    for guest, home in stays:
+        seen[home].add(guest)
+    expected = []
+    for home, own in seen.items():
+        ranked = sorted((-len(own & other), -len(own & other) / len(own | other), *name)
+                        for name, other in seen.items() if name != home and own & other)
+        expected += [(*home, i, *row[2:], -row[0], -row[1]) for i, row in enumerate(ranked[:3], 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
