@@ -89,12 +89,27 @@ def _curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> QualityModel | None:
+def _filled(pieces: DataFrame, text_bytes: int, shape_bytes: int) -> tuple[bytes, bytes]:
+    """Different pieces in the order of their hashes, and their shapes, until both sizes are reached."""
+    text, shapes = bytearray(), bytearray()
+    for row in pieces.distinct().orderBy(F.xxhash64("piece"), "piece").toLocalIterator():
+        piece = row["piece"].encode()
+        if len(text) < text_bytes:
+            text += piece
+        shapes += shape(piece)
+        if len(text) >= text_bytes and len(shapes) >= shape_bytes:
+            break
+    return bytes(text[:text_bytes]), bytes(shapes[:shape_bytes])
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000,
+                text_bytes: int = 131_072, shape_bytes: int = 32_768) -> QualityModel | None:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) of documents.
 
     At most ``per_class`` labelled documents of each class take part, chosen by a hash of their
     id. Half of them fill the dictionaries, the others fit the curve, weighted to the shares of
-    all labels. Without labelled documents of both classes there is no model (None).
+    all labels. Dictionaries hold ``text_bytes`` of text and ``shape_bytes`` of its shape at most, in
+    pieces of up to 1,000 characters; copies of a piece count once. Without labelled documents of both classes there is no model (None).
     """
     labels = labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1))
     counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
@@ -109,16 +124,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Qu
     pieces = (sample.filter(for_dictionary)
               .select("quality", F.explode(F.regexp_extract_all("text", F.lit("(?s).{1,1000}"),
                                                                 F.lit(0))).alias("piece")))
-    text, shapes = [], []
-    for quality in (0, 1):
-        rows = (pieces.filter(F.col("quality") == quality)
-                .orderBy(F.xxhash64("piece"), "piece").limit(400).collect())
-        parts = [r["piece"].encode() for r in rows]
-        text.append(b"".join(parts)[:131_072])
-        shapes.append(b"".join(shape(p)[:400] for p in parts)[:32_768])
+    text, shapes = zip(*(_filled(pieces.filter(F.col("quality") == quality).select("piece"),
+                                 text_bytes, shape_bytes) for quality in (0, 1)))
     if min(map(len, text)) < 8:
         return None
-    model = QualityModel((text[0], text[1]), (shapes[0], shapes[1]))
+    model = QualityModel(text, shapes)
     rest = sample.filter(~for_dictionary)
     rows = _with_features(rest, model).join(F.broadcast(chosen), "doc_id").collect()
     y = np.array([r["quality"] for r in rows], float)
