@@ -7,7 +7,6 @@ fingerprints share a band of entries are compared exactly.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,16 +40,19 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).mean(1)
 
 
-def with_next_text(docs: DataFrame, parts: int | None = None) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``: the text of the document with the next larger id.
+def with_next_text(docs: DataFrame, matches: DataFrame | None = None,
+                   parts: int | None = None) -> DataFrame:
+    """``doc_id``, ``text``, ``next_text`` (that of the next larger id) and ``match_id``.
 
     The document with the largest id is followed by the first. Ids are cut into ranges; the first
     document of a range is also sent to the range before it, so no range needs another one.
+    ``match_id`` comes from ``matches`` (see :func:`matching_groups`) and is null without a match. It
+    travels to the texts' ranges as rows of its own, so that texts move once.
     """
     spark = docs.sparkSession
     parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63))  # null ids come first
-    rows = docs.select("doc_id", "text", key.alias("key"))
+    rows = docs.select("doc_id", "text", key.alias("key"), text_key().alias("text_key"))
     cuts = sorted(set(rows.approxQuantile("key", [i / parts for i in range(1, parts)], 0.001)))
     limits = F.lit([int(c) for c in cuts]) if cuts else F.array().cast("array<bigint>")
     # Ranges are numbered by the limits below their ids.
@@ -58,14 +60,23 @@ def with_next_text(docs: DataFrame, parts: int | None = None) -> DataFrame:
     heads = sorted(map(tuple, rows.groupBy("range").agg(F.min("key")).collect()))  # one per range
     before = [(key, heads[i - 1][0]) for i, (_, key) in enumerate(heads)]
     first = spark.createDataFrame(before, "key long, range_before int")
-    both = (rows.join(F.broadcast(first), "key", "left")
-            .withColumn("place", F.explode(F.array_compact(F.array(
-                F.struct(F.col("range").alias("range"), F.lit(False).alias("guest")),
-                F.when(F.col("range_before").isNotNull(), F.struct(
-                    F.col("range_before").alias("range"), F.lit(True).alias("guest"))))))))
-    order = Window.partitionBy("place.range").orderBy("place.guest", "key", "text")
-    return (both.withColumn("next_text", F.lead("text").over(order)).filter(~F.col("place.guest"))
-            .select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "next_text"))
+    placed = rows.join(F.broadcast(first), "key", "left").select(
+        "doc_id", "text", "key", "text_key", F.lit(None).cast("bigint").alias("match_id"),
+        F.inline(F.array_compact(F.array(
+            F.struct(F.col("range").alias("range"), F.lit(False).alias("guest")),
+            F.when(F.col("range_before").isNotNull(), F.struct(
+                F.col("range_before").alias("range"), F.lit(True).alias("guest")))))))
+    if matches is not None:
+        notes = rows.select("key", "text_key", "range").join(matches, "text_key").filter(
+            F.col("match_id").isNotNull())
+        # Both windows below use this partitioning.
+        placed = placed.withColumn("note", F.lit(False)).unionByName(
+            notes.withColumn("note", F.lit(True)), allowMissingColumns=True).repartition("range")
+        same_text = Window.partitionBy("range", "key", "text_key")
+        placed = placed.withColumn("match_id", F.max("match_id").over(same_text)).filter(~F.col("note"))
+    order = Window.partitionBy("range").orderBy("guest", "key", "text")
+    return (placed.withColumn("next_text", F.lead("text").over(order)).filter(~F.col("guest"))
+            .select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "next_text", "match_id"))
 
 
 def edited(text: str, following: str) -> str:
@@ -74,11 +85,12 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
-def fingerprint_edits(docs: DataFrame) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Fingerprints of every whole text and of its edited form, and how alike they are.
 
-    Returns ``doc_id``, ``text_key`` (the text's MD5 hash), ``n_chars``, ``edited_text``,
-    ``fingerprint``, ``edited_fingerprint`` (binary), ``near_edited`` and ``near_next``. Null texts count as empty; equal texts have equal
+    Returns ``doc_id``, ``match_id`` (from ``matches``, as :func:`matching_groups` gives them; null
+    without a match), ``n_chars``, ``edited_text``, ``fingerprint``, ``edited_fingerprint``
+    (binary), ``near_edited`` and ``near_next``. Null texts count as empty; equal texts have equal
     fingerprints; of rows with one id, the smaller text comes first; a single document follows
     itself; an empty table gives no rows; other columns are left out.
     """
@@ -95,17 +107,16 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
             after = np.roll(own, -1, 0)
             after[other] = prints[2 * n:]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"),
-                 pa.array([hashlib.md5(t.encode()).digest() for t in texts], pa.binary()),
+                [batch.column("doc_id"), batch.column("match_id"),
                  pa.array([len(t) for t in texts], pa.int64()),
                  pa.array(edits), pa.array([p.tobytes() for p in own], pa.binary()),
                  pa.array([p.tobytes() for p in changed], pa.binary()),
                  pa.array(likeness(own, changed)), pa.array(likeness(own, after))],
-                ["doc_id", "text_key", "n_chars", "edited_text", "fingerprint", "edited_fingerprint",
+                ["doc_id", "match_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint",
                  "near_edited", "near_next"])
 
-    return with_next_text(docs).mapInArrow(
-        sign, "doc_id long, text_key binary, n_chars long, edited_text string, "
+    return with_next_text(docs, matches).mapInArrow(
+        sign, "doc_id long, match_id long, n_chars long, edited_text string, "
               "fingerprint binary, edited_fingerprint binary, near_edited double, near_next double")
 
 

@@ -104,11 +104,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     # One small row for each text that has copies or others like it.
     matches = written(fingerprints.matching_groups(docs), "matches")
-    # Edited texts become digests before the join, so that they aren't shuffled.
-    signed = fingerprints.fingerprint_edits(docs).withColumn(
-        "edited_sha256", F.sha2(F.col("edited_text").cast("binary"), 256)).drop("edited_text")
-    return signed.join(matches, "text_key", "left").select(
-        "doc_id", "n_chars", "edited_sha256", F.hex("fingerprint").alias("fingerprint"),
+    return fingerprints.fingerprint_edits(docs, matches).select(
+        "doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        F.hex("fingerprint").alias("fingerprint"),
         F.hex("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next",
         F.coalesce("match_id", "doc_id").alias("match_id"))
 
