@@ -2,9 +2,8 @@
 
 Vectors are cut into trees of bounded size. A tree holds pages of vectors around a pivot, and
 nodes of pages around another; each knows its covering radius and every member's distance to
-its pivot. A search opens pages in the order of the best score they could hold. The triangle
-inequality on stored distances rules out nodes, pages and single vectors without computing
-their distances.
+its pivot. Many queries search a tree together. The triangle inequality on stored distances
+rules out nodes, pages and single vectors for them without computing scores.
 
 One more component gives all vectors of a tree the same length; the largest inner products are
 then the smallest Euclidean distances, which is a metric.
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from staylens.llm.frames import written
 
 TREE, NODE, PAGE = 4096, 1024, 128
+QUERIES = 8192
 LANES = 48
 
 
@@ -78,62 +78,76 @@ class Tree:
                 pivot = points[own].mean(0)
                 distances = np.linalg.norm(points[own] - pivot, axis=1)
                 pages.append(Page(pivot, float(distances.max()),
-                                  float(np.linalg.norm(pivot - centre)), ids[own], vectors[own],
-                                  distances))
+                                  float(np.linalg.norm(pivot - centre)), ids[own],
+                                  _small(vectors[own]), distances))
             radius = float(np.linalg.norm(points[group] - centre, axis=1).max())
             self.nodes.append(Node(centre, radius, pages))
 
-    def search(self, query_id: int, query: np.ndarray, best: list[tuple[float, int]],
-               k: int) -> list[tuple[float, int]]:
-        """Merge the query's ``k`` best (-score, id) of this tree with those found before."""
-        point = np.r_[query, 0.0]
-        base = float(query @ query) + self.square  # distance² = base - 2 * score
+    def search(self, best: BestScores) -> None:
+        """Merge this tree's vectors into the queries' best scores."""
+        points = np.c_[best.queries, np.zeros(len(best.queries))]
+        base = (best.queries**2).sum(1) + self.square  # distance² = base - 2 * score
 
-        def reach() -> float:
-            """The distance within which a vector can still enter the result."""
-            if len(best) < k:
-                return np.inf
-            return np.sqrt(max(0.0, base + 2 * best[-1][0])) * (1 + 1e-9) + 1e-6
+        def reach(rows: np.ndarray) -> np.ndarray:
+            """The distances within which a vector can still enter each query's result."""
+            return np.sqrt(np.maximum(0.0, base[rows] - 2 * best.least(rows))) * (1 + 1e-9) + 1e-6
 
-        nodes = []
+        every = np.arange(len(points))
         for node in self.nodes:
-            distance = float(np.linalg.norm(point - node.pivot))
-            nodes.append((max(0.0, distance - node.radius), distance, node))
-        queue = []
-        for bound, distance, node in sorted(nodes, key=lambda n: n[0]):
-            if bound > reach():
-                break
-            pages = [p for p in node.pages if abs(distance - p.to_parent) - p.radius <= reach()]
-            if pages:
-                away = np.linalg.norm(np.array([p.pivot for p in pages]) - point, axis=1)
-                queue += [(max(0.0, d - p.radius), d, p) for d, p in zip(away.tolist(), pages)]
-                queue.sort(key=lambda p: p[0])
-            while queue and queue[0][0] <= bound:
-                best = self._open(queue.pop(0), query_id, query, best, k, reach())
-        for entry in queue:
-            if entry[0] > reach():
-                break
-            best = self._open(entry, query_id, query, best, k, reach())
-        return best
-
-    @staticmethod
-    def _open(entry: tuple[float, float, Page], query_id: int, query: np.ndarray,
-              best: list[tuple[float, int]], k: int, within: float) -> list[tuple[float, int]]:
-        bound, distance, page = entry
-        if bound > within:
-            return best
-        near = np.flatnonzero(np.abs(page.distances - distance) <= within)
-        scores = page.vectors[near] @ query
-        if len(best) == k:
-            better = scores >= -best[-1][0]
-            near, scores = near[better], scores[better]
-        if not len(near):
-            return best
-        # Ids ascend, so a stable sort puts equal scores in the order of their ids.
-        top = np.argsort(-scores, kind="stable")[:k + 1]
-        new = [(-s, i) for s, i in zip(scores[top].tolist(), page.ids[near[top]].tolist())
-               if i != query_id]
-        return sorted(best + new)[:k]
+            away = np.linalg.norm(points - node.pivot, axis=1)
+            near_node = away - node.radius <= reach(every)
+            for page in node.pages:
+                rows = np.flatnonzero(near_node)
+                rows = rows[np.abs(away[rows] - page.to_parent) - page.radius <= reach(rows)]
+                distance = np.linalg.norm(points[rows] - page.pivot, axis=1)
+                within = reach(rows)
+                open_ = distance - page.radius <= within
+                rows, distance, within = rows[open_], distance[open_], within[open_]
+                if len(rows):
+                    near = ((page.distances >= (distance - within).min())
+                            & (page.distances <= (distance + within).max()))
+                    best.add(rows, page.ids[near], page.vectors[near])
+
+
+class BestScores:
+    """The ``k`` best scores of every query so far, with their ids; equal scores by id."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries, self.k = query_ids, queries.astype(float), k
+        self.scores = np.full((len(queries), k), -np.inf)
+        self.ids = np.zeros((len(queries), k), np.int64)
+
+    def least(self, rows: np.ndarray) -> np.ndarray:
+        """The score that a vector must reach to enter the result."""
+        return self.scores[rows, -1]
+
+    def add(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare some of the queries with some vectors."""
+        scores = self.queries[rows] @ vectors.astype(float).T
+        scores[self.query_ids[rows, None] == ids] = -np.inf
+        least = self.least(rows)
+        if len(ids) > self.k and np.isinf(least).any():
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        row, column = np.nonzero(scores >= least[:, None])
+        if not len(row):
+            return
+        old = np.unique(rows[row])
+        owner = np.concatenate([np.repeat(old, self.k), rows[row]])
+        found = np.concatenate([self.scores[old].ravel(), scores[row, column]])
+        names = np.concatenate([self.ids[old].ravel(), ids[column]])
+        order = np.lexsort((names, -found, owner))
+        owner = owner[order]
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        first = place < self.k
+        self.scores[owner[first], place[first]] = found[order][first]
+        self.ids[owner[first], place[first]] = names[order][first]
+
+    def rows(self) -> pa.RecordBatch:
+        """``query_id``, ``vec_id`` and ``score`` of all that was found."""
+        row, place = np.nonzero(self.scores > -np.inf)
+        return pa.RecordBatch.from_pydict({
+            "query_id": self.query_ids[row], "vec_id": self.ids[row, place],
+            "score": self.scores[row, place].astype(np.int64)})
 
 
 def _matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -144,6 +158,11 @@ def _matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             np.array([r + [0.0] * (width - len(r)) for r in rows]))
 
 
+def _small(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers in two bytes each where they fit, else in four."""
+    return vectors.astype(np.int16 if np.abs(vectors).max(initial=0) < 2**15 else np.int32)
+
+
 def _packed(vectors: DataFrame, build, size: int) -> DataFrame:
     """Pickled results of ``build`` for every ``size`` vectors of a partition."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,45 +194,39 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     Returns ``query_id``, ``rank`` (from 1; equal scores by id), ``vec_id`` and ``score``; fewer
     than ``k`` rows where there are fewer vectors, none for empty tables.
 
-    Queries are cut into blocks and vectors into trees, each of bounded size. A task meets one
-    block with its share of the trees and keeps ``k`` rows per query, so what is shuffled grows
-    with the queries, not with their product with the vectors.
+    Queries are cut into blocks and vectors into trees, each of bounded size. Every block meets all
+    trees, in lanes that may run apart. A task holds one block and one tree at a time and keeps
+    ``k`` rows per query. Neither table is ever collected or broadcast.
     """
     trees = written(_packed(vectors, Tree, TREE), "trees")
-    blocks = written(_packed(queries, lambda ids, rows: (ids, rows), TREE).withColumn(
-        "block", F.monotonically_increasing_id()), "queries")
+    # Blocks come out nearly equal, so none reaches twice the size.
+    blocks = written(_packed(queries.repartition(-(-queries.count() // QUERIES) or 1),
+                             lambda ids, rows: (ids, _small(rows)), 2 * QUERIES)
+                     .withColumn("block", F.monotonically_increasing_id()), "queries")
     names = F.lit([r["block"] for r in blocks.select("block").collect()] or [0])  # one per block
     lane = F.pmod(F.xxhash64("packed"), F.lit(LANES)).cast("int")
-    shares = trees.select(F.col("packed").alias("tree"), lane.alias("lane"),
-                          F.explode(names).alias("block"))
-    meetings = shares.join(blocks.select("block", F.col("packed").alias("queries"), F.explode(
-        F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane")), ["block", "lane"])
+    group = ["block", "lane", "is_tree"]
+    rows = (blocks.withColumns({"lane": F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))),
+                                "is_tree": F.lit(1) == 0}).select(*group, "packed")
+            .unionByName(trees.withColumns({"lane": lane, "is_tree": F.lit(1) == 1})
+                         .withColumn("block", F.explode(names)).select(*group, "packed")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, ids, rows, best = None, [], [], []
-
-        def found() -> pa.RecordBatch:
-            lines = [(int(q), i, int(-s)) for q, b in zip(ids, best) for s, i in b]
-            return pa.RecordBatch.from_pydict(
-                dict(zip(("query_id", "vec_id", "score"), map(list, zip(*lines)))))
-
+        best = None
         for batch in batches:
-            for row in range(batch.num_rows):
-                block, lane = batch.column("block")[row].as_py(), batch.column("lane")[row].as_py()
-                if (block, lane) != here:
-                    if any(best):
-                        yield found()
-                    here = (block, lane)
-                    ids, rows = pickle.loads(batch.column("queries")[row].as_py())
-                    best = [[] for _ in ids]
-                tree = pickle.loads(batch.column("tree")[row].as_py())
-                for i, query in enumerate(rows):
-                    best[i] = tree.search(int(ids[i]), query, best[i], k)
-        if any(best):
-            yield found()
+            for is_tree, packed in zip(batch.column("is_tree"), batch.column("packed")):
+                if is_tree.as_py():
+                    pickle.loads(packed.as_buffer()).search(best)
+                    continue
+                if best:
+                    yield best.rows()
+                best = BestScores(*pickle.loads(packed.as_buffer()), k)
+        if best:
+            yield best.rows()
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (meetings.mapInArrow(search, "query_id long, vec_id long, score long")
+    return (rows.repartition("block", "lane").sortWithinPartitions(*group)
+            .mapInArrow(search, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -174,6 +174,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert metric_search.nearest_by_product(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_vectors_broadcast_no_table(spark):
+    table = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(100)],
+                                  "vec_id long, vector array<double>")
+    found = metric_search.nearest_by_product(table, table.filter("vec_id % 20 = 0"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet")
                     for t in ("documents", "labels"))
