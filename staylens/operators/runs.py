@@ -1,11 +1,10 @@
 """Runs of consecutive free days ("gaps and islands") and everything cut from them.
 
 All run jobs start from :func:`calendar_days`, one row per city, listing and day
-from the raw calendar (a null price does not split a run). Raw rows are first
-reduced per day and scrape with map-side partial aggregation (so copies never
-pile up in one task), then hash-partitioned by city and listing once; the choice
-of scrape per day, the window over a listing's days and the grouping of runs all
-reuse that partitioning, so finding runs costs two shuffles of the calendar.
+from the raw calendar (a null price does not split a run). Raw rows are
+hash-partitioned by city and listing once; the choice of scrape per day, the window
+over a listing's days and the grouping of runs all reuse that partitioning, so finding
+runs costs one shuffle of the calendar.
 
 A run is found without any loop: over a listing's free days ordered by date,
 ``date - row_number`` is constant exactly while the days are consecutive.

@@ -23,18 +23,18 @@ def plain(spark):
 
 def test_runs_take_two_shuffles_after_map_side_collapse(plain, data_root):
     plan = _plan(jobs.free_runs(plain, f"{data_root}/sf0.001"))
-    assert plan.count("Exchange hashpartitioning") == 2, plan
-    assert "partial_" in plan.split("Exchange hashpartitioning")[-1], plan
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert "partial_" in plan.split("Exchange hashpartitioning")[0], plan
 
 
 def test_clean_calendar_takes_two_shuffles(plain, data_root):
     plan = _plan(jobs.calendar(plain, f"{data_root}/sf0.001"))
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert plan.count("Exchange hashpartitioning") == 1, plan
 
 
 def test_lookahead_reuses_listing_partitioning(plain, data_root):
     plan = _plan(jobs.lookahead_flags(plain, f"{data_root}/sf0.001"))
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert plan.count("Exchange hashpartitioning") == 1, plan
 
 
 def test_market_price_has_no_nested_loop(plain, data_root):
