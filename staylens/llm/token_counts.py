@@ -1,8 +1,8 @@
 """Token counts of whole texts without encoding the same word over and over.
 
 Counting looks words up in two tiers: a broadcast table with the token counts of frequent words,
-then a cache in each worker process that encodes what it has not met. Words are never shuffled; the
-frequent ones are those of a sample of the documents.
+then a cache in each worker process that encodes what it has not met. The frequent words are those
+of all documents.
 """
 
 from __future__ import annotations
@@ -77,27 +77,31 @@ def word_lengths(path: str) -> WordLengths:
     return WordLengths(path)
 
 
-def frequent_words(docs: DataFrame, size: int = 50_000, sample: int = 20_000) -> list[str]:
-    """The most frequent words of about ``sample`` documents drawn at random, most frequent first.
+def frequent_words(docs: DataFrame, size: int = 50_000, held: int = 500_000) -> list[str]:
+    """The most frequent words of all documents, most frequent first; words met once are left out.
 
-    One task reads the drawn texts, whatever the size of the corpus, and drops the rarest words
-    whenever it holds ten times ``size``. The list only decides what is looked up in the first tier,
-    never a result.
+    Tasks count the words of their documents and pass the counts on whenever they hold more than
+    ``held`` words, so sums are exact and memory stays small.
     """
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()),
+                                               pa.array(counts.values(), pa.int64())], ["word", "n"])
+
         for batch in slices(batches, text="text"):
             for text in batch.column("text").to_pylist():
                 counts.update(w for w in WORD_START.split(text or "")[1:]
                               if len(w) < 100 and " " not in w)
-            if len(counts) > 10 * size:
-                counts = Counter(dict(counts.most_common(5 * size)))
-        top = [w for w, n in counts.most_common(size) if n > 1]
-        yield pa.RecordBatch.from_arrays([pa.array(top, pa.string())], ["word"])
-
-    share = min(1.0, sample / max(1, docs.count()))
-    drawn = docs.select("text").sample(share, seed=6).repartition(1)
-    return [r["word"] for r in drawn.mapInArrow(summarise, "word string").collect()]
+            if len(counts) > held:
+                yield counted()
+                counts.clear()
+        yield counted()
+
+    words = (docs.select("text").mapInArrow(summarise, "word string, n long")
+             .groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") > 1))
+    return [r["word"] for r in words.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024,

@@ -174,6 +174,12 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert metric_search.nearest_by_product(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_frequent_words_are_those_of_all_documents(spark):
+    docs = spark.range(30_000).selectExpr("concat('a w', id % 15000, ' b') AS text")
+    words = token_counts.frequent_words(docs)
+    assert words[0] == "b" and set(words[1:]) == {f"w{i}" for i in range(15_000)}
+
+
 def test_nearest_vectors_broadcast_no_table(spark):
     table = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(100)],
                                   "vec_id long, vector array<double>")
