@@ -36,6 +36,9 @@ def test_latest_scrape_wins_and_conflicts_leave_the_day_out(spark):
                    ("2", D("2026-07-01"), 1, 10.0), ("4", D("2026-07-01"), None, 10.0)]
     conflicts = [(r["listing_id"], r["date"]) for r in cleaning.calendar_conflicts(raw).collect()]
     assert conflicts == [("3", D("2026-07-01"))]
+    versions = cleaning.calendar_versions(raw).collect()
+    assert sorted((r["listing_id"], r["single"]) for r in versions) == [
+        ("1", True), ("1", True), ("2", True), ("3", False), ("4", True)]
 
 
 def test_key_check_counts_rows_scrapes_and_versions(spark):
