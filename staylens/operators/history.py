@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.paths import city_of, scrape_of
 from staylens.functions.versions import single_version
-from staylens.operators.cleaning import typed_calendar, valid_listing_versions
+from staylens.operators.cleaning import LISTING_KEY, typed_calendar, valid_listing_versions
 
 TRACKED = ["nightly_price", "rating", "room_type"]
 HISTORY_COLUMNS = ["listing_id", "city", "valid_from", "valid_to", *TRACKED, "is_current"]
@@ -125,11 +125,11 @@ def bookings_between_scrapes(raw_calendar: DataFrame) -> DataFrame:
     Each scrape's valid rows are reduced to one version per day (a day with
     differing rows is skipped for that scrape). A window over a day's scrapes finds
     the previous snapshot, which counts only when it comes from the city's previous
-    scrape. Copies collapse map-side in the reduction.
+    scrape. Rows are shuffled once, by listing, and reduced sorted, so memory stays small.
     """
     snaps = single_version(typed_calendar(raw_calendar), ["city", "listing_id", "date", "scrape"],
                            ["available", "price", "adjusted_price", "minimum_nights",
-                            "maximum_nights"])
+                            "maximum_nights"], colocate=LISTING_KEY)
     w = Window.partitionBy("city", "listing_id", "date").orderBy("scrape")
     steps = (snaps.withColumn("old_scrape", F.lag("scrape").over(w))
              .withColumn("old_available", F.lag("available").over(w)))

@@ -37,6 +37,12 @@ def test_lookahead_reuses_listing_partitioning(plain, data_root):
     assert plan.count("Exchange hashpartitioning") == 1, plan
 
 
+def test_bookings_reduce_sorted_rows_after_one_shuffle(plain, data_root):
+    plan = _plan(jobs.bookings_between_scrapes(plain, f"{data_root}/sf0.001"))
+    reduced = plan.split("Window [lag(")[1].split("Exchange hashpartitioning(city")[0]
+    assert "SortAggregate" in reduced and "HashAggregate" not in reduced, plan
+
+
 def test_market_price_has_no_nested_loop(plain, data_root):
     plan = _plan(jobs.run_market_price(plain, f"{data_root}/sf0.001"))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
