@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.values import month_start
@@ -47,41 +47,48 @@ def split_stays(calendar: DataFrame, listings: DataFrame, nights: int = 14,
 
     Only the two cheapest stays per city, day and length can be part of a best plan: the second
     one where the cheapest is the other half's home already. So stays are ranked before any are
-    combined, and what is joined doesn't grow with the number of listings.
+    combined, and what is combined doesn't grow with the number of listings. Stays are found once:
+    each is sent to the day and length at which it can meet another half.
     """
-    ahead = (Window.partitionBy(*LISTING_KEY).orderBy(F.unix_date("date"))
-             .rangeBetween(0, nights - 1))
-    days = _free_nights(calendar, listings, guests).withColumn(
-        "next", F.collect_list(F.struct("date", "price")).over(ahead))  # ``nights`` at most
-    # Nights without a gap: the i-th free day from here on is i days away.
-    unbroken = F.size(F.filter("next", lambda day, i: F.date_diff(day["date"], "date") == i))
-    longest = F.least(F.col("maximum_nights"), unbroken)
-    lengths = F.sequence(F.greatest(F.col("minimum_nights"), F.lit(1)), longest)
-    stays = (days.filter(F.greatest(F.col("minimum_nights"), F.lit(1)) <= longest)
-             .withColumn("length", F.explode(lengths))
-             .select("city", "listing_id", "length", F.col("date").alias("start"), F.aggregate(
-                 F.slice("next", 1, F.col("length")), F.lit(0).cast("decimal(22,2)"),
-                 lambda total, day: (total + day["price"]).cast("decimal(22,2)")).alias("price")))
+    by_day = Window.partitionBy(*LISTING_KEY).orderBy(F.unix_date("date"))
+    cents = (F.col("price") * 100).cast("bigint")
+    days = (_free_nights(calendar, listings, guests)
+            .withColumn("paid", F.sum(cents).over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("before", F.col("paid") - cents)
+            .withColumn("nights", F.collect_list(F.struct("date", "paid"))  # ``nights`` at most
+                        .over(by_day.rangeBetween(0, nights - 1))))
+    # The i-th free day from here on is i days away, unless a night between isn't free.
+    stays = (days.select("*", F.posexplode("nights").alias("i", "last"))
+             .filter((F.date_diff("last.date", "date") == F.col("i"))
+                     & (F.col("i") + 1).between(F.col("minimum_nights"), F.col("maximum_nights")))
+             .select("city", F.col("date").alias("start"), (F.col("i") + 1).alias("length"),
+                     (F.col("last.paid") - F.col("before")).alias("price"), "listing_id"))
     order = Window.partitionBy("city", "start", "length").orderBy("price", "listing_id")
-    best = (stays.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= 2)
-            .select("city", "start", "length", "listing_id", "price"))
-    whole = best.filter(F.col("length") == nights).select(
-        "city", F.col("start").alias("arrival"), F.col("price").alias("total"), F.lit(1).alias("homes"),
-        F.lit(None).cast("date").alias("move_date"), F.col("listing_id").alias("first"),
-        F.lit(None).cast("string").alias("second"))
-    first = best.filter(F.col("length") < nights).select(
-        "city", F.col("start").alias("arrival"), F.date_add("start", F.col("length")).alias("move_date"),
-        (nights - F.col("length")).alias("rest"), F.col("listing_id").alias("first"),
-        F.col("price").alias("first_price"))
-    second = best.select("city", F.col("start").alias("move_date"), F.col("length").alias("rest"),
-                         F.col("listing_id").alias("second"), F.col("price").alias("second_price"))
-    moved = (first.join(second, ["city", "move_date", "rest"]).filter(F.col("first") != F.col("second"))
-             .select("city", "arrival", (F.col("first_price") + F.col("second_price")).alias("total"),
-                     F.lit(2).alias("homes"), "move_date", "first", "second"))
+    best = stays.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= 2)
+
+    # A plan's halves agree on the arrival and on the day between them; one home has only a first half.
+    def half(arrival: Column, move: Column, is_first: bool) -> Column:
+        return F.struct(arrival.alias("arrival"), move.alias("move_date"), F.lit(is_first).alias("is_first"))
+
+    end = F.date_add("start", F.col("length"))
+    halves = best.select("city", "listing_id", "price", F.inline(F.array_compact(F.array(
+        half(F.col("start"), end, True),
+        F.when(F.col("length") < nights, half(F.date_sub(end, nights), F.col("start"), False))))))
+    home = F.struct("price", "listing_id")
+    met = (halves.groupBy("city", "arrival", "move_date")  # two of each at most
+           .agg(F.collect_list(F.when(F.col("is_first"), home)).alias("firsts"),
+                F.collect_list(F.when(~F.col("is_first"), home)).alias("seconds"))
+           .withColumn("one", F.date_diff("move_date", "arrival") == nights)
+           .select("city", "arrival", "move_date", "one", "seconds", F.explode("firsts").alias("a"))
+           .select("city", "arrival", "move_date", "one", "a", F.explode_outer("seconds").alias("b"))
+           .filter(F.col("one") | (F.col("a.listing_id") != F.col("b.listing_id"))))
     # The smallest struct wins; a later move has a smaller negative day number.
-    plan = F.struct(F.col("total").cast("decimal(22,2)").alias("total"), "homes",
-                    (-F.unix_date("move_date")).alias("sooner"), "first", "second", "move_date")
-    return (whole.unionByName(moved).groupBy("city", "arrival").agg(F.min(plan).alias("best"))
+    plan = F.struct((F.col("a.price") + F.coalesce("b.price", F.lit(0))).alias("total"),
+                    F.when(F.col("one"), 1).otherwise(2).alias("homes"),
+                    F.when(~F.col("one"), -F.unix_date("move_date")).alias("sooner"),
+                    F.col("a.listing_id").alias("first"), F.col("b.listing_id").alias("second"),
+                    F.when(~F.col("one"), F.col("move_date")).alias("move_date"))
+    return (met.groupBy("city", "arrival").agg(F.min(plan).alias("best"))
             .select("city", "arrival", "best.homes", F.col("best.first").alias("first_listing"),
                     "best.move_date", F.col("best.second").alias("second_listing"),
-                    F.col("best.total").alias("total_price")))
+                    (F.col("best.total").cast("decimal(20,0)") / 100).cast("decimal(22,2)").alias("total_price")))

@@ -74,6 +74,12 @@ def test_two_halves_of_a_plan_are_different_homes(spark):
     assert (plan["move_date"].day, plan["total_price"]) == (3, 44)
 
 
+def test_stays_are_found_once_for_both_halves_of_a_plan(spark):
+    listings = spark.createDataFrame([("c", "a", 2)], "city string, listing_id string, accommodates int")
+    found = stays.split_stays(_calendar(spark, [("a", 1, 10, 1)]), listings)
+    assert found._jdf.queryExecution().executedPlan().toString().count("LeftSemi") == 1
+
+
 def test_words_count_once_per_review_whatever_their_case_and_markup(spark):
     reviews = spark.createDataFrame(
         [("x", "Lovely<br/>LOVELY garden"), ("x", "garden2garden"), ("y", "Café, lovely"), ("y", "")],
