@@ -20,9 +20,14 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def _cell(side: Column, dx: Column | int = 0, dy: Column | int = 0, dz: Column | int = 0) -> list[Column]:
-    return [(F.floor(F.col(axis) / side) + step).alias(f"{axis}_cell")
-            for axis, step in zip("xyz", (dx, dy, dz))]
+def _cell(side: Column) -> list[Column]:
+    return [F.floor(F.col(axis) / side).alias(f"{axis}_cell") for axis in "xyz"]
+
+
+def _farthest_km() -> Column:
+    """How far the farthest corner of the box from ``x_min`` to ``x_max`` (and so on) can be."""
+    return F.sqrt(sum(F.pow(F.greatest(F.col(axis) - F.col(f"{axis}_min"),
+                                       F.col(f"{axis}_max") - F.col(axis)), F.lit(2)) for axis in "xyz"))
 
 
 def nearby_price_comparison(places: DataFrame, k: int = 10) -> DataFrame:
@@ -31,12 +36,27 @@ def nearby_price_comparison(places: DataFrame, k: int = 10) -> DataFrame:
     ``places`` holds cleaned listings with ``latitude`` and ``longitude``; rows without either are
     left out. Similar listings share city, room type and number of guests. Ties in distance go to
     the smaller ``listing_id`` as text. A listing without a similar one has no row.
+    """
+    nearest = Window.partitionBy("city", "own_id").orderBy("km", "listing_id")
+    mean = F.avg(F.col("nightly_price").cast("double"))
+    return (pairs_within_reach(places, k)
+            .withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= k)
+            .groupBy("city", F.col("own_id").alias("listing_id"), F.col("own_price").alias("nightly_price"))
+            .agg(F.count(F.lit(1)).cast("int").alias("neighbours"), F.max("km").alias("reach_km"),
+                 mean.alias("neighbour_price"))
+            .withColumn("price_ratio", F.when(F.col("neighbour_price") != 0, F.col("nightly_price").cast(
+                "double") / F.col("neighbour_price"))))
 
-    Exact without comparing all pairs: places are points in space, cut into cubes of many sizes. A
-    listing searches with the smallest size at which a cube no wider than the search cell holds it
-    and ``k`` others. So its ``k`` nearest lie within one cell's side, in its own cell or the 26
-    around it. Crowded areas are searched in small cells, lonely listings in large ones. Of the
-    listings at one and the same spot only the first ``k + 1`` can be neighbours of anyone.
+
+def pairs_within_reach(places: DataFrame, k: int) -> DataFrame:
+    """Pairs of similar listings among which are the ``k`` nearest of each listing (``own_id``).
+
+    Exact without comparing all pairs: places are points in space, cut into cubes of many sizes. The
+    smallest cube that holds a listing and ``k`` others tells how far its ``k`` nearest can be, at
+    most: as far as the farthest corner of the box around the cube's listings. Only cells within
+    that reach are searched, and only pairs within it are ranked. These are a few dozen for each
+    listing of an evenly crowded area. Of the listings at one and the same spot only the first
+    ``k + 1`` can be neighbours of anyone.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     points = (places.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -50,32 +70,33 @@ def nearby_price_comparison(places: DataFrame, k: int = 10) -> DataFrame:
     # Cubes whose diagonal is the search cell's side: k others inside are near enough.
     cube = [*SIMILAR, "side", "x_cell", "y_cell", "z_cell"]
     cubes = sized.select("*", *_cell(F.col("side") / 3**0.5 / 1.001))
-    full = cubes.groupBy(*cube).agg(F.count(F.lit(1)).alias("held")).filter(F.col("held") > k)
+    full = (cubes.groupBy(*cube)
+            .agg(F.count(F.lit(1)).alias("held"), *[f(axis).alias(f"{axis}_{name}") for axis in "xyz"
+                                                    for f, name in ((F.min, "min"), (F.max, "max"))])
+            .filter(F.col("held") > k).drop("held"))
     smallest = (cubes.join(full, cube).groupBy(*SIMILAR, "listing_id")
-                .agg(F.min("side").alias("side")))
-    searching = points.join(smallest, [*SIMILAR, "listing_id"], "left").withColumn(
-        "side", F.coalesce("side", F.lit(WHOLE_EARTH_KM)))
-
-    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    around = (searching.withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps))
-              .withColumn("dz", F.explode(steps))
-              .select(*SIMILAR, "side", F.col("listing_id").alias("own_id"),
-                      F.col("nightly_price").alias("own_price"), F.col("latitude").alias("own_latitude"),
-                      F.col("longitude").alias("own_longitude"),
-                      *_cell(F.col("side"), F.col("dx"), F.col("dy"), F.col("dz"))))
+                .agg(F.min(F.struct("side", _farthest_km().alias("reach"))).alias("found")))
+    # A little is added for rounding.
+    searching = points.join(smallest, [*SIMILAR, "listing_id"], "left").withColumns({
+        "side": F.coalesce("found.side", F.lit(WHOLE_EARTH_KM)),
+        "reach": F.coalesce("found.reach", F.lit(2 * EARTH_KM)) * 1.0001 + 1e-6})
+
+    around = searching
+    for axis in "xyz":
+        first, last = (F.floor((F.col(axis) + sign * F.col("reach")) / F.col("side")) for sign in (-1, 1))
+        around = around.withColumn(f"{axis}_cell", F.explode(F.sequence(first, last)))
+    # Along the earth's surface the way is longer than through it.
+    along = 2 * EARTH_KM * F.asin(F.least(F.col("reach") / (2 * EARTH_KM), F.lit(1.0)))
+    around = around.select(*cube, F.col("listing_id").alias("own_id"),
+                           F.col("nightly_price").alias("own_price"), F.col("latitude").alias("own_latitude"),
+                           F.col("longitude").alias("own_longitude"), along.alias("reach"))
     spot = Window.partitionBy(*SIMILAR, "latitude", "longitude").orderBy("listing_id")
     others = (points.withColumn("place", F.row_number().over(spot)).filter(F.col("place") <= k + 1)
               .withColumn("side", F.explode(sides))
               .select(*SIMILAR, "side", "listing_id", "nightly_price", "latitude", "longitude",
                       *_cell(F.col("side"))))
-    pairs = around.join(others, cube).filter(F.col("own_id") != F.col("listing_id")).withColumn(
-        "km", great_circle_km(F.col("own_latitude"), F.col("own_longitude"), F.col("latitude"),
-                              F.col("longitude")))
-    nearest = Window.partitionBy("city", "own_id").orderBy("km", "listing_id")
-    mean = F.avg(F.col("nightly_price").cast("double"))
-    return (pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= k)
-            .groupBy("city", F.col("own_id").alias("listing_id"), F.col("own_price").alias("nightly_price"))
-            .agg(F.count(F.lit(1)).cast("int").alias("neighbours"), F.max("km").alias("reach_km"),
-                 mean.alias("neighbour_price"))
-            .withColumn("price_ratio", F.when(F.col("neighbour_price") != 0, F.col("nightly_price").cast(
-                "double") / F.col("neighbour_price"))))
+    km = great_circle_km(F.col("own_latitude"), F.col("own_longitude"), F.col("latitude"),
+                         F.col("longitude"))
+    return (around.join(others, cube).filter(F.col("own_id") != F.col("listing_id"))
+            .withColumn("km", km).filter(F.col("km") <= F.col("reach"))
+            .select("city", "own_id", "own_price", "listing_id", "nightly_price", "km"))

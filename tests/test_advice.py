@@ -41,6 +41,16 @@ def test_nearest_listings_in_crowded_and_empty_places(spark):
         assert row["neighbour_price"] == pytest.approx(sum(int(j) for _, j in nearest) / 10)
 
 
+def test_few_pairs_are_ranked_in_a_crowded_city(spark):
+    rng = random.Random(2)
+    rows = [("c", "Home", 2, str(i), 1.0, 10 + rng.random() / 10, 20 + rng.random() / 10)
+            for i in range(3000)]
+    places = spark.createDataFrame(rows, "city string, room_type string, accommodates int, "
+                                         "listing_id string, nightly_price double, latitude double, "
+                                         "longitude double")
+    assert 10 * len(rows) <= neighbours.pairs_within_reach(places, 10).count() < 100 * len(rows)
+
+
 def _calendar(spark, rows):
     """``rows``: listing, day of March, price, minimum stay; all free."""
     return spark.createDataFrame(
