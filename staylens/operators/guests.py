@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.reports import without_cancellation_notices
@@ -68,6 +68,8 @@ def guests_also_stayed(reviews: DataFrame, k: int = 10, busy_stays: int = 500) -
     handled by the set of them that a listing has. Whatever the listing, those of one set rank by
     their number of guests unless other guests link them too, and then they are paired already. So
     the first ``k`` of each set, and one more in place of the listing itself, are all that can count.
+
+    Two listings meet once, not once from either side, and bring their numbers of guests along.
     """
     key, other_key = ["city", "listing_id"], ["other_city", "other_listing_id"]
     stays = without_cancellation_notices(reviews).select("reviewer_id", *key).distinct()
@@ -78,11 +80,14 @@ def guests_also_stayed(reviews: DataFrame, k: int = 10, busy_stays: int = 500) -
         F.count(F.lit(1)).alias("guests"),
         F.sort_array(F.collect_set(F.when(F.col("is_busy"), F.col("reviewer_id")))).alias("busy"))
     others = sizes.toDF(*other_key, "other_guests", "other_busy")
-    different = (F.col("city") != F.col("other_city")) | (F.col("listing_id") != F.col("other_listing_id"))
+    ordered = F.struct(*key) < F.struct(*other_key)
+    common_busy = F.size(F.array_intersect("busy", "other_busy")).alias("common_busy")
 
-    few = stays.filter(F.col("is_busy").isNull()).drop("is_busy")
-    paired = (few.join(few.toDF("reviewer_id", *other_key), "reviewer_id").filter(different)
-              .groupBy(*key, *other_key).agg(F.count(F.lit(1)).alias("shared")))
+    few = stays.filter(F.col("is_busy").isNull()).drop("is_busy").join(sizes, key).select(
+        "reviewer_id", *sizes.columns)
+    paired = (few.join(few.toDF("reviewer_id", *others.columns), "reviewer_id").filter(ordered)
+              .select(*key, "guests", *other_key, "other_guests", common_busy, F.lit(1).alias("shared"),
+                      F.lit(True).alias("there"), F.lit(True).alias("back")))
 
     in_set = Window.partitionBy("other_busy").orderBy("other_guests", *other_key)
     first = (others.filter(F.size("other_busy") > 0)
@@ -90,17 +95,28 @@ def guests_also_stayed(reviews: DataFrame, k: int = 10, busy_stays: int = 500) -
     sets = first.filter(F.col("place") == 1).select(F.col("other_busy").alias("busy"))
     near_set = Window.partitionBy("busy").orderBy(F.desc("common"), "other_guests", *other_key)
     near = (sets.select("busy", F.explode("busy").alias("guest"))
-            .join(first.select(*other_key, "other_guests", F.explode("other_busy").alias("guest")), "guest")
-            .groupBy("busy", *other_key, "other_guests").agg(F.count(F.lit(1)).alias("common"))
+            .join(first.select(*others.columns, F.explode("other_busy").alias("guest")), "guest")
+            .groupBy("busy", *others.columns).agg(F.count(F.lit(1)).alias("common"))
             .withColumn("place", F.row_number().over(near_set)).filter(F.col("place") <= k + 1))
-    by_set = (sizes.join(near.select("busy", *other_key), "busy").filter(different)
-              .select(*key, *other_key, F.lit(0).cast("bigint").alias("shared")))
-
-    shared = F.col("shared") + F.size(F.array_intersect("busy", "other_busy"))
-    links = (paired.unionByName(by_set).groupBy(*key, *other_key).agg(F.sum("shared").alias("shared"))
-             .join(sizes, key).join(others, other_key).withColumn("shared_guests", shared)
+    found = sizes.join(near, "busy").select(*sizes.columns, *others.columns)
+    # Those after the other in order are turned round; ``there`` and ``back`` tell who looks for whom.
+    turned = found.filter(F.struct(*key) > F.struct(*other_key)).toDF(*others.columns, *sizes.columns)
+    by_set = [rows.select(*key, "guests", *other_key, "other_guests", common_busy, F.lit(0).alias("shared"),
+                          F.lit(there).alias("there"), F.lit(not there).alias("back"))
+              for rows, there in ((found.filter(ordered), True), (turned, False))]
+
+    pair = [*key, "guests", *other_key, "other_guests", "common_busy"]
+    links = (paired.unionByName(by_set[0]).unionByName(by_set[1]).groupBy(*pair)
+             .agg(F.sum("shared").alias("shared"), F.max("there").alias("there"), F.max("back").alias("back"))
+             .withColumn("shared_guests", F.col("shared") + F.col("common_busy"))
              .withColumn("similarity", F.col("shared_guests") / (
                  F.col("guests") + F.col("other_guests") - F.col("shared_guests"))))
+
+    def side(own: list[str], other: list[str]) -> Column:
+        return F.struct(*[F.col(c).alias(name) for c, name in zip([*own, *other], [*key, *other_key])])
+
+    links = links.select("shared_guests", "similarity", F.inline(F.array_compact(F.array(
+        F.when(F.col("there"), side(key, other_key)), F.when(F.col("back"), side(other_key, key))))))
     order = Window.partitionBy(*key).orderBy(F.desc("shared_guests"), F.desc("similarity"), *other_key)
     return (links.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select(*key, "rank", *other_key, "shared_guests", "similarity"))
