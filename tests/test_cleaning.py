@@ -41,6 +41,12 @@ def test_latest_scrape_wins_and_conflicts_leave_the_day_out(spark):
         ("1", True), ("1", True), ("2", True), ("3", False), ("4", True)]
 
 
+def test_calendar_rows_that_compress_well_stay_in_many_partitions(spark):
+    raw = _calendar(spark, [(NEW, i, "2026-07-01", "t", "$10.00") for i in range(200)])
+    parts = cleaning.clean_calendar(raw).select(F.spark_partition_id()).distinct().count()
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_key_check_counts_rows_scrapes_and_versions(spark):
     raw = _calendar(spark, [
         (OLD, 1, "2026-07-01", "t", "$10.00"),
