@@ -334,3 +334,15 @@ def test_changes_between_versions(spark, folder):
     unused = store.unused_folders(spark, path, 2)
     assert [name.rpartition("/")[2] for name in unused] == ["city=a"]
     assert store.unused_folders(spark, path, 1) == []
+
+
+def test_changes_are_found_where_a_listings_rows_meet(spark, tmp_path):
+    path = str(tmp_path / "days")
+    for last in (4, 6):
+        rows = [("rome", str(i % 2), i) for i in range(last - 4, last)]
+        store.write_cities(spark.createDataFrame(rows, "city string, listing_id string, day int"), path)
+    changes = store.table_changes(spark, path, 1, ["city", "listing_id"])
+    assert [tuple(r) for r in changes.collect()] == [("rome", 4, 2, 2, 4)]
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(city" in plan and "hashpartitioning(listing_id" not in plan
+    assert "REPARTITION_BY_NUM" in plan
